@@ -71,3 +71,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, "work", f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
