@@ -108,3 +108,91 @@ def sink_top_n(spark: SparkSession, source: str, split: dt.date = dt.date(2024,
     for part in (totals.where(F.col("date") < F.lit(split)), totals):
         replace_board(spark, target, part, ["date", "province", "ad_id"], ["province"], order, TOP_N, columns)
     return spark.read.parquet(target).select(*columns)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+AD_CLICKS_CTE = r"""
+fields AS (
+  SELECT log_offset, arrival_time, value,
+         regexp_split_to_array(regexp_replace(value, '^\s+|\s+$', '', 'g'), '\s+') AS f
+  FROM ad_log),
+parsed AS (
+  SELECT log_offset, arrival_time, CAST(f[1] AS BIGINT) AS epoch_ms, f[2] AS province, f[3] AS city,
+         CAST(f[4] AS BIGINT) AS user_id, CAST(f[5] AS INTEGER) AS ad_id
+  FROM fields
+  WHERE value IS NOT NULL AND len(f) >= 5
+    AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[5], '[+-]?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL),
+clicks AS (
+  SELECT DISTINCT ON (log_offset) log_offset, arrival_time,
+         epoch_us(arrival_time) // 2000000 AS batch,
+         timezone('UTC', epoch_ms(epoch_ms)) AS event_time, CAST(epoch_ms(epoch_ms) AS DATE) AS date,
+         province, city, user_id, ad_id
+  FROM parsed),
+daily AS (SELECT date, user_id, ad_id, count(*) AS click_count FROM clicks GROUP BY ALL),
+flagged AS (SELECT DISTINCT user_id FROM daily WHERE click_count > 2),
+final_blacklist AS (SELECT user_id FROM ad_blacklist UNION SELECT user_id FROM flagged),
+screened AS (SELECT * FROM clicks WHERE user_id NOT IN (SELECT user_id FROM final_blacklist)),
+geo AS (SELECT date, province, city, ad_id, count(*) AS click_count FROM screened GROUP BY ALL),
+province_totals AS (SELECT date, province, ad_id, sum(click_count)::BIGINT AS click_count FROM geo GROUP BY ALL)
+"""
+
+PARSED_AD_CLICKS_SQL = "WITH" + AD_CLICKS_CTE + """
+SELECT log_offset, timezone('UTC', epoch_ms(epoch_ms)) AS event_time, province, city, user_id, ad_id FROM parsed
+"""
+
+ABUSIVE_USERS_SQL = "WITH" + AD_CLICKS_CTE + "SELECT user_id FROM flagged"
+
+NEW_OFFENDERS_SQL = "WITH" + AD_CLICKS_CTE + """
+SELECT user_id FROM flagged WHERE user_id NOT IN (SELECT user_id FROM ad_blacklist)
+"""
+
+CLICKS_WITHOUT_BLACKLISTED_SQL = "WITH" + AD_CLICKS_CTE + """
+SELECT log_offset, event_time, date, province, city, user_id, ad_id FROM screened
+"""
+
+GEO_AD_COUNTS_SQL = "WITH" + AD_CLICKS_CTE + "SELECT * FROM geo"
+
+PROVINCE_AD_CLICKS_SQL = "WITH" + AD_CLICKS_CTE + "SELECT * FROM province_totals"
+
+PROVINCE_TOP_ADS_SQL = "WITH" + AD_CLICKS_CTE + """
+SELECT province, rank, date, ad_id, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY province ORDER BY click_count DESC, date, ad_id) AS rank
+  FROM province_totals) WHERE rank <= 3
+"""
+
+PROVINCE_DAILY_TOP_ADS_SQL = "WITH" + AD_CLICKS_CTE + """
+SELECT date, province, rank, ad_id, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, province ORDER BY click_count DESC, ad_id) AS rank
+  FROM province_totals) WHERE rank <= 3
+"""
+
+MERGED_CLICK_STORE_SQL = "WITH" + AD_CLICKS_CTE + """
+SELECT click_date, user_id, ad_id, click_count FROM ad_user_click_store s
+WHERE NOT EXISTS (SELECT 1 FROM daily d WHERE d.date = s.click_date AND d.user_id = s.user_id AND d.ad_id = s.ad_id)
+UNION ALL
+SELECT date AS click_date, user_id, ad_id, click_count FROM daily
+"""
+
+BLACKLIST_AFTER_INSERT_SQL = "WITH" + AD_CLICKS_CTE + """
+SELECT user_id FROM ad_blacklist
+UNION ALL
+SELECT user_id FROM flagged WHERE user_id NOT IN (SELECT user_id FROM ad_blacklist)
+"""
+
+TWO_MERGE_PROVINCE_BOARD_SQL = "WITH" + AD_CLICKS_CTE + r""",
+all_totals AS (SELECT date, province, ad_id, count(*) AS click_count FROM clicks GROUP BY ALL),
+first_board AS (
+  SELECT date, province, ad_id, click_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY province ORDER BY click_count DESC, date, ad_id) AS rank
+    FROM all_totals WHERE date < DATE '2024-03-16') WHERE rank <= 3),
+merged AS (
+  SELECT * FROM first_board b WHERE NOT EXISTS (
+    SELECT 1 FROM all_totals t WHERE t.date = b.date AND t.province = b.province AND t.ad_id = b.ad_id)
+  UNION ALL SELECT * FROM all_totals)
+SELECT date, province, ad_id, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY province ORDER BY click_count DESC, date, ad_id) AS rank
+  FROM merged) WHERE rank <= 3
+"""

@@ -61,3 +61,50 @@ def run_page_job(spark: SparkSession, source: str, task_id: int, out: str) -> Da
 def page_conversion_job(spark: SparkSession, source: str, task_id: int = 5) -> DataFrame:
     """Run the page job of a task (by default task 5) into a fresh folder."""
     return run_page_job(spark, source, task_id, new_work_dir(spark, "page-job"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+_TASK6 = """
+cohort AS (SELECT a.* FROM user_visit_action a JOIN user_info u ON a.user_id = u.user_id
+           WHERE a.action_time >= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+             AND a.action_time <= TIMESTAMPTZ '2024-03-30 23:59:59+00'),
+steps(step, from_page, to_page) AS (VALUES (1, 1, 2), (2, 2, 3), (3, 3, 2), (4, 2, 3), (5, 3, 9999))
+"""
+
+_TASK5 = """
+cohort AS (SELECT a.* FROM user_visit_action a JOIN user_info u ON a.user_id = u.user_id
+           WHERE u.age BETWEEN 25 AND 60
+             AND a.action_time >= TIMESTAMPTZ '2024-03-03 00:00:00+00'
+             AND a.action_time < TIMESTAMPTZ '2024-03-10 00:00:00+00'),
+steps(step, from_page, to_page) AS (VALUES (1, 1, 2), (2, 2, 3), (3, 3, 4), (4, 4, 5), (5, 5, 6), (6, 6, 7))
+"""
+
+_RATES = """,
+pages AS (SELECT from_page AS page_id FROM steps UNION SELECT to_page FROM steps),
+views AS (SELECT CAST(p.page_id AS BIGINT) AS page_id, count(c.page_id) AS view_count
+          FROM pages p LEFT JOIN cohort c ON c.page_id = p.page_id GROUP BY p.page_id),
+rates AS (
+  SELECT CAST(s.step AS INTEGER) AS step, CAST(s.from_page AS BIGINT) AS from_page,
+         CAST(s.to_page AS BIGINT) AS to_page,
+         CASE WHEN f.view_count = 0 OR t.view_count = 0 THEN 0.0
+              ELSE ((20000 * t.view_count + f.view_count) // (2 * f.view_count)) / 10000.0 END AS convert_rate
+  FROM steps s JOIN views f ON f.page_id = s.from_page JOIN views t ON t.page_id = s.to_page)
+"""
+
+_JAVA_DOUBLE_TEXT = """CASE WHEN convert_rate = 0 THEN '0.0'
+     WHEN convert_rate < 0.001 THEN CAST(CAST(round(convert_rate * 10000) AS INTEGER) AS VARCHAR) || '.0E-4'
+     ELSE CAST(convert_rate AS VARCHAR) END"""
+
+TASK6_PAGE_VIEWS_SQL = "WITH" + _TASK6 + _RATES + "SELECT * FROM views"
+
+TASK6_PAGE_CONVERSION_SQL = "WITH" + _TASK6 + _RATES + "SELECT * FROM rates"
+
+TASK6_CONVERSION_REPORT_SQL = "WITH" + _TASK6 + _RATES + f"""
+SELECT 6 AS task_id,
+       string_agg(CAST(from_page AS VARCHAR) || '_' || CAST(to_page AS VARCHAR) || '=' || ({_JAVA_DOUBLE_TEXT}),
+                  '|' ORDER BY step) AS convert_rate
+FROM rates
+"""
+
+TASK5_PAGE_CONVERSION_SQL = "WITH" + _TASK5 + _RATES + "SELECT 5 AS task_id, * FROM rates"

@@ -92,3 +92,73 @@ def area_levels(spark: SparkSession, source: str) -> DataFrame:
 def product_statuses(spark: SparkSession, source: str) -> DataFrame:
     return read_products(spark, source).select(
         "product_id", "product_name", product_status("extend_info").alias("product_status"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+
+SCAN_ACTIONS_SQL = "SELECT * FROM user_visit_action"
+SCAN_USERS_SQL = "SELECT * FROM user_info"
+SCAN_PRODUCTS_SQL = "SELECT * FROM product_info"
+SCAN_CITIES_SQL = "SELECT * FROM city_info"
+
+USERS_AGED_20_TO_40_SQL = "SELECT * FROM user_info WHERE age BETWEEN 20 AND 40"
+
+USERS_WITH_TASK3_ATTRIBUTES_SQL = """
+SELECT * FROM user_info
+WHERE sex IN ('女') AND professional IN ('engineer', 'teacher') AND city IN ('Lanqiao', 'Meixu')
+"""
+
+ACTIONS_IN_TASK10_RANGE_SQL = """
+SELECT * FROM user_visit_action
+WHERE action_time >= TIMESTAMPTZ '2024-03-12 08:00:00+00' AND action_time <= TIMESTAMPTZ '2024-03-12 20:00:00+00'
+"""
+
+PRODUCT_CLICKS_SQL = """
+SELECT user_id, session_id, action_time, click_category_id, click_product_id
+FROM user_visit_action WHERE click_product_id IS NOT NULL
+"""
+
+TASK11_COHORT_SQL = """
+SELECT a.* FROM user_visit_action a JOIN user_info u ON a.user_id = u.user_id
+WHERE u.age BETWEEN 37 AND 49 AND u.professional IN ('driver') AND u.city IN ('Jinguan', 'Hexi', 'Qingtan')
+  AND a.action_time >= TIMESTAMPTZ '2024-03-02 00:00:00+00' AND a.action_time <= TIMESTAMPTZ '2024-03-07 12:00:00+00'
+"""
+
+ACTIONS_WITH_USERS_SQL = """
+SELECT a.user_id, a.session_id, a.page_id, a.action_time, u.age, u.professional, u.city, u.sex
+FROM user_visit_action a JOIN user_info u ON a.user_id = u.user_id
+"""
+
+CLICKS_WITH_DIMENSIONS_SQL = """
+SELECT a.user_id, a.session_id, a.action_time, p.product_id, c.city_name, c.area, p.product_name, p.extend_info
+FROM user_visit_action a
+JOIN user_info u ON a.user_id = u.user_id
+JOIN city_info c ON c.city_name = u.city
+JOIN product_info p ON p.product_id = a.click_product_id
+WHERE a.click_product_id IS NOT NULL
+"""
+
+ACTION_TIME_KEYS_SQL = """
+SELECT session_id, action_time,
+       strftime(action_time AT TIME ZONE 'UTC', '%Y%m%d') AS day_key,
+       strftime(action_time AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour_key,
+       strftime(action_time AT TIME ZONE 'UTC', '%Y%m%d%H%M') AS minute_key
+FROM user_visit_action WHERE action_time IS NOT NULL
+"""
+
+CITY_AREA_LEVELS_SQL = """
+SELECT city_id, city_name, area,
+       CASE area WHEN '华东大区' THEN 'A级' WHEN '华中大区' THEN 'B级' WHEN '东北大区' THEN 'C级'
+                 WHEN '西北大区' THEN 'D级' ELSE 'E级' END AS area_level
+FROM city_info
+"""
+
+PRODUCT_STATUS_SQL = """
+SELECT product_id, product_name,
+  CASE WHEN extend_info IS NULL OR NOT json_valid(extend_info) OR json_type(extend_info) <> 'OBJECT' THEN NULL
+       WHEN json_extract(extend_info, '$.product_status') IS NULL THEN '自营'
+       WHEN TRY_CAST(json_extract_string(extend_info, '$.product_status') AS DOUBLE) IS NULL THEN NULL
+       WHEN TRY_CAST(json_extract_string(extend_info, '$.product_status') AS DOUBLE) = 0 THEN '自营'
+       ELSE '第三方' END AS product_status
+FROM product_info
+"""
