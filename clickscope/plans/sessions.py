@@ -105,34 +105,51 @@ def session_details(spark: SparkSession, source: str) -> DataFrame:
     return details_of(cohort, drawn).select(*DETAIL_COLUMNS)
 
 
-def run_session_job(spark: SparkSession, source: str, task_id: int, out: str) -> DataFrame:
-    """The session job of one task: five tables under ``out``, tagged with the task id.
+def write_session_tables(cohort: DataFrame, task_ids: DataFrame, out: str) -> None:
+    """The five session tables for every task in ``cohort`` (which carries ``task_id``), under ``out``.
 
     Writes session_aggr_stat, session_random_extract, session_detail,
-    top10_category and top10_category_session; a rerun replaces only this
-    task's rows. Returns top10_category_session as stored.
+    top10_category and top10_category_session, partitioned by task; a rerun
+    replaces only the tasks present. Sampling quotas, rankings and
+    statistics are computed per task in one pass over the cohort.
     """
-    params, cohort = task_cohort(spark, source, task_id, "demographics")
+    by = ("task_id",)
     cohort = cohort.persist()
-    tag = F.lit(task_id).cast("int").alias("task_id")
     try:
-        stats = ses.session_stats(ses.session_metrics(cohort))
-        write_task_result(stats.select(tag, "*"), f"{out}/session_aggr_stat")
-
-        drawn = smp.sample_actions(smp.sample_frame(cohort), SAMPLE_SIZE, SAMPLE_SEED)
-        summary = smp.summarize_sessions(drawn)
-        write_task_result(summary.select(tag, "session_id", "start_time", "end_time", "search_keywords"),
+        stats = ses.session_stats(ses.session_metrics(cohort, by), by)
+        empty = (task_ids.join(stats.select("task_id"), "task_id", "left_anti")
+                 .select("task_id", F.lit(0).cast("bigint").alias("session_count"),
+                         *[F.lit(None).cast("double").alias(c) for c in ses.STAT_COLUMNS[1:]]))
+        write_task_result(stats.unionByName(empty), f"{out}/session_aggr_stat")
+
+        drawn = smp.sample_actions(smp.sample_frame(cohort), SAMPLE_SIZE, SAMPLE_SEED, by)
+        summary = smp.summarize_sessions(drawn, by)
+        write_task_result(summary.select("task_id", "session_id", "start_time", "end_time", "search_keywords"),
                           f"{out}/session_random_extract")
-        detail = details_of(cohort, summary).select(*DETAIL_COLUMNS)
-        write_task_result(detail.select(tag, *DETAIL_COLUMNS), f"{out}/session_detail")
+        detail = cohort.join(F.broadcast(summary.select("task_id", "session_id")), ["task_id", "session_id"],
+                             "left_semi")
+        write_task_result(detail.select("task_id", *DETAIL_COLUMNS), f"{out}/session_detail")
 
-        top, clicks, top_sessions = _top_session_frames(cohort)
-        write_task_result(top.select(tag, "category_id", "click_count", "order_count", "pay_count"),
+        top = cat.top_categories(cat.category_counts(cohort, by=by), TOP_CATEGORIES, by)
+        write_task_result(top.select("task_id", "category_id", "click_count", "order_count", "pay_count"),
                           f"{out}/top10_category")
-        write_task_result(top_sessions.select(tag, "category_id", "session_id", "click_count"),
+        clicks = cat.category_session_clicks(cohort, top, by)
+        top_sessions = cat.top_sessions_by_category(clicks, TOP_SESSIONS, by)
+        write_task_result(top_sessions.select("task_id", "category_id", "session_id", "click_count"),
                           f"{out}/top10_category_session")
     finally:
         cohort.unpersist()
+
+
+def run_session_job(spark: SparkSession, source: str, task_id: int, out: str) -> DataFrame:
+    """The session job of one task, honouring its demographic conditions only.
+
+    Returns the task's top10_category_session rows as stored.
+    """
+    _, cohort = task_cohort(spark, source, task_id, "demographics")
+    tag = F.lit(task_id).cast("int").alias("task_id")
+    ids = spark.createDataFrame([(task_id,)], "task_id int")
+    write_session_tables(cohort.select(tag, "*"), ids, out)
     return (spark.read.parquet(f"{out}/top10_category_session")
             .where(F.col("task_id") == task_id)
             .select(F.col("task_id").cast("int"), "category_id", "session_id", "click_count"))
