@@ -16,37 +16,36 @@ from clickscope.functions.timekeys import utc_date
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
-def _fields(value: Column) -> Column:
-    trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s+"))
-
-
 def _int_field(fields: Column, i: int, type_: str) -> Column:
     f = F.get(fields, i)
     return F.when(f.rlike(_INTEGER), f.try_cast(type_))
 
 
 def with_parsed_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add typed fields and a ``reason`` that is null exactly when the line parses."""
-    fields = _fields(F.col(value))
-    df = lines.withColumn("_f", fields)
-    n = F.size("_f")
-    df = (df.withColumn("_epoch", _int_field(F.col("_f"), 0, "bigint"))
-            .withColumn("_user", _int_field(F.col("_f"), 3, "bigint"))
-            .withColumn("_ad", _int_field(F.col("_f"), 4, "int")))
+    """Add typed fields and a ``reason`` that is null exactly when the line parses.
+
+    The line is tokenised once (runs of non-space characters, which is
+    trimming and splitting on white space). The typed fields are built inside
+    a one-element generator, so a filter on ``reason`` stays above it and
+    the tokens are not recomputed for each field.
+    """
+    tokens = lines.withColumn("_f", F.regexp_extract_all(F.col(value), F.lit(r"\S+"), 0))
+    f = F.col("_f")
+    n = F.size(f)
+    epoch, user, ad = _int_field(f, 0, "bigint"), _int_field(f, 3, "bigint"), _int_field(f, 4, "int")
     reason = (F.when(F.col(value).isNull(), "null message")
                .when(n == 0, "empty message")
                .when(n < 5, F.concat(F.lit("only "), n.cast("string"), F.lit(" fields")))
-               .when(F.col("_epoch").isNull(), "epoch_ms is not an integer")
-               .when(F.col("_user").isNull(), "user_id is not an integer")
-               .when(F.col("_ad").isNull(), "ad_id is not a 32-bit integer"))
-    return (df.withColumn("reason", reason)
-              .withColumn("event_time", F.timestamp_millis("_epoch"))
-              .withColumn("province", F.get("_f", 1))
-              .withColumn("city", F.get("_f", 2))
-              .withColumn("user_id", F.col("_user"))
-              .withColumn("ad_id", F.col("_ad"))
-              .drop("_f", "_epoch", "_user", "_ad"))
+               .when(epoch.isNull(), "epoch_ms is not an integer")
+               .when(user.isNull(), "user_id is not an integer")
+               .when(ad.isNull(), "ad_id is not a 32-bit integer"))
+    parsed = F.struct(reason.alias("reason"),
+                      F.timestamp_millis(epoch).alias("event_time"),
+                      F.get(f, 1).alias("province"),
+                      F.get(f, 2).alias("city"),
+                      user.alias("user_id"),
+                      ad.alias("ad_id"))
+    return tokens.select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def parse_ad_clicks(lines: DataFrame) -> DataFrame:

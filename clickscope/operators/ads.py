@@ -31,8 +31,14 @@ def parsed_clicks(lines: DataFrame, batch_seconds: int = 2) -> DataFrame:
 
 
 def valid_clicks(lines: DataFrame, batch_seconds: int = 2) -> DataFrame:
-    """Parsing messages, each ``log_offset`` once (redelivered copies are identical)."""
-    return parsed_clicks(lines, batch_seconds).dropDuplicates(["log_offset"])
+    """Parsing messages, each ``log_offset`` once.
+
+    Redelivered copies are identical rows, so whole raw rows are
+    deduplicated before parsing: a hash aggregate on the raw columns with
+    map-side combining, which every consumer of the log shares.
+    """
+    raw = lines.select("log_offset", "arrival_time", "value").dropDuplicates()
+    return parsed_clicks(raw, batch_seconds)
 
 
 def user_ad_counts(clicks: DataFrame) -> DataFrame:
