@@ -28,7 +28,6 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickscope.functions.adlines import arrival_batch, event_date, with_parsed_fields
 from clickscope.operators import ads
@@ -117,6 +116,10 @@ class AdTrafficJob:
 
         parsed = with_parsed_fields(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if parsed.isEmpty():
+                # Batches that only advance the dedupe watermark carry no rows; the
+                # next batch reads the newest committed version, so nothing is written.
+                return
             (parsed.where(F.col("reason").isNotNull())
              .select("log_offset", "arrival_time", "value", "reason")
              .write.mode("overwrite").parquet(os.path.join(self.out, "rejects", f"batch_id={batch_id}")))
@@ -148,15 +151,17 @@ class AdTrafficJob:
          .parquet(os.path.join(self.screened_path(), f"batch_id={batch_id}")))
         passing = spark.read.parquet(os.path.join(self.screened_path(), f"batch_id={batch_id}"))
 
-        self._write(_add_counts(totals, ads.user_ad_counts(clicks), KEYS["ad_user_click_count"]),
-                    "ad_user_click_count", batch_id)
         geo = _add_counts(state("ad_stat"), ads.geo_counts(passing), KEYS["ad_stat"])
-        self._write(geo, "ad_stat", batch_id)
-        self._write(_add_counts(state("ad_click_minutes"), ads.minute_trend(passing),
-                                KEYS["ad_click_minutes"]), "ad_click_minutes", batch_id)
-        self._write(_add_counts(state("ad_sliding_counts"),
-                                ads.sliding_counts(passing, self.width, self.slide),
-                                KEYS["ad_sliding_counts"]), "ad_sliding_counts", batch_id)
+        updates = [
+            (_add_counts(totals, ads.user_ad_counts(clicks), KEYS["ad_user_click_count"]), "ad_user_click_count"),
+            (geo, "ad_stat"),
+            (_add_counts(state("ad_click_minutes"), ads.minute_trend(passing), KEYS["ad_click_minutes"]),
+             "ad_click_minutes"),
+            (_add_counts(state("ad_sliding_counts"), ads.sliding_counts(passing, self.width, self.slide),
+                         KEYS["ad_sliding_counts"]), "ad_sliding_counts"),
+        ]
+        for df, table in updates:
+            self._write(df, table, batch_id)
         board = ads.top_ads_by_province(ads.province_clicks(self.read(spark, "ad_stat", batch_id)),
                                         self.top_n)
         self._write(board.select("date", "province", "ad_id", "click_count"), "ad_province_top3", batch_id)
@@ -167,5 +172,7 @@ class AdTrafficJob:
         df.select(*columns).write.mode("overwrite").parquet(self._path(table, batch_id))
 
     def _commit(self, spark: SparkSession, batch_id: int) -> None:
-        marker = spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("batch_id", T.LongType())]))
-        marker.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.out, "_commits", f"batch={batch_id}"))
+        """Mark version ``batch_id`` complete: an empty file, created after every table is written."""
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(os.path.join(self.out, "_commits", f"batch={batch_id}"))
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
