@@ -45,7 +45,9 @@ def ingest_actions(spark: SparkSession, files: list[str], out: str) -> DataFrame
     if not accepted:
         raise SchemaMismatchError("no landed file has the declared schema")
 
-    rows = spark.read.schema(ACTIONS).parquet(*accepted).withColumn("reason", _unusable_reason())
+    # Rebalance on the day so each day's folder gets files of a useful size.
+    rows = (spark.read.schema(ACTIONS).parquet(*accepted).withColumn("reason", _unusable_reason())
+            .hint("rebalance", "date"))
     (rows.where(F.col("reason").isNotNull())
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
      .parquet(os.path.join(out, "quarantine")))

@@ -9,20 +9,27 @@ One ``foreachBatch`` processor runs every micro-batch through the same steps:
    earlier arrival batch, loses the click; the offending batch still passes;
 4. add raw counts to the per-user totals, new offenders to the blacklist,
    and screened counts to the geographic, per-minute and sliding-window totals;
-5. rank the province leaderboard from the full geographic totals.
+5. update the province leaderboard from the totals the batch changed.
 
 Arrival batches are ``batch_seconds`` periods of arrival time; a Spark
 micro-batch may hold several of them, as long as they arrive in order.
 
-State lives in Parquet tables under ``out``, one version per micro-batch id
-(``<table>/v=<id>``), with a commit marker written last. Batch ``b`` reads the
-newest committed version before ``b``, so a batch replayed after a failure
-recomputes the same version and a restart from the checkpoint continues
-from where the stream stopped.
+The running totals are partitioned by UTC event day. A batch touches only
+the days its clicks fall on (today and, for late clicks, a day or two
+before), so it reads and rewrites only those days: its cost follows the
+batch, not the history. Batch ``b`` writes the touched days under
+``<table>/b=<b>/`` and a manifest naming, for every day, the batch folder that
+holds its current rows; a commit marker written last makes the batch
+visible. Batch ``b`` reads the newest committed state before ``b``, so a batch
+replayed after a failure rewrites only its own folders, and a restart from
+the stream checkpoint continues where the stream stopped. The blacklist and
+the leaderboard are small and are versioned whole.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 from pyspark import StorageLevel
@@ -30,29 +37,103 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.adlines import arrival_batch, event_date, with_parsed_fields
+from clickscope.functions.timekeys import utc_date
 from clickscope.operators import ads
 from clickscope.session import path_exists
+from clickscope.sinks import merge_top_n
 
-STATE_SCHEMAS = {
-    "ad_user_click_count": "date date, user_id bigint, ad_id int, click_count bigint",
+# Running totals, partitioned by the UTC day in ``date``.
+DAY_TABLES = {
+    "ad_user_click_count": ("date date, user_id bigint, ad_id int, click_count bigint", ads.USER_AD_KEY),
+    "ad_stat": ("date date, province string, city string, ad_id int, click_count bigint", ads.GEO_KEY),
+    "ad_click_minutes": ("date date, minute_start timestamp, ad_id int, click_count bigint",
+                         ["date", "minute_start", "ad_id"]),
+    "ad_sliding_counts": ("date date, window_start timestamp, window_end timestamp, minute string, "
+                          "ad_id int, click_count bigint",
+                          ["date", "window_start", "window_end", "minute", "ad_id"]),
+}
+# Small tables rewritten whole in each batch's version.
+WHOLE_TABLES = {
     "ad_blacklist": "user_id bigint, first_batch bigint",
-    "ad_stat": "date date, province string, city string, ad_id int, click_count bigint",
-    "ad_click_minutes": "minute_start timestamp, ad_id int, click_count bigint",
-    "ad_sliding_counts": ("window_start timestamp, window_end timestamp, minute string, ad_id int, "
-                          "click_count bigint"),
     "ad_province_top3": "date date, province string, ad_id int, click_count bigint",
 }
-KEYS = {
-    "ad_user_click_count": ads.USER_AD_KEY,
-    "ad_stat": ads.GEO_KEY,
-    "ad_click_minutes": ["minute_start", "ad_id"],
-    "ad_sliding_counts": ["window_start", "window_end", "minute", "ad_id"],
-}
 
 
-def _add_counts(prev: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    return (prev.unionByName(delta.select(*keys, "click_count"))
-            .groupBy(*keys).agg(F.sum("click_count").alias("click_count")))
+def _columns(ddl: str) -> list[str]:
+    return [f.split()[0] for f in ddl.split(", ")]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    p, fs = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+class DayPartitionedTotals:
+    """Counts keyed by a day and more columns, updated a few days at a time.
+
+    Batch ``b`` writes the new rows of the days it touches to ``root/b=<b>/date=<day>``
+    and a manifest ``root/_manifest/b=<b>`` of (day, batch folder) for every day.
+    """
+
+    def __init__(self, root: str, ddl: str, keys: list[str]):
+        self.root, self.ddl, self.keys = root, ddl, keys
+        self.columns = _columns(ddl)
+        self._manifests: dict[int, dict] = {}
+
+    def _manifest_path(self, version: int) -> str:
+        return os.path.join(self.root, "_manifest", f"b={version}.json")
+
+    def manifest(self, spark: SparkSession, version: int | None) -> dict:
+        """Day -> batch folder as of ``version``; one entry per day, so it stays small."""
+        if version is None:
+            return {}
+        if version not in self._manifests:
+            text = _read_text(spark, self._manifest_path(version))
+            self._manifests[version] = {dt.date.fromisoformat(d): b for d, b in json.loads(text).items()}
+        return dict(self._manifests[version])
+
+    def read(self, spark: SparkSession, version: int | None, days=None) -> DataFrame:
+        """Rows as of ``version``, for the given days only when ``days`` is set."""
+        current = self.manifest(spark, version)
+        paths = [os.path.join(self.root, f"b={b}", f"date={d.isoformat()}")
+                 for d, b in sorted(current.items()) if days is None or d in days]
+        if not paths:
+            return spark.createDataFrame([], self.ddl)
+        return (spark.read.schema(self.ddl + ", b bigint").option("basePath", self.root).parquet(*paths)
+                .select(*self.columns))
+
+    def add(self, spark: SparkSession, delta: DataFrame, days, batch_id: int, prev: int | None) -> None:
+        """Add ``delta`` counts into ``days`` (the days it touches) as version ``batch_id``."""
+        days = set(days)
+        current = self.read(spark, prev, days)
+        merged = (current.unionByName(delta.select(*self.keys, "click_count"))
+                  .groupBy(*self.keys).agg(F.sum("click_count").alias("click_count")))
+        # Rebalance on the day: AQE packs small days into one task and splits a large one.
+        (merged.select(*self.columns).hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
+         .parquet(os.path.join(self.root, f"b={batch_id}")))
+        manifest = self.manifest(spark, prev)
+        manifest.update({d: batch_id for d in days})
+        _write_text(spark, self._manifest_path(batch_id),
+                    json.dumps({d.isoformat(): b for d, b in sorted(manifest.items())}))
+        self._manifests = {batch_id: manifest}
 
 
 class AdTrafficJob:
@@ -67,59 +148,68 @@ class AdTrafficJob:
         self.batch_seconds = batch_seconds
         self.width = width
         self.slide = slide
+        self.totals = {name: DayPartitionedTotals(os.path.join(out, name), ddl, keys)
+                       for name, (ddl, keys) in DAY_TABLES.items()}
+        self._committed: int | None = None
 
-    # -- state tables --------------------------------------------------------------
-    def _path(self, table: str, version: int) -> str:
-        return os.path.join(self.out, table, f"v={version}")
-
+    # -- versions ------------------------------------------------------------------
     def committed_versions(self, spark: SparkSession) -> list[int]:
         root = os.path.join(self.out, "_commits")
         if not path_exists(spark, root):
             return []
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(root)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        p, fs = _fs(spark, root)
         names = [s.getPath().getName() for s in fs.listStatus(p)]
         return sorted(int(n[len("batch="):]) for n in names if n.startswith("batch="))
 
     def latest(self, spark: SparkSession, before: int | None = None) -> int | None:
-        done = [v for v in self.committed_versions(spark) if before is None or v < before]
-        return done[-1] if done else None
+        """The newest committed batch (before ``before``).
+
+        Batches run in order through one processor, so after the first lookup
+        (one listing of the commit markers) the answer is kept in memory.
+        """
+        if self._committed is None or (before is not None and self._committed >= before):
+            done = [v for v in self.committed_versions(spark) if before is None or v < before]
+            return done[-1] if done else None
+        return self._committed
+
+    def _whole_path(self, table: str, version: int) -> str:
+        return os.path.join(self.out, table, f"v={version}")
 
     def read(self, spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-        """A state or result table as of ``version`` (default: the newest committed)."""
+        """A result table as of ``version`` (default: the newest committed batch)."""
         version = self.latest(spark) if version is None else version
+        if table in self.totals:
+            df = self.totals[table].read(spark, version)
+            return df.drop("date") if table in ("ad_click_minutes", "ad_sliding_counts") else df
         if version is None:
-            return spark.createDataFrame([], STATE_SCHEMAS[table])
-        return spark.read.schema(STATE_SCHEMAS[table]).parquet(self._path(table, version))
+            return spark.createDataFrame([], WHOLE_TABLES[table])
+        return spark.read.schema(WHOLE_TABLES[table]).parquet(self._whole_path(table, version))
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         path = os.path.join(self.out, "rejects")
-        schema = "log_offset bigint, arrival_time timestamp, value string, reason string"
         if not path_exists(spark, path):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], "log_offset bigint, arrival_time timestamp, value string, reason string")
         return spark.read.parquet(path).select("log_offset", "arrival_time", "value", "reason")
 
     def screened_path(self) -> str:
         return os.path.join(self.out, "screened_clicks")
 
-    def _initial_blacklist(self, spark: SparkSession) -> DataFrame:
-        if self.listed is None:
-            return spark.createDataFrame([], STATE_SCHEMAS["ad_blacklist"])
-        return (self.listed.select(F.col("user_id").cast("bigint")).distinct()
-                .withColumn("first_batch", F.lit(None).cast("bigint")))
-
     # -- one micro-batch -----------------------------------------------------------
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        prev = self.latest(spark, before=batch_id)
-
+        # The stream hands each batch over in its own session with adaptive execution
+        # off (the stream's stateful operators need fixed partitioning). The work below
+        # starts from the persisted batch, so it runs adaptively, and the setting is
+        # restored before the stream plans its next batch.
+        adaptive = spark.conf.get("spark.sql.adaptive.enabled")
         parsed = with_parsed_fields(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if parsed.isEmpty():
+            if parsed.count() == 0:
                 # Batches that only advance the dedupe watermark carry no rows; the
-                # next batch reads the newest committed version, so nothing is written.
+                # next batch reads the newest committed state, so nothing is written.
                 return
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+            prev = self.latest(spark, before=batch_id)
             (parsed.where(F.col("reason").isNotNull())
              .select("log_offset", "arrival_time", "value", "reason")
              .write.mode("overwrite").parquet(os.path.join(self.out, "rejects", f"batch_id={batch_id}")))
@@ -129,50 +219,60 @@ class AdTrafficJob:
                       .select(*ads.CLICK_COLUMNS))
             self._process(spark, clicks, batch_id, prev)
         finally:
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
             parsed.unpersist()
 
+    def _blacklist(self, spark: SparkSession, prev: int | None) -> DataFrame:
+        if prev is not None:
+            return self.read(spark, "ad_blacklist", prev)
+        if self.listed is None:
+            return spark.createDataFrame([], WHOLE_TABLES["ad_blacklist"])
+        return (self.listed.select(F.col("user_id").cast("bigint")).distinct()
+                .withColumn("first_batch", F.lit(None).cast("bigint")))
+
     def _process(self, spark: SparkSession, clicks: DataFrame, batch_id: int, prev: int | None) -> None:
-        def state(table):
-            if prev is None:
-                return self._initial_blacklist(spark) if table == "ad_blacklist" else \
-                    spark.createDataFrame([], STATE_SCHEMAS[table])
-            return self.read(spark, table, prev)
-
-        totals = state("ad_user_click_count")
-        blacklist = state("ad_blacklist")
-        found = (ads.first_offense_batches(clicks, self.threshold, totals)
+        # The days this batch touches: event days, and for sliding windows the day a
+        # window opened, which may be the day before for clicks just after midnight.
+        shift = F.expr(f"INTERVAL {self.width}")
+        span = clicks.agg(F.collect_set("date").alias("days"),
+                          F.collect_set(utc_date(F.col("event_time") - shift)).alias("early")).first()
+        days, window_days = set(span["days"]), set(span["days"]) | set(span["early"])
+
+        user_counts = ads.user_ad_counts(clicks)
+        before = self.totals["ad_user_click_count"].read(spark, prev, days)
+        blacklist = self._blacklist(spark, prev)
+        found = (ads.first_offense_batches(clicks, self.threshold, before)
                  .join(blacklist.select("user_id"), "user_id", "left_anti"))
-        blacklist_new = blacklist.unionByName(found.select("user_id", "first_batch"))
-        self._write(blacklist_new, "ad_blacklist", batch_id)
-        blacklist_new = self.read(spark, "ad_blacklist", batch_id)
-
-        passing = ads.screen_by_batch(clicks, blacklist_new)
-        (passing.write.mode("overwrite")
-         .parquet(os.path.join(self.screened_path(), f"batch_id={batch_id}")))
-        passing = spark.read.parquet(os.path.join(self.screened_path(), f"batch_id={batch_id}"))
-
-        geo = _add_counts(state("ad_stat"), ads.geo_counts(passing), KEYS["ad_stat"])
-        updates = [
-            (_add_counts(totals, ads.user_ad_counts(clicks), KEYS["ad_user_click_count"]), "ad_user_click_count"),
-            (geo, "ad_stat"),
-            (_add_counts(state("ad_click_minutes"), ads.minute_trend(passing), KEYS["ad_click_minutes"]),
-             "ad_click_minutes"),
-            (_add_counts(state("ad_sliding_counts"), ads.sliding_counts(passing, self.width, self.slide),
-                         KEYS["ad_sliding_counts"]), "ad_sliding_counts"),
-        ]
-        for df, table in updates:
-            self._write(df, table, batch_id)
-        board = ads.top_ads_by_province(ads.province_clicks(self.read(spark, "ad_stat", batch_id)),
-                                        self.top_n)
-        self._write(board.select("date", "province", "ad_id", "click_count"), "ad_province_top3", batch_id)
+        self._write_whole(blacklist.unionByName(found.select("user_id", "first_batch")), "ad_blacklist", batch_id)
+        blacklist = self.read(spark, "ad_blacklist", batch_id)
+
+        screened = os.path.join(self.screened_path(), f"batch_id={batch_id}")
+        ads.screen_by_batch(clicks, blacklist).write.mode("overwrite").parquet(screened)
+        passing = spark.read.parquet(screened)
+
+        self.totals["ad_user_click_count"].add(spark, user_counts, days, batch_id, prev)
+        self.totals["ad_stat"].add(spark, ads.geo_counts(passing), days, batch_id, prev)
+        minutes = ads.minute_trend(passing).withColumn("date", utc_date("minute_start"))
+        self.totals["ad_click_minutes"].add(spark, minutes, days, batch_id, prev)
+        windows = (ads.sliding_counts(passing, self.width, self.slide)
+                   .withColumn("date", utc_date("window_start")))
+        self.totals["ad_sliding_counts"].add(spark, windows, window_days, batch_id, prev)
+
+        # Totals only grow, so the new leaders are among the old leaders and the keys
+        # this batch changed: merge those and trim.
+        changed = ads.province_clicks(self.totals["ad_stat"].read(spark, batch_id, days))
+        columns = _columns(WHOLE_TABLES["ad_province_top3"])
+        board = merge_top_n(self.read(spark, "ad_province_top3", prev), changed.select(*columns),
+                            ads.PROVINCE_KEY, ["province"],
+                            [F.desc("click_count"), F.asc("date"), F.asc("ad_id")], self.top_n)
+        self._write_whole(board, "ad_province_top3", batch_id)
         self._commit(spark, batch_id)
 
-    def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
-        columns = [f.split()[0] for f in STATE_SCHEMAS[table].split(", ")]
-        df.select(*columns).write.mode("overwrite").parquet(self._path(table, batch_id))
+    def _write_whole(self, df: DataFrame, table: str, batch_id: int) -> None:
+        (df.select(*_columns(WHOLE_TABLES[table])).write.mode("overwrite")
+         .parquet(self._whole_path(table, batch_id)))
 
     def _commit(self, spark: SparkSession, batch_id: int) -> None:
-        """Mark version ``batch_id`` complete: an empty file, created after every table is written."""
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(os.path.join(self.out, "_commits", f"batch={batch_id}"))
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+        """Mark batch ``batch_id`` complete: an empty file, created after every table is written."""
+        _write_text(spark, os.path.join(self.out, "_commits", f"batch={batch_id}"), "")
+        self._committed = batch_id
