@@ -105,6 +105,11 @@ def session_details(spark: SparkSession, source: str) -> DataFrame:
     return details_of(cohort, drawn).select(*DETAIL_COLUMNS)
 
 
+def _these_tasks(stored: DataFrame, task_ids: DataFrame) -> DataFrame:
+    return (stored.withColumn("task_id", F.col("task_id").cast("int"))
+            .join(F.broadcast(task_ids), "task_id", "left_semi"))
+
+
 def write_session_tables(cohort: DataFrame, task_ids: DataFrame, out: str) -> None:
     """The five session tables for every task in ``cohort`` (which carries ``task_id``), under ``out``.
 
@@ -126,13 +131,18 @@ def write_session_tables(cohort: DataFrame, task_ids: DataFrame, out: str) -> No
         summary = smp.summarize_sessions(drawn, by)
         write_task_result(summary.select("task_id", "session_id", "start_time", "end_time", "search_keywords"),
                           f"{out}/session_random_extract")
-        detail = cohort.join(F.broadcast(summary.select("task_id", "session_id")), ["task_id", "session_id"],
+        # Later steps read back what was written: the sample is not drawn twice, and
+        # their lineage starts at the stored table.
+        spark = cohort.sparkSession
+        sampled = _these_tasks(spark.read.parquet(f"{out}/session_random_extract"), task_ids)
+        detail = cohort.join(F.broadcast(sampled.select("task_id", "session_id")), ["task_id", "session_id"],
                              "left_semi")
         write_task_result(detail.select("task_id", *DETAIL_COLUMNS), f"{out}/session_detail")
 
         top = cat.top_categories(cat.category_counts(cohort, by=by), TOP_CATEGORIES, by)
         write_task_result(top.select("task_id", "category_id", "click_count", "order_count", "pay_count"),
                           f"{out}/top10_category")
+        top = _these_tasks(spark.read.parquet(f"{out}/top10_category"), task_ids)
         clicks = cat.category_session_clicks(cohort, top, by)
         top_sessions = cat.top_sessions_by_category(clicks, TOP_SESSIONS, by)
         write_task_result(top_sessions.select("task_id", "category_id", "session_id", "click_count"),
