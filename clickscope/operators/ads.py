@@ -159,3 +159,24 @@ def last_hour(trend: DataFrame, minutes: int = 60) -> DataFrame:
         return trend.where(F.lit(False))
     lo = F.timestamp_micros(F.lit(newest - (minutes - 1) * 60_000_000))
     return trend.where(F.col("minute_start") >= lo)
+
+
+def offense_history(clicks: DataFrame, threshold: int) -> DataFrame:
+    """Per offending user, the arrival batch and the (day, ad) key of its first crossing.
+
+    A key crosses at the batch of its ``threshold + 1``-th click in batch
+    order; a user's first crossing is its earliest, ties going to the earlier
+    day, then the smaller ad id. ``clicks_then`` is the key's count at the end
+    of that batch.
+    """
+    limit = threshold + 1
+    w = Window.partitionBy(*USER_AD_KEY).orderBy("batch")
+    crossings = (clicks.select(*USER_AD_KEY, "batch").withColumn("_rn", F.row_number().over(w))
+                 .where(F.col("_rn") <= limit).where(F.col("_rn") == limit)
+                 .select("user_id", "date", "ad_id", F.col("batch").alias("first_batch")))
+    at_end = (clicks.join(crossings.select("user_id", "date", "ad_id", "first_batch"), USER_AD_KEY)
+              .where(F.col("batch") <= F.col("first_batch"))
+              .groupBy("user_id", "date", "ad_id", "first_batch").agg(F.count(F.lit(1)).alias("clicks_then")))
+    first = Window.partitionBy("user_id").orderBy("first_batch", "date", "ad_id")
+    return (at_end.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
+            .select("user_id", "first_batch", "date", "ad_id", "clicks_then"))

@@ -196,3 +196,24 @@ SELECT date, province, ad_id, click_count FROM (
   SELECT *, row_number() OVER (PARTITION BY province ORDER BY click_count DESC, date, ad_id) AS rank
   FROM merged) WHERE rank <= 3
 """
+
+
+def ad_blacklist_history(spark: SparkSession, source: str) -> DataFrame:
+    """For each user the log reveals as abusive: when and on which day and ad it first crossed.
+
+    Batches are 2-second periods of arrival time, as the stream job sees them.
+    """
+    return ads.offense_history(_clicks(spark, source), THRESHOLD)
+
+
+BLACKLIST_HISTORY_SQL = "WITH" + AD_CLICKS_CTE + """,
+ranked AS (SELECT date, user_id, ad_id, batch,
+                  row_number() OVER (PARTITION BY date, user_id, ad_id ORDER BY batch) AS rn FROM clicks),
+crossings AS (SELECT user_id, date, ad_id, batch AS first_batch FROM ranked WHERE rn = 3),
+at_end AS (SELECT x.user_id, x.first_batch, x.date, x.ad_id, count(*) AS clicks_then
+           FROM crossings x JOIN clicks c ON c.user_id = x.user_id AND c.date = x.date AND c.ad_id = x.ad_id
+           WHERE c.batch <= x.first_batch GROUP BY ALL)
+SELECT user_id, first_batch, date, ad_id, clicks_then FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_batch, date, ad_id) AS r FROM at_end)
+WHERE r = 1
+"""

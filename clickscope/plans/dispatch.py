@@ -19,11 +19,12 @@ from clickscope.operators import sessions as ses
 from clickscope.operators.filters import clicks as click_rows
 from clickscope.params import TaskParams, decode_tasks, dispatch_status
 from clickscope.plans.common import matching_task_ids, multi_task_cohort, time_match, valid_tasks
-from clickscope.plans.products import write_hot_products
+from clickscope.operators import products as prd
+from clickscope.plans.products import HOT_GOODS_COLUMNS, TOP_PRODUCTS, write_hot_products
 from clickscope.plans.sessions import TOP_CATEGORIES, write_session_tables
 from clickscope.session import checkpoint_root, new_work_dir
 from clickscope.sinks import write_task_result
-from clickscope.sources import read_actions, read_tasks
+from clickscope.sources import read_actions, read_cities, read_products, read_tasks, read_users
 
 BY_TASK = ("task_id",)
 
@@ -150,3 +151,23 @@ SELECT task_id, category_id, click_count, order_count, pay_count FROM (
                                ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS rn
   FROM counts) WHERE rn <= 10
 """
+
+
+def task_page_reports(spark: SparkSession, source: str) -> DataFrame:
+    """The pipe-joined conversion report row of every valid page task, in one pass."""
+    tasks = valid_tasks(spark, source, "page", min_flow=2)
+    return pg.conversion_report(page_task_rates(spark, source, tasks), BY_TASK)
+
+
+def task_hot_products(spark: SparkSession, source: str) -> DataFrame:
+    """Each area's three most clicked products for every valid product task, in one pass.
+
+    Clicks are tagged with the product tasks whose time range holds them, then
+    counted, ranked and labelled per task as the product job does for one.
+    """
+    tasks = valid_tasks(spark, source, "product")
+    clicks = click_rows(read_actions(spark, source))
+    tagged = clicks.withColumn("task_id", F.explode(matching_task_ids(tasks, time_match)))
+    counts = prd.area_product_clicks(tagged, read_users(spark, source), read_cities(spark, source),
+                                     read_products(spark, source), BY_TASK)
+    return prd.top_products_by_area(counts, TOP_PRODUCTS, BY_TASK).select(*HOT_GOODS_COLUMNS)
