@@ -20,6 +20,7 @@ from clickscope.operators.filters import clicks as click_rows
 from clickscope.params import TaskParams, decode_tasks, dispatch_status
 from clickscope.plans.common import matching_task_ids, multi_task_cohort, time_match, valid_tasks
 from clickscope.operators import products as prd
+from clickscope.plans.scans import TASK_CHECKS_CTE
 from clickscope.plans.products import HOT_GOODS_COLUMNS, TOP_PRODUCTS, write_hot_products
 from clickscope.plans.sessions import TOP_CATEGORIES, write_session_tables
 from clickscope.session import checkpoint_root, new_work_dir
@@ -171,3 +172,72 @@ def task_hot_products(spark: SparkSession, source: str) -> DataFrame:
     counts = prd.area_product_clicks(tagged, read_users(spark, source), read_cities(spark, source),
                                      read_products(spark, source), BY_TASK)
     return prd.top_products_by_area(counts, TOP_PRODUCTS, BY_TASK).select(*HOT_GOODS_COLUMNS)
+
+TASK_ACCEPTANCE_SQL = "WITH" + TASK_CHECKS_CTE + """
+SELECT task_id, task_type,
+       valid AND coalesce(task_type IN ('session', 'page', 'product'), false)
+             AND (task_type <> 'page' OR coalesce(len(page_flow), 0) >= 2) AS accepted
+FROM params
+"""
+
+_TASK_COHORTS = """,
+members AS (
+  SELECT t.task_id, u.user_id FROM params t JOIN user_info u ON
+    (t.age_lo IS NULL OR u.age BETWEEN t.age_lo AND t.age_hi)
+    AND (coalesce(len(t.genders), 0) = 0 OR list_contains(t.genders, u.sex))
+    AND (coalesce(len(t.professionals), 0) = 0 OR list_contains(t.professionals, u.professional))
+    AND (coalesce(len(t.cities), 0) = 0 OR list_contains(t.cities, u.city))
+  WHERE t.valid)
+"""
+
+SESSION_TASK_STATS_SQL = "WITH" + TASK_CHECKS_CTE + _TASK_COHORTS + """,
+cohort AS (SELECT m.task_id, a.* FROM members m JOIN params t ON t.task_id = m.task_id AND t.task_type = 'session'
+           JOIN user_visit_action a ON a.user_id = m.user_id),
+metrics AS (
+  SELECT task_id, session_id, count(*) AS step_count,
+         CAST(floor(epoch(max(action_time))) AS BIGINT) - CAST(floor(epoch(min(action_time))) AS BIGINT)
+           AS duration_seconds
+  FROM cohort WHERE session_id IS NOT NULL GROUP BY task_id, session_id),
+stats AS (
+  SELECT task_id, count(*) AS session_count,
+    count(*) FILTER (WHERE duration_seconds BETWEEN 1 AND 3) / count(*) AS period_1s_3s,
+    count(*) FILTER (WHERE duration_seconds BETWEEN 4 AND 6) / count(*) AS period_4s_6s,
+    count(*) FILTER (WHERE duration_seconds BETWEEN 7 AND 9) / count(*) AS period_7s_9s,
+    count(*) FILTER (WHERE duration_seconds BETWEEN 10 AND 30) / count(*) AS period_10s_30s,
+    count(*) FILTER (WHERE duration_seconds BETWEEN 31 AND 59) / count(*) AS period_30s_60s,
+    count(*) FILTER (WHERE duration_seconds BETWEEN 60 AND 179) / count(*) AS period_1m_3m,
+    count(*) FILTER (WHERE duration_seconds BETWEEN 180 AND 599) / count(*) AS period_3m_10m,
+    count(*) FILTER (WHERE duration_seconds BETWEEN 600 AND 1799) / count(*) AS period_10m_30m,
+    count(*) FILTER (WHERE duration_seconds >= 1800) / count(*) AS period_30m,
+    count(*) FILTER (WHERE step_count BETWEEN 1 AND 3) / count(*) AS step_1_3,
+    count(*) FILTER (WHERE step_count BETWEEN 4 AND 6) / count(*) AS step_4_6,
+    count(*) FILTER (WHERE step_count BETWEEN 7 AND 9) / count(*) AS step_7_9,
+    count(*) FILTER (WHERE step_count BETWEEN 10 AND 30) / count(*) AS step_10_30,
+    count(*) FILTER (WHERE step_count BETWEEN 31 AND 60) / count(*) AS step_30_60,
+    count(*) FILTER (WHERE step_count >= 61) / count(*) AS step_60
+  FROM metrics GROUP BY task_id)
+SELECT t.task_id, coalesce(s.session_count, 0) AS session_count, s.* EXCLUDE (task_id, session_count)
+FROM params t LEFT JOIN stats s ON s.task_id = t.task_id
+WHERE t.valid AND t.task_type = 'session'
+"""
+
+PAGE_TASK_CONVERSION_SQL = "WITH" + TASK_CHECKS_CTE + _TASK_COHORTS + """,
+page_tasks AS (SELECT * FROM params WHERE valid AND task_type = 'page' AND len(page_flow) >= 2),
+cohort AS (
+  SELECT m.task_id, a.page_id FROM members m JOIN page_tasks t ON t.task_id = m.task_id
+  JOIN user_visit_action a ON a.user_id = m.user_id
+  WHERE (t.start_time IS NULL OR a.action_time >= t.start_time)
+    AND (t.end_time IS NULL OR (t.end_inclusive AND a.action_time <= t.end_time)
+         OR (NOT t.end_inclusive AND a.action_time < t.end_time))),
+steps AS (
+  SELECT task_id, CAST(i AS INTEGER) AS step, page_flow[i] AS from_page, page_flow[i + 1] AS to_page
+  FROM page_tasks, range(1, len(page_flow)) r(i)),
+pages AS (SELECT DISTINCT task_id, from_page AS page_id FROM steps UNION SELECT task_id, to_page FROM steps),
+views AS (SELECT p.task_id, p.page_id, count(c.page_id) AS view_count
+          FROM pages p LEFT JOIN cohort c ON c.task_id = p.task_id AND c.page_id = p.page_id GROUP BY ALL)
+SELECT s.task_id, s.step, s.from_page, s.to_page,
+       CASE WHEN f.view_count = 0 OR t.view_count = 0 THEN 0.0
+            ELSE ((20000 * t.view_count + f.view_count) // (2 * f.view_count)) / 10000.0 END AS convert_rate
+FROM steps s JOIN views f ON f.task_id = s.task_id AND f.page_id = s.from_page
+JOIN views t ON t.task_id = s.task_id AND t.page_id = s.to_page
+"""

@@ -162,3 +162,79 @@ SELECT product_id, product_name,
        ELSE '第三方' END AS product_status
 FROM product_info
 """
+
+# Each task's JSON parameters checked and typed; shared by the task-level reference SQL.
+TASK_CHECKS_CTE = r"""
+checked_text AS (
+  SELECT task_id, task_type, task_param,
+         coalesce(json_valid(task_param), false) AND json_type(CASE WHEN json_valid(task_param) THEN task_param
+                                                                   ELSE '0' END) = 'OBJECT' AS is_object
+  FROM task),
+raw AS (
+  SELECT task_id, task_type, is_object, CASE WHEN is_object THEN task_param ELSE '{}' END AS p
+  FROM checked_text),
+fields AS (
+  SELECT *,
+    CASE WHEN is_object THEN coalesce(json_type(p, '$.ages'), 'NULL') ELSE 'NULL' END AS ages_type,
+    CASE WHEN is_object THEN coalesce(json_type(p, '$.start_time'), 'NULL') ELSE 'NULL' END AS start_type,
+    CASE WHEN is_object THEN coalesce(json_type(p, '$.end_time'), 'NULL') ELSE 'NULL' END AS end_type,
+    CASE WHEN is_object THEN json_extract_string(p, '$.start_time') END AS start_text,
+    CASE WHEN is_object THEN json_extract_string(p, '$.end_time') END AS end_text
+  FROM raw),
+checked AS (
+  SELECT *,
+    is_object
+    AND (ages_type = 'NULL'
+         OR (ages_type = 'ARRAY' AND json_array_length(p, '$.ages') = 0)
+         OR (ages_type = 'ARRAY' AND json_array_length(p, '$.ages') = 2
+             AND json_type(p, '$.ages[0]') IN ('BIGINT', 'UBIGINT') AND json_type(p, '$.ages[1]') IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(json_extract_string(p, '$.ages[0]') AS INTEGER)
+                 <= TRY_CAST(json_extract_string(p, '$.ages[1]') AS INTEGER)))
+    AND (start_type = 'NULL' OR (start_type = 'VARCHAR' AND (
+         (regexp_full_match(start_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(start_text, '%Y-%m-%d') IS NOT NULL)
+      OR (regexp_full_match(start_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+          AND try_strptime(start_text, '%Y-%m-%d %H:%M:%S') IS NOT NULL))))
+    AND (end_type = 'NULL' OR (end_type = 'VARCHAR' AND (
+         (regexp_full_match(end_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(end_text, '%Y-%m-%d') IS NOT NULL)
+      OR (regexp_full_match(end_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+          AND try_strptime(end_text, '%Y-%m-%d %H:%M:%S') IS NOT NULL))))
+    AND (NOT is_object OR coalesce(json_type(p, '$.page_flow'), 'NULL') = 'NULL'
+         OR (json_type(p, '$.page_flow') = 'ARRAY'
+             AND coalesce(list_bool_and(list_transform(json_extract(p, '$.page_flow[*]'),
+                                                       lambda x: json_type(x) IN ('BIGINT', 'UBIGINT'))), true)))
+    AND (NOT is_object OR coalesce(json_type(p, '$.genders'), 'NULL') = 'NULL'
+         OR (json_type(p, '$.genders') = 'ARRAY'
+             AND coalesce(list_bool_and(list_transform(json_extract(p, '$.genders[*]'), lambda x: json_type(x) = 'VARCHAR')), true)))
+    AND (NOT is_object OR coalesce(json_type(p, '$.professionals'), 'NULL') = 'NULL'
+         OR (json_type(p, '$.professionals') = 'ARRAY'
+             AND coalesce(list_bool_and(list_transform(json_extract(p, '$.professionals[*]'), lambda x: json_type(x) = 'VARCHAR')), true)))
+    AND (NOT is_object OR coalesce(json_type(p, '$.cities'), 'NULL') = 'NULL'
+         OR (json_type(p, '$.cities') = 'ARRAY'
+             AND coalesce(list_bool_and(list_transform(json_extract(p, '$.cities[*]'), lambda x: json_type(x) = 'VARCHAR')), true)))
+    AS valid
+  FROM fields),
+params AS (
+  SELECT task_id, task_type, valid,
+    CASE WHEN valid AND ages_type = 'ARRAY' AND json_array_length(p, '$.ages') = 2
+         THEN CAST(json_extract_string(p, '$.ages[0]') AS INTEGER) END AS age_lo,
+    CASE WHEN valid AND ages_type = 'ARRAY' AND json_array_length(p, '$.ages') = 2
+         THEN CAST(json_extract_string(p, '$.ages[1]') AS INTEGER) END AS age_hi,
+    CASE WHEN valid AND coalesce(json_type(p, '$.genders'), 'NULL') <> 'NULL'
+         THEN CAST(json_extract(p, '$.genders') AS VARCHAR[]) END AS genders,
+    CASE WHEN valid AND coalesce(json_type(p, '$.professionals'), 'NULL') <> 'NULL'
+         THEN CAST(json_extract(p, '$.professionals') AS VARCHAR[]) END AS professionals,
+    CASE WHEN valid AND coalesce(json_type(p, '$.cities'), 'NULL') <> 'NULL'
+         THEN CAST(json_extract(p, '$.cities') AS VARCHAR[]) END AS cities,
+    CASE WHEN valid AND start_type = 'VARCHAR'
+         THEN timezone('UTC', strptime(CASE WHEN length(start_text) = 10 THEN start_text || ' 00:00:00'
+                                            ELSE start_text END, '%Y-%m-%d %H:%M:%S')) END AS start_time,
+    CASE WHEN valid AND end_type = 'VARCHAR'
+         THEN timezone('UTC', strptime(CASE WHEN length(end_text) = 10 THEN end_text || ' 00:00:00'
+                                            ELSE end_text END, '%Y-%m-%d %H:%M:%S')) END AS end_time,
+    CASE WHEN valid AND end_type = 'VARCHAR' THEN length(end_text) <> 10 END AS end_inclusive,
+    CASE WHEN valid AND coalesce(json_type(p, '$.page_flow'), 'NULL') <> 'NULL'
+         THEN CAST(json_extract(p, '$.page_flow') AS BIGINT[]) END AS page_flow
+  FROM checked)
+"""
+
+TASK_PARAMS_SQL = "WITH" + TASK_CHECKS_CTE + "SELECT * FROM params"
