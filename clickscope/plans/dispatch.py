@@ -221,7 +221,7 @@ FROM params t LEFT JOIN stats s ON s.task_id = t.task_id
 WHERE t.valid AND t.task_type = 'session'
 """
 
-PAGE_TASK_CONVERSION_SQL = "WITH" + TASK_CHECKS_CTE + _TASK_COHORTS + """,
+_PAGE_TASK_RATES = "WITH" + TASK_CHECKS_CTE + _TASK_COHORTS + """,
 page_tasks AS (SELECT * FROM params WHERE valid AND task_type = 'page' AND len(page_flow) >= 2),
 cohort AS (
   SELECT m.task_id, a.page_id FROM members m JOIN page_tasks t ON t.task_id = m.task_id
@@ -234,10 +234,50 @@ steps AS (
   FROM page_tasks, range(1, len(page_flow)) r(i)),
 pages AS (SELECT DISTINCT task_id, from_page AS page_id FROM steps UNION SELECT task_id, to_page FROM steps),
 views AS (SELECT p.task_id, p.page_id, count(c.page_id) AS view_count
-          FROM pages p LEFT JOIN cohort c ON c.task_id = p.task_id AND c.page_id = p.page_id GROUP BY ALL)
-SELECT s.task_id, s.step, s.from_page, s.to_page,
-       CASE WHEN f.view_count = 0 OR t.view_count = 0 THEN 0.0
-            ELSE ((20000 * t.view_count + f.view_count) // (2 * f.view_count)) / 10000.0 END AS convert_rate
-FROM steps s JOIN views f ON f.task_id = s.task_id AND f.page_id = s.from_page
-JOIN views t ON t.task_id = s.task_id AND t.page_id = s.to_page
+          FROM pages p LEFT JOIN cohort c ON c.task_id = p.task_id AND c.page_id = p.page_id GROUP BY ALL),
+rates AS (
+  SELECT s.task_id, s.step, s.from_page, s.to_page,
+         CASE WHEN f.view_count = 0 OR t.view_count = 0 THEN 0.0
+              ELSE ((20000 * t.view_count + f.view_count) // (2 * f.view_count)) / 10000.0 END AS convert_rate
+  FROM steps s JOIN views f ON f.task_id = s.task_id AND f.page_id = s.from_page
+  JOIN views t ON t.task_id = s.task_id AND t.page_id = s.to_page)
+"""
+
+PAGE_TASK_CONVERSION_SQL = _PAGE_TASK_RATES + "SELECT * FROM rates"
+
+PAGE_TASK_REPORTS_SQL = _PAGE_TASK_RATES + """
+SELECT task_id,
+       string_agg(CAST(from_page AS VARCHAR) || '_' || CAST(to_page AS VARCHAR) || '=' ||
+                  (CASE WHEN convert_rate = 0 THEN '0.0'
+                        WHEN convert_rate < 0.001 THEN CAST(CAST(round(convert_rate * 10000) AS INTEGER) AS VARCHAR) || '.0E-4'
+                        ELSE CAST(convert_rate AS VARCHAR) END), '|' ORDER BY step) AS convert_rate
+FROM rates GROUP BY task_id
+"""
+
+PRODUCT_TASK_TOP_SQL = "WITH" + TASK_CHECKS_CTE + """,
+product_tasks AS (SELECT * FROM params WHERE valid AND task_type = 'product'),
+clicks AS (
+  SELECT t.task_id, a.* FROM product_tasks t JOIN user_visit_action a
+    ON (t.start_time IS NULL OR a.action_time >= t.start_time)
+   AND (t.end_time IS NULL OR (t.end_inclusive AND a.action_time <= t.end_time)
+        OR (NOT t.end_inclusive AND a.action_time < t.end_time))
+  WHERE a.click_product_id IS NOT NULL),
+agg AS (SELECT a.task_id, c.area, a.click_product_id AS product_id, count(*) AS click_count,
+               string_agg(DISTINCT c.city_name, ',' ORDER BY c.city_name) AS city_names
+        FROM clicks a JOIN user_info u ON a.user_id = u.user_id JOIN city_info c ON c.city_name = u.city
+        GROUP BY ALL),
+labelled AS (
+  SELECT agg.*,
+    CASE agg.area WHEN '华东大区' THEN 'A级' WHEN '华中大区' THEN 'B级' WHEN '东北大区' THEN 'C级'
+                  WHEN '西北大区' THEN 'D级' ELSE 'E级' END AS area_level,
+    p.product_name,
+    CASE WHEN p.extend_info IS NULL OR NOT json_valid(p.extend_info) OR json_type(p.extend_info) <> 'OBJECT' THEN NULL
+         WHEN json_extract(p.extend_info, '$.product_status') IS NULL THEN '自营'
+         WHEN TRY_CAST(json_extract_string(p.extend_info, '$.product_status') AS DOUBLE) IS NULL THEN NULL
+         WHEN TRY_CAST(json_extract_string(p.extend_info, '$.product_status') AS DOUBLE) = 0 THEN '自营'
+         ELSE '第三方' END AS product_status
+  FROM agg JOIN product_info p ON p.product_id = agg.product_id)
+SELECT task_id, area, area_level, product_id, city_names, click_count, product_name, product_status FROM (
+  SELECT *, row_number() OVER (PARTITION BY task_id, area ORDER BY click_count DESC, product_id) AS rank
+  FROM labelled) WHERE rank <= 3
 """
