@@ -17,7 +17,7 @@ from clickscope.functions.adlines import arrival_batch, event_date, with_parsed_
 from clickscope.operators import ads
 from clickscope.session import new_work_dir, path_exists
 from clickscope.sinks import upsert_partitions
-from clickscope.sources import read_ad_blacklist, table_path
+from clickscope.sources import table_path
 from clickscope.streaming.pipeline import AdTrafficJob
 from clickscope.streaming.source import deduplicate, read_ad_stream
 
@@ -25,12 +25,13 @@ THRESHOLD = 2
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def start_ad_pipeline(lines: DataFrame, out: str, checkpoint: str, listed: DataFrame | None = None,
+def start_ad_pipeline(lines: DataFrame, out: str, checkpoint: str, listed: DataFrame | str | None = None,
                       threshold: int = THRESHOLD, trigger: dict | None = None,
                       dedupe_delay: str = "10 minutes") -> tuple[AdTrafficJob, StreamingQuery]:
     """Start the ad-traffic job on a stream of raw messages.
 
-    ``listed`` holds users banned before the stream starts. The default
+    ``listed`` holds users banned outside the stream (a table path is re-read
+    for every batch). The default
     trigger fires every 2 seconds; the checkpoint keeps source offsets and
     dedupe state, ``out`` the versioned result tables.
     """
@@ -48,7 +49,7 @@ def run_ad_pipeline(spark: SparkSession, source: str, out: str | None = None,
     out = out or new_work_dir(spark, "ad-stream")
     lines = read_ad_stream(spark, table_path(source, "ad_log"), max_files_per_trigger=max_files_per_trigger)
     job, query = start_ad_pipeline(lines, os.path.join(out, "tables"), os.path.join(out, "checkpoint"),
-                                   listed=read_ad_blacklist(spark, source), trigger=AVAILABLE_NOW)
+                                   listed=table_path(source, "ad_blacklist"), trigger=AVAILABLE_NOW)
     query.awaitTermination()
     return job
 

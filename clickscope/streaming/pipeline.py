@@ -76,6 +76,15 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def _listed_days(spark: SparkSession, folder: str) -> set:
+    """The ``date=<day>`` subfolders of a folder, as dates."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return set()
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return {dt.date.fromisoformat(n[len("date="):]) for n in names if n.startswith("date=")}
+
+
 def _read_text(spark: SparkSession, path: str) -> str:
     p, fs = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -129,17 +138,24 @@ class DayPartitionedTotals:
         # Rebalance on the day: AQE packs small days into one task and splits a large one.
         (merged.select(*self.columns).hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
          .parquet(os.path.join(self.root, f"b={batch_id}")))
+        # A touched day that ends with no rows (all its clicks screened out, none before)
+        # gets no folder, so only the folders actually written enter the manifest.
+        written = _listed_days(spark, os.path.join(self.root, f"b={batch_id}"))
         manifest = self.manifest(spark, prev)
-        manifest.update({d: batch_id for d in days})
+        manifest.update({d: batch_id for d in days if d in written})
         _write_text(spark, self._manifest_path(batch_id),
                     json.dumps({d.isoformat(): b for d, b in sorted(manifest.items())}))
         self._manifests = {batch_id: manifest}
 
 
 class AdTrafficJob:
-    """``foreachBatch`` processor of the ad stream; call it as ``job(batch_df, batch_id)``."""
+    """``foreachBatch`` processor of the ad stream; call it as ``job(batch_df, batch_id)``.
+
+    ``listed`` holds users banned outside the stream: a table path, re-read for
+    every batch so that users added meanwhile are screened too, or a DataFrame.
+    """
 
-    def __init__(self, out: str, listed: DataFrame | None = None, threshold: int = 2, top_n: int = 3,
+    def __init__(self, out: str, listed: DataFrame | str | None = None, threshold: int = 2, top_n: int = 3,
                  batch_seconds: int = 2, width: str = "4 seconds", slide: str = "2 seconds"):
         self.out = out
         self.listed = listed
@@ -222,13 +238,22 @@ class AdTrafficJob:
             spark.conf.set("spark.sql.adaptive.enabled", adaptive)
             parsed.unpersist()
 
-    def _blacklist(self, spark: SparkSession, prev: int | None) -> DataFrame:
-        if prev is not None:
-            return self.read(spark, "ad_blacklist", prev)
+    def _listed(self, spark: SparkSession) -> DataFrame | None:
+        """Users banned outside the stream, read afresh for every batch when given as a path."""
         if self.listed is None:
-            return spark.createDataFrame([], WHOLE_TABLES["ad_blacklist"])
-        return (self.listed.select(F.col("user_id").cast("bigint")).distinct()
-                .withColumn("first_batch", F.lit(None).cast("bigint")))
+            return None
+        listed = spark.read.parquet(self.listed) if isinstance(self.listed, str) else self.listed
+        return listed.select(F.col("user_id").cast("bigint")).distinct()
+
+    def _blacklist(self, spark: SparkSession, prev: int | None) -> DataFrame:
+        """The blacklist before this batch: the stored one plus anyone listed outside since."""
+        stored = (self.read(spark, "ad_blacklist", prev) if prev is not None
+                  else spark.createDataFrame([], WHOLE_TABLES["ad_blacklist"]))
+        listed = self._listed(spark)
+        if listed is None:
+            return stored
+        added = listed.join(stored.select("user_id"), "user_id", "left_anti")
+        return stored.unionByName(added.withColumn("first_batch", F.lit(None).cast("bigint")))
 
     def _process(self, spark: SparkSession, clicks: DataFrame, batch_id: int, prev: int | None) -> None:
         # The days this batch touches: event days, and for sliding windows the day a

@@ -79,3 +79,15 @@ def test_replayed_batch_changes_nothing(spark):
     job(_lines(spark, [2]), 1)
     job(_lines(spark, [3]), 2)
     assert _state(spark, job) == EXPECTED
+
+
+def test_blacklist_table_is_reread_each_batch(spark):
+    listed = os.path.join(tempfile.mkdtemp(prefix="listed-"), "ad_blacklist")
+    spark.createDataFrame([(77,)], "user_id bigint").write.parquet(listed)
+    job = AdTrafficJob(os.path.join(tempfile.mkdtemp(prefix="adjob-"), "tables"), listed, threshold=2)
+    job(_lines(spark, [0, 1, 2]), 0)
+    spark.createDataFrame([(3,)], "user_id bigint").write.mode("append").parquet(listed)
+    job(_lines(spark, [3]), 1)
+    geo = sorted((r["date"].day, r["ad_id"], r["click_count"]) for r in job.read(spark, "ad_stat").collect())
+    assert (2, 3, 1) not in geo and (2, 4, 1) not in geo
+    assert sorted(r["user_id"] for r in job.read(spark, "ad_blacklist").collect()) == [1, 3, 77]
