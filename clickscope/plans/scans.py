@@ -8,7 +8,6 @@ task 10's time range and task 11's full cohort.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickscope.functions.labels import product_status
 from clickscope.functions.timekeys import with_time_keys

@@ -99,7 +99,8 @@ class DayPartitionedTotals:
     """Counts keyed by a day and more columns, updated a few days at a time.
 
     Batch ``b`` writes the new rows of the days it touches to ``root/b=<b>/date=<day>``
-    and a manifest ``root/_manifest/b=<b>`` of (day, batch folder) for every day.
+    and a JSON manifest ``root/_manifest/b=<b>.json`` naming, for every day, the
+    batch folder that holds its current rows.
     """
 
     def __init__(self, root: str, ddl: str, keys: list[str]):
