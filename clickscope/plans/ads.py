@@ -110,7 +110,7 @@ def sink_top_n(spark: SparkSession, source: str, split: dt.date = dt.date(2024,
     return spark.read.parquet(target).select(*columns)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what each report returns.
 
 AD_CLICKS_CTE = r"""
 fields AS (

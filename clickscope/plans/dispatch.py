@@ -115,7 +115,7 @@ def task_dispatch(spark: SparkSession, source: str) -> DataFrame:
     return run_tasks(spark, source, new_work_dir(spark, "tasks"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the all-task reports.
+# Expected-result SQL (DuckDB, tables as views under their names) for the all-task reports.
 
 SESSION_TASKS_TOP_CATEGORIES_SQL = r"""
 WITH tasks AS (

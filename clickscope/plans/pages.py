@@ -63,7 +63,7 @@ def page_conversion_job(spark: SparkSession, source: str, task_id: int = 5) -> D
     return run_page_job(spark, source, task_id, new_work_dir(spark, "page-job"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what each report returns.
 
 _TASK6 = """
 cohort AS (SELECT a.* FROM user_visit_action a JOIN user_info u ON a.user_id = u.user_id

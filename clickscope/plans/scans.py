@@ -93,7 +93,7 @@ def product_statuses(spark: SparkSession, source: str) -> DataFrame:
         "product_id", "product_name", product_status("extend_info").alias("product_status"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what each report returns.
 
 SCAN_ACTIONS_SQL = "SELECT * FROM user_visit_action"
 SCAN_USERS_SQL = "SELECT * FROM user_info"
@@ -162,7 +162,7 @@ SELECT product_id, product_name,
 FROM product_info
 """
 
-# Each task's JSON parameters checked and typed; shared by the task-level reference SQL.
+# Each task's JSON parameters checked and typed; shared by the task-level expected-result SQL.
 TASK_CHECKS_CTE = r"""
 checked_text AS (
   SELECT task_id, task_type, task_param,

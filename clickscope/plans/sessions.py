@@ -170,7 +170,7 @@ def session_report_job(spark: SparkSession, source: str, task_id: int = 3) -> Da
     return run_session_job(spark, source, task_id, new_work_dir(spark, "session-job"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each report returns.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what each report returns.
 
 _COHORT = """
 cohort AS (SELECT a.* FROM user_visit_action a JOIN user_info u ON a.user_id = u.user_id),

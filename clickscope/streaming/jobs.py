@@ -181,7 +181,7 @@ def stream_geo_ad_counts_watermark(spark: SparkSession, source: str) -> DataFram
     return spark.read.parquet(os.path.join(out, "table")).select(*ads.GEO_KEY, "click_count")
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the stream leaves behind.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the stream leaves behind.
 # Arrival batch b = floor(arrival microseconds / 2,000,000). A key's crossing batch is the batch of its
 # third click in batch order; a user offends in the earliest crossing batch of its keys.
 
