@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,29 @@ THRESHOLD = 2
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def upsert_changed(changed: DataFrame, out: str, keys: list[str]) -> None:
+    """Upsert the keys an update-mode aggregation changed into the day-partitioned table at ``out``.
+
+    The batch arrives in the stream's own session, where adaptive execution is
+    off; the changed rows are persisted first and written adaptively, with the
+    setting restored before the stream plans its next batch.
+    """
+    spark = changed.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    rows = changed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if rows.count() == 0:
+            return
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        if path_exists(spark, out):
+            upsert_partitions(spark, out, rows, keys, "date")
+        else:
+            rows.hint("rebalance", "date").write.partitionBy("date").parquet(out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        rows.unpersist()
+
+
 def start_ad_pipeline(lines: DataFrame, out: str, checkpoint: str, listed: DataFrame | str | None = None,
                       threshold: int = THRESHOLD, trigger: dict | None = None,
                       dedupe_delay: str = "10 minutes") -> tuple[AdTrafficJob, StreamingQuery]:
@@ -126,11 +151,7 @@ def start_user_ad_counts(lines: DataFrame, out: str, checkpoint: str, trigger: d
     counts = clicks.groupBy(*ads.USER_AD_KEY).agg(F.count(F.lit(1)).alias("click_count"))
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        if path_exists(spark, out):
-            upsert_partitions(spark, out, changed, ads.USER_AD_KEY, "date")
-        else:
-            changed.write.partitionBy("date").parquet(out)
+        upsert_changed(changed, out, ads.USER_AD_KEY)
 
     return (counts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint)
@@ -159,11 +180,7 @@ def start_watermarked_geo_counts(screened: DataFrame, out: str, checkpoint: str,
               .select(F.to_date(F.col("day.start")).alias("date"), "province", "city", "ad_id", "click_count"))
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        if path_exists(spark, out):
-            upsert_partitions(spark, out, changed, ads.GEO_KEY, "date")
-        else:
-            changed.write.partitionBy("date").parquet(out)
+        upsert_changed(changed, out, ads.GEO_KEY)
 
     return (counts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint)
