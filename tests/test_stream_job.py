@@ -91,3 +91,29 @@ def test_blacklist_table_is_reread_each_batch(spark):
     geo = sorted((r["date"].day, r["ad_id"], r["click_count"]) for r in job.read(spark, "ad_stat").collect())
     assert (2, 3, 1) not in geo and (2, 4, 1) not in geo
     assert sorted(r["user_id"] for r in job.read(spark, "ad_blacklist").collect()) == [1, 3, 77]
+
+
+def test_watermark_drops_clicks_behind_it(spark):
+    from clickscope.operators.ads import CLICK_COLUMNS
+    from clickscope.streaming.jobs import start_watermarked_geo_counts
+
+    root = tempfile.mkdtemp(prefix="wm-")
+    schema = ("log_offset bigint, arrival_time timestamp, batch bigint, event_time timestamp, date date, "
+              "province string, city string, user_id bigint, ad_id int")
+    day2 = D2 + dt.timedelta(hours=10)
+    # Three landed files of screened clicks, made up for this test; the third holds a click a day
+    # late. Spark drops late rows against the watermark of the previous batch, so the late click
+    # comes after two batches have moved the watermark past its day.
+    files = [[(1, day2, 0, day2, day2.date(), "P1", "C1", 5, 1)],
+             [(3, day2, 1, day2 + dt.timedelta(minutes=30), day2.date(), "P1", "C1", 7, 1)],
+             [(2, day2, 2, D1 + dt.timedelta(hours=10), D1.date(), "P1", "C1", 6, 1)]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(root, "in", f"f{i}"))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .parquet(os.path.join(root, "in", "f*", "*.parquet")).select(*CLICK_COLUMNS))
+    query = start_watermarked_geo_counts(stream, os.path.join(root, "out"), os.path.join(root, "ckpt"),
+                                         delay="1 hour", trigger={"availableNow": True})
+    query.awaitTermination()
+    got = sorted((r["date"].day, r["ad_id"], r["click_count"])
+                 for r in spark.read.parquet(os.path.join(root, "out")).collect())
+    assert got == [(2, 1, 2)]
