@@ -171,8 +171,9 @@ def start_watermarked_geo_counts(screened: DataFrame, out: str, checkpoint: str,
     """Screened clicks per day, province, city and ad with an event-time watermark.
 
     Days are tumbling event-time windows, so once the watermark passes a
-    day's end its state is dropped, and clicks older than the watermark are
-    ignored. Changed totals are upserted into the day-partitioned table.
+    day's end its state is dropped, and later clicks for that day are
+    ignored (Spark compares arriving rows with the previous batch's
+    watermark). Changed totals are upserted into the day-partitioned table.
     """
     counts = (screened.withWatermark("event_time", delay)
               .groupBy(F.window("event_time", "1 day").alias("day"), "province", "city", "ad_id")
