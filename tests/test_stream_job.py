@@ -117,3 +117,32 @@ def test_watermark_drops_clicks_behind_it(spark):
     got = sorted((r["date"].day, r["ad_id"], r["click_count"])
                  for r in spark.read.parquet(os.path.join(root, "out")).collect())
     assert got == [(2, 1, 2)]
+
+
+def test_batch_failing_before_its_commit_is_rerun_cleanly(spark):
+    job = _job(spark)
+    job(_lines(spark, [0, 1]), 0)
+    commit = job._commit
+
+    def fail_once(spark_, batch_id):
+        job._commit = commit
+        raise RuntimeError("lost the executor before the commit")
+
+    job._commit = fail_once
+    with pytest.raises(RuntimeError):
+        job(_lines(spark, [2]), 1)
+    job(_lines(spark, [2]), 1)
+    job(_lines(spark, [3]), 2)
+    assert _state(spark, job) == EXPECTED
+
+
+def test_restarted_processor_resumes_from_stored_state(spark):
+    job = _job(spark)
+    job(_lines(spark, [0, 1]), 0)
+    job._commit = lambda spark_, batch_id: (_ for _ in ()).throw(RuntimeError("stopped before the commit"))
+    with pytest.raises(RuntimeError):
+        job(_lines(spark, [2]), 1)
+    restarted = AdTrafficJob(job.out, spark.createDataFrame([], "user_id bigint, listed_at timestamp"), threshold=2)
+    restarted(_lines(spark, [2]), 1)
+    restarted(_lines(spark, [3]), 2)
+    assert _state(spark, restarted) == EXPECTED
