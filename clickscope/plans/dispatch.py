@@ -22,7 +22,7 @@ from clickscope.plans.common import matching_task_ids, multi_task_cohort, time_m
 from clickscope.operators import products as prd
 from clickscope.plans.scans import TASK_CHECKS_CTE
 from clickscope.plans.products import HOT_GOODS_COLUMNS, TOP_PRODUCTS, write_hot_products
-from clickscope.plans.sessions import TOP_CATEGORIES, write_session_tables
+from clickscope.plans.sessions import TOP_CATEGORIES, TOP_SESSIONS, write_session_tables
 from clickscope.session import checkpoint_root, new_work_dir
 from clickscope.sinks import write_task_result
 from clickscope.sources import read_actions, read_cities, read_products, read_tasks, read_users
@@ -68,6 +68,15 @@ def task_top_categories(spark: SparkSession, source: str, tasks: list[TaskParams
     return top.select("task_id", "category_id", "click_count", "order_count", "pay_count")
 
 
+def task_top_category_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """For every valid session task, each leading category's ten most active sessions, in one pass."""
+    tasks = valid_tasks(spark, source, "session")
+    cohort = multi_task_cohort(spark, source, tasks, demographics=True, time=False)
+    top = cat.top_categories(cat.category_counts(cohort, by=BY_TASK), TOP_CATEGORIES, BY_TASK)
+    sessions = cat.top_sessions_by_category(cat.category_session_clicks(cohort, top, BY_TASK), TOP_SESSIONS, BY_TASK)
+    return sessions.select("task_id", "category_id", "session_id", "click_count")
+
+
 def sink_task_result(spark: SparkSession, source: str) -> DataFrame:
     """Top categories of every valid session task, written twice; the rerun replaces each task's rows."""
     out = new_work_dir(spark, "top10-category")
@@ -117,7 +126,7 @@ def task_dispatch(spark: SparkSession, source: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB, tables as views under their names) for the all-task reports.
 
-SESSION_TASKS_TOP_CATEGORIES_SQL = r"""
+_SESSION_TASK_TOPS = r"""
 WITH tasks AS (
   SELECT task_id, task_param AS p FROM task
   WHERE task_type = 'session' AND json_valid(task_param) AND json_type(task_param) = 'OBJECT'
@@ -146,11 +155,24 @@ counts AS (
   SELECT c.task_id, c.category_id, c.click_count, coalesce(o.n, 0) AS order_count, coalesce(y.n, 0) AS pay_count
   FROM clicks c
   LEFT JOIN orders o ON o.task_id = c.task_id AND o.k = CAST(c.category_id AS VARCHAR)
-  LEFT JOIN pays y ON y.task_id = c.task_id AND y.k = CAST(c.category_id AS VARCHAR))
-SELECT task_id, category_id, click_count, order_count, pay_count FROM (
-  SELECT *, row_number() OVER (PARTITION BY task_id
-                               ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS rn
-  FROM counts) WHERE rn <= 10
+  LEFT JOIN pays y ON y.task_id = c.task_id AND y.k = CAST(c.category_id AS VARCHAR)),
+top10 AS (
+  SELECT task_id, category_id, click_count, order_count, pay_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY task_id
+                                 ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS rn
+    FROM counts) WHERE rn <= 10)
+"""
+
+SESSION_TASKS_TOP_CATEGORIES_SQL = _SESSION_TASK_TOPS + "SELECT * FROM top10"
+
+SESSION_TASKS_TOP_SESSIONS_SQL = _SESSION_TASK_TOPS + """,
+session_clicks AS (
+  SELECT c.task_id, c.click_category_id AS category_id, c.session_id, count(*) AS click_count
+  FROM cohort c JOIN top10 t ON t.task_id = c.task_id AND t.category_id = c.click_category_id
+  WHERE c.session_id IS NOT NULL GROUP BY ALL)
+SELECT task_id, category_id, session_id, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY task_id, category_id ORDER BY click_count DESC, session_id) AS rn
+  FROM session_clicks) WHERE rn <= 10
 """
 
 
