@@ -217,3 +217,26 @@ SELECT user_id, first_batch, date, ad_id, clicks_then FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_batch, date, ad_id) AS r FROM at_end)
 WHERE r = 1
 """
+
+AD_LINE_REJECTS_SQL = r"""
+WITH fields AS (
+  SELECT log_offset, arrival_time, value, regexp_replace(value, '^\s+|\s+$', '', 'g') AS t FROM ad_log),
+split AS (
+  SELECT *, CASE WHEN t = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(t, '\s+') END AS f FROM fields),
+typed AS (
+  SELECT *, len(f) AS n,
+         regexp_full_match(coalesce(f[1], ''), '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AS epoch_ok,
+         regexp_full_match(coalesce(f[4], ''), '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL AS user_ok,
+         regexp_full_match(coalesce(f[5], ''), '[+-]?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL AS ad_ok
+  FROM split),
+reasons AS (
+  SELECT log_offset, arrival_time, value,
+    CASE WHEN value IS NULL THEN 'null message'
+         WHEN n = 0 THEN 'empty message'
+         WHEN n < 5 THEN 'only ' || CAST(n AS VARCHAR) || ' fields'
+         WHEN NOT epoch_ok THEN 'epoch_ms is not an integer'
+         WHEN NOT user_ok THEN 'user_id is not an integer'
+         WHEN NOT ad_ok THEN 'ad_id is not a 32-bit integer' END AS reason
+  FROM typed)
+SELECT * FROM reasons WHERE reason IS NOT NULL
+"""
