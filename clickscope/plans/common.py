@@ -107,3 +107,31 @@ def multi_task_cohort(spark: SparkSession, source: str, tasks: list[TaskParams],
         tagged = users.select("user_id", F.explode(all_ids).alias("task_id"))
     keys = ["user_id", "task_id"] if time else ["user_id"]
     return actions.join(tagged, keys).select("task_id", *ACTION_COLUMNS)
+
+
+def share_identical(spark: SparkSession, tasks: list[TaskParams], fields: tuple[str, ...]):
+    """Collapse tasks whose ``fields`` agree onto one representative each.
+
+    Returns the representatives and a small frame ``(_rep, task_id)`` mapping
+    each representative to every task it stands for; results computed for the
+    representatives are fanned out with :func:`fan_out`. Tasks with equal
+    parameters (an empty object and empty lists, say) are then computed once.
+    """
+    reps: dict[tuple, TaskParams] = {}
+    mapping = []
+    for p in tasks:
+        key = tuple(None if getattr(p, f) in (None, ()) else getattr(p, f) for f in fields)
+        rep = reps.setdefault(key, p)
+        mapping.append((rep.task_id, p.task_id))
+    return list(reps.values()), spark.createDataFrame(mapping, "_rep int, task_id int")
+
+
+def fan_out(df: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Copy each representative's rows to every task it stands for (``task_id`` stays first)."""
+    rest = [c for c in df.columns if c != "task_id"]
+    return (df.withColumnRenamed("task_id", "_rep").join(F.broadcast(mapping), "_rep")
+            .select("task_id", *rest))
+
+
+DEMOGRAPHICS = ("age_lo", "age_hi", "genders", "professionals", "cities")
+TIME_RANGE = ("start_time", "end_time", "end_inclusive")

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from clickscope.operators import categories as cat
 from clickscope.operators import pages as pg
+from clickscope.operators import products as prd
 from clickscope.operators import sessions as ses
 from clickscope.operators.filters import clicks as click_rows
 from clickscope.params import TaskParams, decode_tasks, dispatch_status
-from clickscope.plans.common import matching_task_ids, multi_task_cohort, time_match, valid_tasks
-from clickscope.operators import products as prd
+from clickscope.plans.common import (DEMOGRAPHICS, TIME_RANGE, fan_out, matching_task_ids, multi_task_cohort,
+                                     share_identical, time_match, valid_tasks)
+from clickscope.plans.products import HOT_GOODS_COLUMNS, TOP_PRODUCTS
 from clickscope.plans.scans import TASK_CHECKS_CTE
-from clickscope.plans.products import HOT_GOODS_COLUMNS, TOP_PRODUCTS, write_hot_products
 from clickscope.plans.sessions import TOP_CATEGORIES, TOP_SESSIONS, write_session_tables
 from clickscope.session import checkpoint_root, new_work_dir
 from clickscope.sinks import write_task_result
@@ -36,11 +37,13 @@ def _ids(spark: SparkSession, tasks: list[TaskParams]) -> DataFrame:
 
 def session_task_stats(spark: SparkSession, source: str, tasks: list[TaskParams]) -> DataFrame:
     """Session count and bucket shares per task; a task without sessions gets 0 and null shares."""
-    cohort = multi_task_cohort(spark, source, tasks, demographics=True, time=False)
+    reps, mapping = share_identical(spark, tasks, DEMOGRAPHICS)
+    cohort = multi_task_cohort(spark, source, reps, demographics=True, time=False)
     stats = ses.session_stats(ses.session_metrics(cohort, BY_TASK), BY_TASK)
-    return (_ids(spark, tasks).join(stats, "task_id", "left")
-            .select("task_id", F.coalesce("session_count", F.lit(0)).alias("session_count"),
-                    *ses.STAT_COLUMNS[1:]))
+    per_rep = (_ids(spark, reps).join(stats, "task_id", "left")
+               .select("task_id", F.coalesce("session_count", F.lit(0)).alias("session_count"),
+                       *ses.STAT_COLUMNS[1:]))
+    return fan_out(per_rep, mapping)
 
 
 def task_session_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -50,11 +53,12 @@ def task_session_stats(spark: SparkSession, source: str) -> DataFrame:
 
 def page_task_rates(spark: SparkSession, source: str, tasks: list[TaskParams]) -> DataFrame:
     """Per task and step of its flow, the view ratio of the neighbouring pages."""
-    cohort = multi_task_cohort(spark, source, tasks, demographics=True, time=True)
-    flows = spark.createDataFrame([(p.task_id, list(p.page_flow)) for p in tasks],
+    reps, mapping = share_identical(spark, tasks, DEMOGRAPHICS + TIME_RANGE + ("page_flow",))
+    cohort = multi_task_cohort(spark, source, reps, demographics=True, time=True)
+    flows = spark.createDataFrame([(p.task_id, list(p.page_flow)) for p in reps],
                                   "task_id int, page_flow array<bigint>")
     steps = pg.flow_steps(flows, by=BY_TASK)
-    return pg.page_conversion(cohort, steps, BY_TASK)
+    return fan_out(pg.page_conversion(cohort, steps, BY_TASK), mapping)
 
 
 def task_page_conversion(spark: SparkSession, source: str) -> DataFrame:
@@ -63,18 +67,19 @@ def task_page_conversion(spark: SparkSession, source: str) -> DataFrame:
 
 
 def task_top_categories(spark: SparkSession, source: str, tasks: list[TaskParams]) -> DataFrame:
-    cohort = multi_task_cohort(spark, source, tasks, demographics=True, time=False)
+    reps, mapping = share_identical(spark, tasks, DEMOGRAPHICS)
+    cohort = multi_task_cohort(spark, source, reps, demographics=True, time=False)
     top = cat.top_categories(cat.category_counts(cohort, by=BY_TASK), TOP_CATEGORIES, BY_TASK)
-    return top.select("task_id", "category_id", "click_count", "order_count", "pay_count")
+    return fan_out(top.select("task_id", "category_id", "click_count", "order_count", "pay_count"), mapping)
 
 
 def task_top_category_sessions(spark: SparkSession, source: str) -> DataFrame:
     """For every valid session task, each leading category's ten most active sessions, in one pass."""
-    tasks = valid_tasks(spark, source, "session")
-    cohort = multi_task_cohort(spark, source, tasks, demographics=True, time=False)
+    reps, mapping = share_identical(spark, valid_tasks(spark, source, "session"), DEMOGRAPHICS)
+    cohort = multi_task_cohort(spark, source, reps, demographics=True, time=False)
     top = cat.top_categories(cat.category_counts(cohort, by=BY_TASK), TOP_CATEGORIES, BY_TASK)
     sessions = cat.top_sessions_by_category(cat.category_session_clicks(cohort, top, BY_TASK), TOP_SESSIONS, BY_TASK)
-    return sessions.select("task_id", "category_id", "session_id", "click_count")
+    return fan_out(sessions.select("task_id", "category_id", "session_id", "click_count"), mapping)
 
 
 def sink_task_result(spark: SparkSession, source: str) -> DataFrame:
@@ -101,8 +106,9 @@ def run_tasks(spark: SparkSession, source: str, out: str) -> DataFrame:
 
     sessions = valid_tasks(spark, source, "session")
     if sessions:
-        cohort = multi_task_cohort(spark, source, sessions, demographics=True, time=False)
-        write_session_tables(cohort, _ids(spark, sessions), out)
+        reps, mapping = share_identical(spark, sessions, DEMOGRAPHICS)
+        cohort = multi_task_cohort(spark, source, reps, demographics=True, time=False)
+        write_session_tables(cohort, _ids(spark, reps), out, mapping)
 
     pages = valid_tasks(spark, source, "page", min_flow=2)
     if pages:
@@ -112,9 +118,7 @@ def run_tasks(spark: SparkSession, source: str, out: str) -> DataFrame:
 
     products = valid_tasks(spark, source, "product")
     if products:
-        clicks = click_rows(read_actions(spark, source))
-        tagged = clicks.withColumn("task_id", F.explode(matching_task_ids(products, time_match)))
-        write_hot_products(spark, source, tagged, out)
+        write_task_result(task_top_products(spark, source, products), os.path.join(out, "hot_goods_info"))
 
     return status.select("task_id", "task_type", "accepted")
 
@@ -188,12 +192,18 @@ def task_hot_products(spark: SparkSession, source: str) -> DataFrame:
     Clicks are tagged with the product tasks whose time range holds them, then
     counted, ranked and labelled per task as the product job does for one.
     """
-    tasks = valid_tasks(spark, source, "product")
+    return task_top_products(spark, source, valid_tasks(spark, source, "product"))
+
+
+def task_top_products(spark: SparkSession, source: str, tasks: list[TaskParams]) -> DataFrame:
+    """Each area's top products per product task; tasks with the same time range share the work."""
+    reps, mapping = share_identical(spark, tasks, TIME_RANGE)
     clicks = click_rows(read_actions(spark, source))
-    tagged = clicks.withColumn("task_id", F.explode(matching_task_ids(tasks, time_match)))
+    tagged = clicks.withColumn("task_id", F.explode(matching_task_ids(reps, time_match)))
     counts = prd.area_product_clicks(tagged, read_users(spark, source), read_cities(spark, source),
                                      read_products(spark, source), BY_TASK)
-    return prd.top_products_by_area(counts, TOP_PRODUCTS, BY_TASK).select(*HOT_GOODS_COLUMNS)
+    top = prd.top_products_by_area(counts, TOP_PRODUCTS, BY_TASK).select(*HOT_GOODS_COLUMNS)
+    return fan_out(top, mapping)
 
 TASK_ACCEPTANCE_SQL = "WITH" + TASK_CHECKS_CTE + """
 SELECT task_id, task_type,

@@ -28,3 +28,18 @@ def test_hot_products_equal_single_task_jobs(spark, sf001):
     tasks = valid_tasks(spark, sf001, "product")
     one_by_one = normalise(r for p in tasks for r in products.area_hot_products_job(spark, sf001, p.task_id).collect())
     assert together == one_by_one
+
+
+def test_dispatcher_tables_equal_one_pass_reports(spark, sf001, tmp_path):
+    out = str(tmp_path / "results")
+    accepted = {r["task_id"] for r in dispatch.run_tasks(spark, sf001, out).collect() if r["accepted"]}
+    stored = spark.read.parquet(f"{out}/session_aggr_stat")
+    assert normalise(stored.select("task_id", *[c for c in stored.columns if c != "task_id"]).collect()) == \
+        normalise(dispatch.task_session_stats(spark, sf001).collect())
+    sessions = spark.read.parquet(f"{out}/top10_category_session").select(
+        "task_id", "category_id", "session_id", "click_count")
+    assert normalise(sessions.collect()) == normalise(dispatch.task_top_category_sessions(spark, sf001).collect())
+    hot = spark.read.parquet(f"{out}/hot_goods_info").select(*products.HOT_GOODS_COLUMNS)
+    assert normalise(hot.collect()) == normalise(dispatch.task_hot_products(spark, sf001).collect())
+    written = {r["task_id"] for r in spark.read.parquet(f"{out}/session_random_extract").select("task_id").distinct().collect()}
+    assert written <= accepted
