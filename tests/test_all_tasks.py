@@ -43,3 +43,14 @@ def test_dispatcher_tables_equal_one_pass_reports(spark, sf001, tmp_path):
     assert normalise(hot.collect()) == normalise(dispatch.task_hot_products(spark, sf001).collect())
     written = {r["task_id"] for r in spark.read.parquet(f"{out}/session_random_extract").select("task_id").distinct().collect()}
     assert written <= accepted
+
+
+def test_page_job_rerun_keeps_one_report_row_per_task(spark, sf001, tmp_path):
+    out = str(tmp_path / "pages")
+    pages.run_page_job(spark, sf001, 5, out)
+    pages.run_page_job(spark, sf001, 6, out)
+    pages.run_page_job(spark, sf001, 5, out)
+    rows = spark.read.parquet(f"{out}/page_split_convert_rate").collect()
+    assert sorted(r["task_id"] for r in rows) == [5, 6]
+    six = pages.page_conversion_report(spark, sf001, 6).collect()[0]["convert_rate"]
+    assert {r["task_id"]: r["convert_rate"] for r in rows}[6] == six
