@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,8 @@ LEXICON_WORDS = 50_000
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 #: Bits for the number of a word's part while it is merged.
 PART_BITS = 20
-#: Words longer than this are merged with a heap, in near-linear time.
-LONG_WORD = 48
+#: Longer words, in bytes, are merged with a heap; the time of the plain way grows with the square of the length.
+LONG_WORD = 400
 
 #: How byte-level BPE splits text into words.
 _WORD = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -96,6 +97,8 @@ class BytePairTokenizer:
         if len(number) >= 1 << PART_BITS:
             raise ValueError("the tokenizer has too many merges")
         self._part_ids = [ids[part] for part in number]
+        merger = tiktoken.Encoding("parts", pat_str=_WORD.pattern, mergeable_ranks=number, special_tokens={})._core_bpe
+        self._merge_short, self._merge_chunk = merger.encode_single_piece, merger.encode_ordinary
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self._find_added = re.compile("|".join(map(re.escape, self._added)) or r"(?!)")
         self._library_words = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
@@ -114,23 +117,11 @@ class BytePairTokenizer:
 
     def merge(self, word: bytes) -> list[int]:
         """Apply the merge list to one word: always the earliest listed pair, leftmost first."""
-        merged, none = self._merged.get, 1 << PART_BITS
-        parts = [*word]
-        if len(parts) > LONG_WORD:
-            return [self._part_ids[part] for part in self._merge_long(parts)]
-        pairs = [merged(a << PART_BITS | b, none) for a, b in zip(parts, parts[1:])]
-        while pairs and (best := min(pairs)) < none:
-            at = pairs.index(best)
-            parts[at] = best
-            del parts[at + 1], pairs[at]
-            if at:
-                pairs[at - 1] = merged(parts[at - 1] << PART_BITS | best, none)
-            if at < len(pairs):
-                pairs[at] = merged(best << PART_BITS | parts[at + 1], none)
+        parts = self._merge_long([*word]) if len(word) > LONG_WORD else self._merge_short(word)
         return [self._part_ids[part] for part in parts]
 
     def _merge_long(self, parts: list[int]) -> list[int]:
-        """The same with a heap of waiting pairs; a merged-away part becomes -1."""
+        """Merge with a heap of waiting pairs, in near-linear time; a merged-away part becomes -1."""
         following = [*range(1, len(parts) + 1)]
         previous = [*range(-1, len(parts) - 1)]
 
@@ -156,6 +147,8 @@ class BytePairTokenizer:
         return [part for part in parts if part >= 0]
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        if self._lexicon is None and 0 < len(chunk) < LONG_WORD // 2 and max(chunk) < _SETTLED_BELOW:
+            return array("I", map(self._part_ids.__getitem__, self._merge_chunk(chunk))).tobytes()
         ids: list[int] = []
         for word in self.words(chunk):
             found = self._lexicon.get(word) if self._lexicon else None

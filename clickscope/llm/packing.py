@@ -7,8 +7,8 @@ under all three, and among those to the one that the chosen rule prefers.
 
 from __future__ import annotations
 
-import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm import tables
-from clickscope.llm.batches import ChunkMemo, text_blocks
-from clickscope.llm.bpe import default_vocabulary, split_chunks
+from clickscope.llm.batches import text_blocks
+from clickscope.llm.bpe import default_vocabulary, worker_tokenizer
 from clickscope.llm.shared_files import settled
 
 #: Expected pieces packed together in one task. Each such group leaves about one sequence part-filled.
@@ -92,26 +92,12 @@ def token_pieces(documents: DataFrame, vocabulary_file: str, capacity: Capacity
         room = min(room, int(capacity.attention ** 0.5))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(vocabulary_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-        def encode(chunks: list[str]) -> list[bytes]:
-            encoded = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-        memo = ChunkMemo(encode)
-        end = np.array([END_ID], "<u4").tobytes()
+        tokenizer = worker_tokenizer(vocabulary_file)
+        end = array("I", [END_ID]).tobytes()
         for rows, texts in text_blocks(batches):
             columns: list[list[int]] = [[], [], [], [], []]
             for doc_id, text in zip(rows.column("doc_id").to_pylist(), texts):
-                # An added token may hold a space, so a text with one is encoded in one go.
-                chunks = [text] if any(a in text for a in added) else split_chunks(text)
-                packed = b"".join([*memo.lookup(chunks), end])
+                packed = tokenizer.encode(text).tobytes() + end
                 total = len(packed) // 4
                 starts = [0, *range(total % room or room, total, room)]
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):
