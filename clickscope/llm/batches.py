@@ -44,14 +44,18 @@ class ChunkMemo:
 
     def lookup(self, chunks: list[str]) -> list[bytes]:
         """The value of each chunk, in order."""
-        try:
-            return [*map(self._known.__getitem__, chunks)]
-        except KeyError:
-            if len(self._known) > self._size:
-                self._known, self._older = {}, self._known
-            missing = set(chunks).difference(self._known)
-            again = missing.intersection(self._older)
-            self._known.update((chunk, self._older[chunk]) for chunk in again)
-            new = [*(missing - again)]
+        values = [*map(self._known.get, chunks)]
+        if None not in values:
+            return values
+        missing = [i for i, value in enumerate(values) if value is None]
+        if len(self._known) > self._size:
+            self._known, self._older = {}, self._known
+        wanted = {chunks[i] for i in missing}
+        again = wanted.intersection(self._older)
+        self._known.update((chunk, self._older[chunk]) for chunk in again)
+        if new := [*(wanted - again)]:
             self._known.update(zip(new, self._compute(new), strict=True))
-            return [*map(self._known.__getitem__, chunks)]
+        known = self._known
+        for i in missing:
+            values[i] = known[chunks[i]]
+        return values
