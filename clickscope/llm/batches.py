@@ -51,7 +51,7 @@ class ChunkMemo:
         if len(self._known) > self._size:
             self._known, self._older = {}, self._known
         wanted = {chunks[i] for i in missing}
-        again = wanted.intersection(self._older)
+        again = {chunk for chunk in wanted if chunk in self._older}
         self._known.update((chunk, self._older[chunk]) for chunk in again)
         if new := [*(wanted - again)]:
             self._known.update(zip(new, self._compute(new), strict=True))
