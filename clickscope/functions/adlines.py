@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.timekeys import utc_date
 
+#: The first and last millisecond of the years 1 to 9999, which timestamps and dates can hold.
+_EPOCH_MS = (-62_135_596_800_000, 253_402_300_799_999)
 _INTEGER = r"^[+-]?[0-9]+$"
 
 
@@ -37,10 +39,11 @@ def with_parsed_fields(lines: DataFrame, value: str = "value") -> DataFrame:
                .when(n == 0, "empty message")
                .when(n < 5, F.concat(F.lit("only "), n.cast("string"), F.lit(" fields")))
                .when(epoch.isNull(), "epoch_ms is not an integer")
+               .when(~epoch.between(*_EPOCH_MS), "epoch_ms is outside the years 1 to 9999")
                .when(user.isNull(), "user_id is not an integer")
                .when(ad.isNull(), "ad_id is not a 32-bit integer"))
     parsed = F.struct(reason.alias("reason"),
-                      F.timestamp_millis(epoch).alias("event_time"),
+                      F.timestamp_millis(F.when(epoch.between(*_EPOCH_MS), epoch)).alias("event_time"),
                       F.get(f, 1).alias("province"),
                       F.get(f, 2).alias("city"),
                       user.alias("user_id"),

@@ -16,15 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.functions.jsontext import field_type, json_object
 from clickscope.functions.timekeys import parse_utc
 from clickscope.sources import read_tasks
 
 JOB_TYPES = ("session", "page", "product")
 
-# get_json_object re-serialises arrays compactly, so these patterns see no spaces.
-_STRING_LIST = r'^\[("([^"\\]|\\.)*"(,"([^"\\]|\\.)*")*)?\]$'
-_INT_LIST = r"^\[(-?[0-9]+(,-?[0-9]+)*)?\]$"
-_AGE_PAIR = r"^\[-?[0-9]+,-?[0-9]+\]$"
+_EMPTY_LIST = "ARRAY<VOID>"
 _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 TASK_PARAM_COLUMNS = ["task_id", "task_type", "valid", "age_lo", "age_hi", "genders",
@@ -44,24 +42,27 @@ def decode_tasks(tasks: DataFrame) -> DataFrame:
     date-time, or a list holds values of the wrong type; every parameter
     column is then null.
     """
-    keys = F.json_object_keys(F.col("task_param"))
+    tasks = tasks.withColumn("_object", json_object(F.col("task_param")))
     ages, start, end, flow = _raw("ages"), _raw("start_time"), _raw("end_time"), _raw("page_flow")
     age_arr = F.from_json(ages, "array<int>")
     lo, hi = F.get(age_arr, 0), F.get(age_arr, 1)
 
-    def time_ok(raw: Column) -> Column:
-        return raw.isNull() | (raw.rlike(_TIME_TEXT) & parse_utc(raw).isNotNull())
+    def kind(field: str) -> Column:
+        return field_type(F.col("_object"), field)
+
+    def time_ok(field: str, raw: Column) -> Column:
+        return kind(field).isNull() | ((kind(field) == "STRING") & raw.rlike(_TIME_TEXT) & parse_utc(raw).isNotNull())
 
     problems = [
-        (keys.isNull(), "task_param is not a JSON object"),
-        (ages.isNotNull() & (ages != "[]") & ~(ages.rlike(_AGE_PAIR) & lo.isNotNull()
-                                                & hi.isNotNull() & (lo <= hi)),
+        (F.col("_object").isNull(), "task_param is not a JSON object"),
+        (kind("ages").isNotNull() & (kind("ages") != _EMPTY_LIST)
+         & ~((kind("ages") == "ARRAY<BIGINT>") & (F.size(age_arr) == 2) & F.coalesce(lo <= hi, F.lit(False))),
          "ages must be two integers lo <= hi"),
-        (~time_ok(start), "start_time is not yyyy-MM-dd or yyyy-MM-dd HH:mm:ss"),
-        (~time_ok(end), "end_time is not yyyy-MM-dd or yyyy-MM-dd HH:mm:ss"),
-        (flow.isNotNull() & ~flow.rlike(_INT_LIST), "page_flow must be a list of integers"),
+        (~time_ok("start_time", start), "start_time is not yyyy-MM-dd or yyyy-MM-dd HH:mm:ss"),
+        (~time_ok("end_time", end), "end_time is not yyyy-MM-dd or yyyy-MM-dd HH:mm:ss"),
+        (kind("page_flow").isNotNull() & ~kind("page_flow").isin("ARRAY<BIGINT>", _EMPTY_LIST), "page_flow must be a list of integers"),
     ] + [
-        (_raw(f).isNotNull() & ~_raw(f).rlike(_STRING_LIST), f"{f} must be a list of strings")
+        (kind(f).isNotNull() & ~kind(f).isin("ARRAY<STRING>", _EMPTY_LIST), f"{f} must be a list of strings")
         for f in ("genders", "professionals", "cities")
     ]
     reason = None
