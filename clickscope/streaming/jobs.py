@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickscope.functions.adlines import arrival_batch, event_date, with_parsed_fields
+from clickscope.functions.timekeys import utc_date
 from clickscope.operators import ads
 from clickscope.session import new_work_dir, path_exists
 from clickscope.sinks import upsert_partitions
@@ -51,8 +52,7 @@ def upsert_changed(changed: DataFrame, out: str, keys: list[str]) -> None:
 
 
 def start_ad_pipeline(lines: DataFrame, out: str, checkpoint: str, listed: DataFrame | str | None = None,
-                      threshold: int = THRESHOLD, trigger: dict | None = None,
-                      dedupe_delay: str = "10 minutes") -> tuple[AdTrafficJob, StreamingQuery]:
+                      threshold: int = THRESHOLD, trigger: dict | None = None) -> tuple[AdTrafficJob, StreamingQuery]:
     """Start the ad-traffic job on a stream of raw messages.
 
     ``listed`` holds users banned outside the stream (a table path is re-read
@@ -61,7 +61,7 @@ def start_ad_pipeline(lines: DataFrame, out: str, checkpoint: str, listed: DataF
     dedupe state, ``out`` the versioned result tables.
     """
     job = AdTrafficJob(out, listed, threshold)
-    query = (deduplicate(lines, dedupe_delay).writeStream.foreachBatch(job)
+    query = (deduplicate(lines).writeStream.foreachBatch(job)
              .option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"processingTime": "2 seconds"}))
              .start())
@@ -138,15 +138,14 @@ def stream_ad_source(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(clicks_path).select(*ads.CLICK_COLUMNS)
 
 
-def start_user_ad_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                         dedupe_delay: str = "10 minutes") -> StreamingQuery:
+def start_user_ad_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running clicks per (day, user, ad) over the unscreened stream, kept in Spark's state store.
 
     Update mode emits only the keys a batch changed; each is upserted into
     the day-partitioned table at ``out``, its new total replacing the old.
     State never expires, so a late click updates its own event day.
     """
-    clicks = (with_parsed_fields(deduplicate(lines, dedupe_delay)).where(F.col("reason").isNull())
+    clicks = (with_parsed_fields(deduplicate(lines)).where(F.col("reason").isNull())
               .withColumn("date", event_date("event_time")))
     counts = clicks.groupBy(*ads.USER_AD_KEY).agg(F.count(F.lit(1)).alias("click_count"))
 
@@ -178,7 +177,7 @@ def start_watermarked_geo_counts(screened: DataFrame, out: str, checkpoint: str,
     counts = (screened.withWatermark("event_time", delay)
               .groupBy(F.window("event_time", "1 day").alias("day"), "province", "city", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
-              .select(F.to_date(F.col("day.start")).alias("date"), "province", "city", "ad_id", "click_count"))
+              .select(utc_date(F.col("day.start")).alias("date"), "province", "city", "ad_id", "click_count"))
 
     def write(changed: DataFrame, batch_id: int) -> None:
         upsert_changed(changed, out, ads.GEO_KEY)

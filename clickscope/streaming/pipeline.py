@@ -222,7 +222,7 @@ class AdTrafficJob:
         parsed = with_parsed_fields(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if parsed.count() == 0:
-                # Batches that only advance the dedupe watermark carry no rows; the
+                # A batch can hold redelivered messages only; the
                 # next batch reads the newest committed state, so nothing is written.
                 return
             spark.conf.set("spark.sql.adaptive.enabled", "true")

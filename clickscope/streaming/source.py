@@ -25,12 +25,13 @@ def read_ad_stream(spark: SparkSession, path: str | None = None, kafka: dict | N
     With ``kafka`` (reader options such as ``kafka.bootstrap.servers`` and
     ``subscribe``), the record offset, broker timestamp and value text become
     ``log_offset``, ``arrival_time`` and ``value``; the message key is unused.
+    An offset is unique only in its partition, whose number goes in front of it.
     A single file is streamed through a glob matching it, since the file
     source lists folders.
     """
     if kafka:
         raw = spark.readStream.format("kafka").options(**kafka).load()
-        return raw.select(F.col("offset").alias("log_offset"), F.col("timestamp").alias("arrival_time"),
+        return raw.select(F.shiftleft(F.col("partition").cast("long"), 44).bitwiseOR(F.col("offset")).alias("log_offset"), F.col("timestamp").alias("arrival_time"),
                           F.col("value").cast("string").alias("value"))
     if path is None:
         raise ValueError("give a path or Kafka options")
@@ -42,10 +43,10 @@ def read_ad_stream(spark: SparkSession, path: str | None = None, kafka: dict | N
     return reader.parquet(path)
 
 
-def deduplicate(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop redelivered messages (same ``log_offset`` and arrival time).
+def deduplicate(lines: DataFrame) -> DataFrame:
+    """Drop redelivered messages (same ``log_offset``), however late a message or its copy arrives.
 
-    The watermark on arrival time bounds the dedupe state: a copy is
-    recognised while its arrival time is within ``delay`` of the newest seen.
+    There is no watermark, since that would also drop late first deliveries;
+    the offsets seen stay in the state store.
     """
-    return lines.withWatermark("arrival_time", delay).dropDuplicates(["log_offset", "arrival_time"])
+    return lines.dropDuplicates(["log_offset"])
