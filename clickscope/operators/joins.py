@@ -7,17 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count hinted for broadcast. Beyond it the join is left to the
-#: planner: a shuffled join that AQE turns into a broadcast when the measured
-#: side is small, and splits when one key is skewed.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def micros_literal(instant: dt.datetime):
     """A timestamp literal from an aware datetime, folded into a scan filter."""
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -43,13 +32,13 @@ def enrich_clicks(clicks: DataFrame, users: DataFrame, cities: DataFrame,
     """Product clicks joined to the user's city, every area of that exact city name, and the product.
 
     A city name listed under two areas yields one row per area; anything
-    unmatched drops out. The two fixed dimensions are broadcast after a size check.
+    unmatched drops out. Spark broadcasts the small dimensions by their measured size.
     """
     with_city = clicks.join(users.select("user_id", "city"), "user_id")
     return (with_city
-            .join(bounded_broadcast(cities.select("city_name", "area")),
+            .join(cities.select("city_name", "area"),
                   with_city["city"] == F.col("city_name"))
-            .join(bounded_broadcast(products.select("product_id", "product_name", "extend_info")),
+            .join(products.select("product_id", "product_name", "extend_info"),
                   F.col("click_product_id") == F.col("product_id"))
             .select("user_id", "session_id", "action_time", "product_id", "city_name", "area",
                     "product_name", "extend_info"))
@@ -59,7 +48,7 @@ def session_details(cohort: DataFrame, sessions: DataFrame) -> DataFrame:
     """Every cohort row of the given sessions, once per stored occurrence.
 
     ``sessions`` is a small selection (sampled or top sessions); its distinct
-    ids are broadcast after a size check and semi-joined.
+    ids are semi-joined.
     """
     ids = sessions.select("session_id").where(F.col("session_id").isNotNull()).distinct()
-    return cohort.join(bounded_broadcast(ids), "session_id", "left_semi")
+    return cohort.join(ids, "session_id", "left_semi")

@@ -87,7 +87,7 @@ def sink_task_result(spark: SparkSession, source: str) -> DataFrame:
     out = new_work_dir(spark, "top10-category")
     tasks = valid_tasks(spark, source, "session")
     for _ in range(2):
-        write_task_result(task_top_categories(spark, source, tasks), out)
+        write_task_result(task_top_categories(spark, source, tasks), out, [t.task_id for t in tasks])
     return spark.read.parquet(out).select(F.col("task_id").cast("int"), "category_id", "click_count",
                                           "order_count", "pay_count")
 
@@ -113,12 +113,14 @@ def run_tasks(spark: SparkSession, source: str, out: str) -> DataFrame:
     pages = valid_tasks(spark, source, "page", min_flow=2)
     if pages:
         rates = page_task_rates(spark, source, pages).checkpoint(eager=True)
-        write_task_result(rates, os.path.join(out, "page_split_convert_rate_steps"))
-        write_task_result(pg.conversion_report(rates, BY_TASK), os.path.join(out, "page_split_convert_rate"))
+        ran = [t.task_id for t in pages]
+        write_task_result(rates, os.path.join(out, "page_split_convert_rate_steps"), ran)
+        write_task_result(pg.conversion_report(rates, BY_TASK), os.path.join(out, "page_split_convert_rate"), ran)
 
     products = valid_tasks(spark, source, "product")
     if products:
-        write_task_result(task_top_products(spark, source, products), os.path.join(out, "hot_goods_info"))
+        write_task_result(task_top_products(spark, source, products), os.path.join(out, "hot_goods_info"),
+                          [t.task_id for t in products])
 
     return status.select("task_id", "task_type", "accepted")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickscope.functions.labels import action_kind
 from clickscope.schemas import ACTION_COLUMNS, ACTIONS
 from clickscope.session import new_work_dir
+from clickscope.sinks import empty_partitions
 from clickscope.sources import table_path
 from clickscope.sources.tables import SchemaMismatchError, check_schema
 
@@ -48,12 +49,17 @@ def ingest_actions(spark: SparkSession, files: list[str], out: str) -> DataFrame
     # Rebalance on the day so each day's folder gets files of a useful size.
     rows = (spark.read.schema(ACTIONS).parquet(*accepted).withColumn("reason", _unusable_reason())
             .hint("rebalance", "date"))
-    (rows.where(F.col("reason").isNotNull())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
+    # Each loaded day is replaced in both tables, also where it has no row this time.
+    days = (rows.where(F.col("date").isNotNull()).groupBy("date")
+            .agg(F.count("reason").alias("unusable"), F.count("*").alias("rows")).collect())
+    unusable = rows.where(F.col("reason").isNotNull())
+    usable = rows.where(F.col("reason").isNull()).drop("reason").withColumn("action_kind", action_kind())
+    (unusable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
      .parquet(os.path.join(out, "quarantine")))
-    (rows.where(F.col("reason").isNull()).drop("reason").withColumn("action_kind", action_kind())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
+    (usable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
      .parquet(os.path.join(out, "actions")))
+    empty_partitions(unusable, os.path.join(out, "quarantine"), "date", [d.date for d in days if not d.unusable])
+    empty_partitions(usable, os.path.join(out, "actions"), "date", [d.date for d in days if d.unusable == d.rows])
     return spark.read.parquet(os.path.join(out, "actions")).select(*INGESTED_COLUMNS)
 
 

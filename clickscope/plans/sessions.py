@@ -123,8 +123,10 @@ def write_session_tables(cohort: DataFrame, task_ids: DataFrame, out: str,
     """
     by = ("task_id",)
 
+    ran = [row.task_id for row in (task_ids if mapping is None else mapping).select("task_id").collect()]
+
     def store(df: DataFrame, table: str) -> None:
-        write_task_result(df if mapping is None else fan_out(df, mapping), f"{out}/{table}")
+        write_task_result(df if mapping is None else fan_out(df, mapping), f"{out}/{table}", ran)
 
     cohort = cohort.persist()
     try:

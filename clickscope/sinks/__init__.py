@@ -8,7 +8,8 @@ from clickscope.sinks.tables import (
     upsert,
     upsert_partitions,
     write_task_result,
+    empty_partitions,
 )
 
 __all__ = ["append_missing", "insert_missing", "merge_top_n", "replace_board", "upsert",
-           "upsert_partitions", "write_task_result"]
+           "upsert_partitions", "write_task_result", "empty_partitions"]
