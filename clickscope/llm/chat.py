@@ -74,11 +74,13 @@ def paths_to_root(messages: DataFrame) -> DataFrame:
     while not reach.where("up IS NOT NULL").isEmpty():
         above = reach.select("conv_id", F.col("message").alias("up"), F.col("up").alias("next"),
                              F.col("worth").alias("more"), F.col("steps").alias("further"), F.col("root").alias("top"))
-        reach = settled(reach.join(above, ["conv_id", "up"], "left").select(
+        # Messages whose way up is complete stay as they are.
+        moved = reach.where("up IS NOT NULL").join(above, ["conv_id", "up"]).select(
             "conv_id", "message", F.col("next").alias("up"),
             (F.col("worth") + F.coalesce("more", F.lit(0.0))).alias("worth"),
             (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
-            F.coalesce("root", "top").alias("root")))
+            F.coalesce("root", "top").alias("root"))
+        reach = settled(reach.where("up IS NULL").unionByName(moved))
         jumps.append(reach.where("up IS NOT NULL").select("conv_id", "message", "up"))
     leaves = reach.join(known.select("conv_id", F.col("parent").alias("message")).distinct(),
                         ["conv_id", "message"], "left_anti")
