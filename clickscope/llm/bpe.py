@@ -33,6 +33,8 @@ from clickscope.llm import tables
 
 #: Words compiled into the lexicon. It only saves time: other words are merged exactly.
 LEXICON_WORDS = 50_000
+#: Text bytes whose chunks are counted together before the counts leave a task.
+COUNT_BYTES = 32 << 20
 #: The splitting rule of the supported tokenizer files.
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 #: Bits for the number of a word's part while it is merged.
@@ -180,7 +182,7 @@ def count_chunks(documents: DataFrame) -> DataFrame:
     """Occurrences ``n`` of each ``chunk`` between spaces, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _ in text_blocks(batches, decode=False):
+        for rows, _ in text_blocks(batches, block_bytes=COUNT_BYTES, decode=False):
             counted = pc.split_pattern(rows.column("text"), " ").flatten().value_counts()
             yield pa.RecordBatch.from_arrays(counted.flatten(), names=["chunk", "n"])
 
