@@ -228,9 +228,10 @@ def train(sample: list[tuple[str, int]], seed: int = 3) -> ToxicityModel:
                 np.maximum.at(best, text[chosen], logits)
                 used = chosen[(truth[chosen] == 0) | (logits > 0) | (logits >= best[text[chosen]])]
             used = random.permutation(used)
-            for at, shape in _compact(words, first, sizes, used, BATCH):
+            size = min(BATCH, max(16, len(used) // 50))        # few windows still make enough steps
+            for at, shape in _compact(words, first, sizes, used, size):
                 rows = inputs[words[at]]
-                taken, used = used[:BATCH], used[BATCH:]
+                taken, used = used[:size], used[size:]
                 found, to_words = network.slopes(_embed(network.table, rows), *shape, truth[taken])
                 step += 1
                 for name, slope in found.items():

@@ -109,7 +109,8 @@ def test_toxic_words_raise_the_score(spark):
     sample = []
     for i in range(200):                    # "grumblefoo" is made up and stands for an insult
         words = random.Random(i).choices(plain, k=40)
-        sample.append((" ".join(words + ["grumblefoo"] * (i % 2)), i % 2))
+        words[i % 40:i % 40] = ["grumblefoo"] * (i % 2)
+        sample.append((" ".join(words), i % 2))
     model = toxicity.train(sample)
     rows = [(1, "one two grumblefoo three"), (2, "one two three"), (3, None), (4, " ".join(plain * 50 + ["grumblefoo"] + plain * 50))]
     found = dict(toxicity.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), model).collect())
