@@ -180,3 +180,55 @@ def offense_history(clicks: DataFrame, threshold: int) -> DataFrame:
     first = Window.partitionBy("user_id").orderBy("first_batch", "date", "ad_id")
     return (at_end.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") == 1)
             .select("user_id", "first_batch", "date", "ad_id", "clicks_then"))
+
+
+def ban_audit(clicks: DataFrame, listed: DataFrame, threshold: int, batch_seconds: int = 2) -> DataFrame:
+    """Per UTC day: users banned on it, and their clicks screened out in the whole log.
+
+    A listed user's day is that of its earliest listing, and all its clicks are screened out. Another
+    user's day is that of the arrival batch in which it offends, and its clicks of later batches are.
+    """
+    static = (listed.groupBy("user_id").agg(F.min("listed_at").alias("banned_at"))
+              .withColumn("first_batch", F.lit(None).cast("bigint")))
+    found = (first_offense_batches(clicks, threshold).join(static.select("user_id"), "user_id", "left_anti")
+             .withColumn("banned_at", F.timestamp_seconds(F.col("first_batch") * batch_seconds)))
+    banned = static.unionByName(found)
+    screened = (clicks.select("user_id", "batch").join(banned.select("user_id", "first_batch"), "user_id")
+                .where(F.col("first_batch").isNull() | (F.col("batch") > F.col("first_batch")))
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks")))
+    return (banned.join(screened, "user_id", "left")
+            .groupBy(event_date("banned_at").alias("date"))
+            .agg(F.count(F.lit(1)).alias("offenders"),
+                 F.coalesce(F.sum("clicks"), F.lit(0)).alias("screened_clicks")))
+
+
+def ad_conversions(clicks: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per (click day, ad): clicks, clicks credited with a payment, and payments credited.
+
+    A payment (``user_id``, ``action_time``) is credited to its user's latest click at or before it and
+    at most 24 hours earlier, at equal times to the highest ``log_offset``. Clicks take part in their own
+    and the next UTC day, which covers those 24 hours, so a busy user is split by day.
+    """
+    day = 86_400_000_000
+    at = F.unix_micros("event_time")
+    click = F.struct("date", "ad_id", "log_offset", at.alias("at"))
+    shown = clicks.select("user_id", F.explode(F.array(F.floor(at / day), F.floor(at / day) + 1)).alias("day"),
+                          at.alias("at"), "log_offset", click.alias("click"))
+    paid_at = F.unix_micros("action_time")
+    paid = (payments.where(F.col("user_id").isNotNull() & F.col("action_time").isNotNull())
+            .select("user_id", F.floor(paid_at / day).alias("day"), paid_at.alias("at")))
+    # At one instant, clicks (by offset) come before payments.
+    order = Window.partitionBy("user_id", "day").orderBy("at", F.asc_nulls_last("log_offset"))
+    credited = (shown.unionByName(paid, allowMissingColumns=True)
+                .withColumn("last_click", F.last("click", ignorenulls=True).over(
+                    order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .where(F.col("click").isNull() & (F.col("at") - F.col("last_click.at") <= day))
+                .groupBy("last_click.date", "last_click.ad_id", "last_click.log_offset")
+                .agg(F.count(F.lit(1)).alias("payments"))
+                .groupBy("date", "ad_id").agg(F.count(F.lit(1)).alias("converted_clicks"),
+                                              F.sum("payments").alias("payment_count")))
+    return (clicks.groupBy("date", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+            .join(credited, ["date", "ad_id"], "left")
+            .select("date", "ad_id", "click_count",
+                    F.coalesce("converted_clicks", F.lit(0)).alias("converted_clicks"),
+                    F.coalesce("payment_count", F.lit(0)).alias("payment_count")))

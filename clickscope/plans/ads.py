@@ -18,7 +18,7 @@ from clickscope.functions.adlines import parse_ad_clicks
 from clickscope.operators import ads
 from clickscope.session import new_work_dir
 from clickscope.sinks import append_missing, replace_board, upsert_partitions
-from clickscope.sources import read_ad_blacklist, read_ad_log, read_click_store
+from clickscope.sources import read_actions, read_ad_blacklist, read_ad_log, read_click_store
 
 THRESHOLD = 2
 TOP_N = 3
@@ -240,3 +240,43 @@ reasons AS (
   FROM typed)
 SELECT * FROM reasons WHERE reason IS NOT NULL
 """
+
+
+def ad_blacklist_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Per day, users banned from the ad stream and their clicks screened out afterwards."""
+    return ads.ban_audit(_clicks(spark, source), read_ad_blacklist(spark, source), THRESHOLD)
+
+
+def ad_conversion(spark: SparkSession, source: str) -> DataFrame:
+    """Payments credited to the buyer's last ad click within 24 hours before them, per day and ad."""
+    payments = read_actions(spark, source).where(F.col("pay_category_ids").isNotNull()
+                                                 | F.col("pay_product_ids").isNotNull())
+    return ads.ad_conversions(_screened(spark, source), payments)
+
+
+BLACKLIST_AUDIT_SQL = "WITH" + AD_CLICKS_CTE + """,
+ranked AS (SELECT user_id, batch, row_number() OVER (PARTITION BY date, user_id, ad_id ORDER BY batch) AS rn
+           FROM clicks),
+bans AS (
+  SELECT user_id, -1 AS first_batch, CAST(min(listed_at) AT TIME ZONE 'UTC' AS DATE) AS date
+  FROM ad_blacklist GROUP BY user_id
+  UNION ALL
+  SELECT user_id, min(batch), CAST(epoch_ms(min(batch) * 2000) AS DATE) FROM ranked
+  WHERE rn = 3 AND user_id NOT IN (SELECT user_id FROM ad_blacklist) GROUP BY user_id)
+SELECT b.date, count(DISTINCT b.user_id) AS offenders, count(c.log_offset) AS screened_clicks
+FROM bans b LEFT JOIN clicks c ON c.user_id = b.user_id AND c.batch > b.first_batch GROUP BY b.date
+"""
+
+AD_CONVERSION_SQL = "WITH" + AD_CLICKS_CTE + """,
+payments AS (SELECT row_number() OVER () AS payment, user_id, action_time FROM user_visit_action
+             WHERE (pay_category_ids IS NOT NULL OR pay_product_ids IS NOT NULL)
+               AND user_id IS NOT NULL AND action_time IS NOT NULL),
+credited AS (
+  SELECT payment, arg_max(log_offset, (event_time, log_offset)) AS log_offset
+  FROM payments p JOIN screened s ON s.user_id = p.user_id AND s.event_time <= p.action_time
+                                 AND s.event_time >= p.action_time - INTERVAL 24 HOUR
+  GROUP BY payment)
+SELECT date, ad_id, count(DISTINCT s.log_offset) AS click_count, count(DISTINCT c.log_offset) AS converted_clicks,
+       count(c.payment) AS payment_count
+FROM screened s LEFT JOIN credited c ON c.log_offset = s.log_offset GROUP BY date, ad_id
+"""
