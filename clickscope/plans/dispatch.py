@@ -24,12 +24,22 @@ from clickscope.plans.common import (DEMOGRAPHICS, TIME_RANGE, fan_out, matching
 from clickscope.plans.products import HOT_GOODS_COLUMNS, TOP_PRODUCTS
 from clickscope.plans.scans import TASK_CHECKS_CTE
 from clickscope.plans.sessions import TOP_CATEGORIES, TOP_SESSIONS, write_session_tables
-from clickscope.session import checkpoint_root, new_work_dir
+from clickscope.session import checkpoint_root, new_work_dir, path_exists
 from clickscope.sinks import write_task_result
 from clickscope.sources import read_actions, read_cities, read_products, read_tasks, read_users
 
 BY_TASK = ("task_id",)
 
+SESSION_TABLES = ["session_aggr_stat", "session_random_extract", "session_detail", "top10_category",
+                  "top10_category_session"]
+SESSION_REPORT_SCHEMA = ", ".join([
+    "table_name string, task_id int, session_count bigint", *[f"{c} double" for c in ses.STAT_COLUMNS[1:]],
+    "session_id string, start_time timestamp, end_time timestamp, search_keywords string",
+    "user_id bigint, page_id bigint, action_time timestamp, search_keyword string",
+    "click_category_id bigint, click_product_id bigint, order_category_ids string, order_product_ids string",
+    "pay_category_ids string, pay_product_ids string",
+    "category_id bigint, click_count bigint, order_count bigint, pay_count bigint"])
+
 
 def _ids(spark: SparkSession, tasks: list[TaskParams]) -> DataFrame:
     return spark.createDataFrame([(p.task_id,) for p in tasks], "task_id int")
@@ -54,7 +64,8 @@ def task_session_stats(spark: SparkSession, source: str) -> DataFrame:
 def page_task_rates(spark: SparkSession, source: str, tasks: list[TaskParams]) -> DataFrame:
     """Per task and step of its flow, the view ratio of the neighbouring pages."""
     reps, mapping = share_identical(spark, tasks, DEMOGRAPHICS + TIME_RANGE + ("page_flow",))
-    cohort = multi_task_cohort(spark, source, reps, demographics=True, time=True)
+    cohort = (multi_task_cohort(spark, source, reps, demographics=True, time=True)
+              .where(F.col("page_id").isin(sorted({page for p in reps for page in p.page_flow}))))
     flows = spark.createDataFrame([(p.task_id, list(p.page_flow)) for p in reps],
                                   "task_id int, page_flow array<bigint>")
     steps = pg.flow_steps(flows, by=BY_TASK)
@@ -92,6 +103,40 @@ def sink_task_result(spark: SparkSession, source: str) -> DataFrame:
                                           "order_count", "pay_count")
 
 
+def run_session_tasks(spark: SparkSession, source: str, out: str) -> None:
+    """The five session tables of every valid session task under ``out``, in one pass; reruns replace them."""
+    sessions = valid_tasks(spark, source, "session")
+    if sessions:
+        reps, mapping = share_identical(spark, sessions, DEMOGRAPHICS)
+        cohort = multi_task_cohort(spark, source, reps, demographics=True, time=False)
+        write_session_tables(cohort, _ids(spark, reps), out, mapping)
+
+
+def run_session_reports(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Run every session task and return all rows of the five tables, named by ``table_name``.
+
+    Columns that a table lacks are null. Session tasks with unusable parameters go to
+    ``out/task_rejections`` with the reason.
+    """
+    rejected = dispatch_status(decode_tasks(read_tasks(spark, source))).where(
+        (F.col("task_type") == "session") & ~F.col("accepted"))
+    (rejected.select("task_id", "task_type", F.col("reject_reason").alias("reason"))
+     .write.mode("overwrite").parquet(os.path.join(out, "task_rejections")))
+    run_session_tasks(spark, source, out)
+    rows = spark.createDataFrame([], SESSION_REPORT_SCHEMA)
+    for table in SESSION_TABLES:
+        path = os.path.join(out, table)
+        if path_exists(spark, path):
+            stored = spark.read.parquet(path).withColumn("table_name", F.lit(table))
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+    return rows
+
+
+def session_report_all_tasks(spark: SparkSession, source: str) -> DataFrame:
+    """Run every session task into a fresh folder and return the rows of its tables."""
+    return run_session_reports(spark, source, new_work_dir(spark, "session-reports"))
+
+
 def run_tasks(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Validate every task, run the accepted ones by type, and report acceptance.
 
@@ -104,11 +149,7 @@ def run_tasks(spark: SparkSession, source: str, out: str) -> DataFrame:
     (status.where(~F.col("accepted")).select("task_id", "task_type", F.col("reject_reason").alias("reason"))
      .write.mode("overwrite").parquet(os.path.join(out, "task_rejections")))
 
-    sessions = valid_tasks(spark, source, "session")
-    if sessions:
-        reps, mapping = share_identical(spark, sessions, DEMOGRAPHICS)
-        cohort = multi_task_cohort(spark, source, reps, demographics=True, time=False)
-        write_session_tables(cohort, _ids(spark, reps), out, mapping)
+    run_session_tasks(spark, source, out)
 
     pages = valid_tasks(spark, source, "page", min_flow=2)
     if pages:
@@ -315,3 +356,39 @@ SELECT task_id, area, area_level, product_id, city_names, click_count, product_n
   SELECT *, row_number() OVER (PARTITION BY task_id, area ORDER BY click_count DESC, product_id) AS rank
   FROM labelled) WHERE rank <= 3
 """
+
+SESSION_TASK_TABLES_SQL = _SESSION_TASK_TOPS + """,
+stats AS (""" + SESSION_TASK_STATS_SQL + """),
+session_clicks AS (
+  SELECT c.task_id, c.click_category_id AS category_id, c.session_id, count(*) AS click_count
+  FROM cohort c JOIN top10 t ON t.task_id = c.task_id AND t.category_id = c.click_category_id
+  WHERE c.session_id IS NOT NULL GROUP BY ALL),
+frame AS (SELECT *, strftime(action_time AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour FROM cohort
+          WHERE action_time IS NOT NULL AND session_id IS NOT NULL),
+per_hour AS (SELECT task_id, hour, count(*) AS n, sum(count(*)) OVER (PARTITION BY task_id) AS total
+             FROM frame GROUP BY task_id, hour),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY task_id, hour ORDER BY action_time, session_id,
+                                          page_id NULLS FIRST, search_keyword NULLS FIRST) - 1 AS pos FROM frame),
+draws AS (SELECT task_id, hour, n, unnest(range(1, CAST(least(total, 1000) * n // total AS BIGINT) + 1)) AS i
+          FROM per_hour),
+drawn AS (
+  SELECT r.task_id, r.session_id, r.action_time, r.search_keyword FROM draws d JOIN numbered r
+    ON r.task_id = d.task_id AND r.hour = d.hour
+   AND r.pos = ('0x' || substr(md5('42|' || d.hour || '|' || CAST(d.i AS VARCHAR)), 1, 15))::BIGINT % d.n),
+extract AS (
+  SELECT task_id, session_id, min(action_time) AS start_time, max(action_time) AS end_time,
+         coalesce(string_agg(DISTINCT search_keyword, ',' ORDER BY search_keyword), '') AS search_keywords
+  FROM drawn GROUP BY ALL),
+every_row AS (
+  SELECT 'session_aggr_stat' AS table_name, * FROM stats
+  UNION ALL BY NAME SELECT 'session_random_extract' AS table_name, * FROM extract
+  UNION ALL BY NAME
+  SELECT 'session_detail' AS table_name, task_id, session_id, user_id, page_id, action_time, search_keyword,
+         click_category_id, click_product_id, order_category_ids, order_product_ids, pay_category_ids, pay_product_ids
+  FROM cohort SEMI JOIN extract USING (task_id, session_id)
+  UNION ALL BY NAME SELECT 'top10_category' AS table_name, * FROM top10
+  UNION ALL BY NAME
+  SELECT 'top10_category_session' AS table_name, task_id, category_id, session_id, click_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY task_id, category_id ORDER BY click_count DESC, session_id) AS rn
+    FROM session_clicks) WHERE rn <= 10)
+SELECT """ + ", ".join(c.split()[0] for c in SESSION_REPORT_SCHEMA.split(", ")) + " FROM every_row"

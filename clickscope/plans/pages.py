@@ -16,7 +16,7 @@ def _task_rates(spark: SparkSession, source: str, task_id: int):
     if not params.page_flow or len(params.page_flow) < 2:
         raise ValueError(f"task {task_id} has no page flow of two or more pages")
     steps = pg.flow_steps(pg.flow_frame(spark, params.page_flow))
-    return cohort, steps
+    return cohort.where(F.col("page_id").isin(sorted(set(params.page_flow)))), steps
 
 
 def page_views(spark: SparkSession, source: str, task_id: int = 6) -> DataFrame:

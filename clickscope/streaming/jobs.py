@@ -89,6 +89,12 @@ def stream_province_top(spark: SparkSession, source: str) -> DataFrame:
     return ad_traffic_stream_job(spark, source)
 
 
+def stream_province_top_daily(spark: SparkSession, source: str) -> DataFrame:
+    """The three leading ads of every day and province, as the stream job keeps them."""
+    job = run_ad_pipeline(spark, source)
+    return job.read(spark, "ad_province_top3_daily")
+
+
 def stream_blacklist(spark: SparkSession, source: str) -> DataFrame:
     """The blacklist after the stream: listed users and each offender with its first batch."""
     job = run_ad_pipeline(spark, source)
@@ -271,3 +277,10 @@ SELECT timezone('UTC', epoch_ms(start_ms)) AS window_start, timezone('UTC', epoc
        strftime(event_time AT TIME ZONE 'UTC', '%Y%m%d%H%M') AS minute, ad_id, count(*) AS click_count
 FROM windows GROUP BY ALL
 """
+
+STREAM_DAILY_BOARD_SQL = "WITH" + STREAM_SCREENING_CTE + """
+SELECT date, province, ad_id, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, province ORDER BY click_count DESC, ad_id) AS rank
+  FROM (SELECT date, province, ad_id, sum(click_count)::BIGINT AS click_count FROM geo GROUP BY ALL))
+WHERE rank <= 3
+"""

@@ -9,7 +9,7 @@ One ``foreachBatch`` processor runs every micro-batch through the same steps:
    earlier arrival batch, loses the click; the offending batch still passes;
 4. add raw counts to the per-user totals, new offenders to the blacklist,
    and screened counts to the geographic, per-minute and sliding-window totals;
-5. update the province leaderboard from the totals the batch changed.
+5. update the province leaderboards, overall and per day, from the totals the batch changed.
 
 Arrival batches are ``batch_seconds`` periods of arrival time; a Spark
 micro-batch may hold several of them, as long as they arrive in order.
@@ -42,7 +42,7 @@ from clickscope.operators import ads
 from clickscope.session import path_exists
 from clickscope.sinks import merge_top_n
 
-# Running totals, partitioned by the UTC day in ``date``.
+# Running totals and the daily leaderboard, partitioned by the UTC day in ``date``.
 DAY_TABLES = {
     "ad_user_click_count": ("date date, user_id bigint, ad_id int, click_count bigint", ads.USER_AD_KEY),
     "ad_stat": ("date date, province string, city string, ad_id int, click_count bigint", ads.GEO_KEY),
@@ -51,6 +51,7 @@ DAY_TABLES = {
     "ad_sliding_counts": ("date date, window_start timestamp, window_end timestamp, minute string, "
                           "ad_id int, click_count bigint",
                           ["date", "window_start", "window_end", "minute", "ad_id"]),
+    "ad_province_top3_daily": ("date date, province string, ad_id int, click_count bigint", ads.PROVINCE_KEY),
 }
 # Small tables rewritten whole in each batch's version.
 WHOLE_TABLES = {
@@ -132,12 +133,14 @@ class DayPartitionedTotals:
 
     def add(self, spark: SparkSession, delta: DataFrame, days, batch_id: int, prev: int | None) -> None:
         """Add ``delta`` counts into ``days`` (the days it touches) as version ``batch_id``."""
-        days = set(days)
-        current = self.read(spark, prev, days)
-        merged = (current.unionByName(delta.select(*self.keys, "click_count"))
+        merged = (self.read(spark, prev, set(days)).unionByName(delta.select(*self.keys, "click_count"))
                   .groupBy(*self.keys).agg(F.sum("click_count").alias("click_count")))
+        self.replace(spark, merged, days, batch_id, prev)
+
+    def replace(self, spark: SparkSession, rows: DataFrame, days, batch_id: int, prev: int | None) -> None:
+        """Store ``rows`` as all rows of ``days`` in version ``batch_id``; other days keep theirs."""
         # Rebalance on the day: AQE packs small days into one task and splits a large one.
-        (merged.select(*self.columns).hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
+        (rows.select(*self.columns).hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
          .parquet(os.path.join(self.root, f"b={batch_id}")))
         # A touched day that ends with no rows (all its clicks screened out, none before)
         # gets no folder, so only the folders actually written enter the manifest.
@@ -292,6 +295,9 @@ class AdTrafficJob:
                             ads.PROVINCE_KEY, ["province"],
                             [F.desc("click_count"), F.asc("date"), F.asc("ad_id")], self.top_n)
         self._write_whole(board, "ad_province_top3", batch_id)
+        # A day's leaders follow from that day's totals alone.
+        self.totals["ad_province_top3_daily"].replace(
+            spark, ads.top_ads_by_province(changed, self.top_n, per_day=True), days, batch_id, prev)
         self._commit(spark, batch_id)
 
     def _write_whole(self, df: DataFrame, table: str, batch_id: int) -> None:
