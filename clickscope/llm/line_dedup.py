@@ -24,14 +24,19 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def spaced(text: Column) -> Column:
+    """``text`` with every white-space character as a plain space, which is faster to split at than a pattern."""
+    return F.translate(text, "\t\n\x0b\f\r", "     ")
+
+
 def words_of(line: Column) -> Column:
-    """The distinct words of a line, without regard to the case of letters."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(line), r"\s+")), "")
+    """The words of a line, repeats included, without regard to the case of letters."""
+    return F.array_remove(F.split(spaced(F.lower(line)), " "), "")
 
 
 def rarity_ranks(documents: DataFrame) -> DataFrame:
     """One row: an array that gives each hash bucket of words its rank, the rarest first."""
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+    words = documents.select(F.explode(F.split(spaced(F.lower("text")), " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND((1 << BUCKET_BITS) - 1).alias("bucket")).count()
     every = documents.sparkSession.range(1 << BUCKET_BITS).withColumnRenamed("id", "bucket")
     filled = every.join(counts, "bucket", "left").select(F.coalesce("count", F.lit(0)).alias("n"), "bucket")
@@ -41,7 +46,10 @@ def rarity_ranks(documents: DataFrame) -> DataFrame:
 
 
 def line_classes(documents: DataFrame, similarity: float) -> DataFrame:
-    """One row per different line with words: its first place, word count and rarest words as numbers."""
+    """One row per different line with words: first place, word count, rarest words as numbers, and a sketch.
+
+    The sketch has one bit for each of 64 groups of words, set if the line has an odd number of the group's.
+    """
     ranks = settled(rarity_ranks(documents)).scalar()
     lines = documents.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
     low = (1 << BUCKET_BITS) - 1
@@ -52,36 +60,46 @@ def line_classes(documents: DataFrame, similarity: float) -> DataFrame:
         rank = F.get(F.col("ranks"), code.bitwiseAND(low).cast("int"))
         return F.shiftleft(rank, 63 - BUCKET_BITS).bitwiseOR(F.shiftrightunsigned(code, BUCKET_BITS + 1))
 
-    numbered = (lines.withColumn("ranks", ranks)
-                .select("doc_id", "line_no", F.sha2("line", 256).alias("digest"),
-                        F.array_sort(F.transform(words_of(F.col("line")), number)).alias("words")))
+    numbered = (lines.where(F.trim(spaced(F.col("line"))) != "").withColumn("ranks", ranks)
+                .select("doc_id", "line_no", F.unhex(F.sha2("line", 256)).alias("digest"),
+                        F.sort_array(F.array_distinct(F.transform(words_of(F.col("line")), number))).alias("words")))
     size = F.size("words")
     first_words = F.slice("words", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
-    return (numbered.where(size > 0)
-            .select("digest", F.struct("doc_id", "line_no").alias("place"), size.alias("n"), first_words.alias("rare"))
-            .groupBy("digest").agg(F.min("place").alias("place"), F.first("n").alias("n"), F.first("rare").alias("rare")))
+    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
+    return (numbered
+            .select("digest", F.struct("doc_id", "line_no").alias("place"),
+                    F.struct(size.alias("n"), sketch.alias("sketch"), first_words.alias("rare")).alias("line"))
+            .groupBy("digest").agg(F.min("place").alias("place"), F.first("line").alias("line"))
+            .select("digest", "place", "line.*"))
 
 
 def similar_lines(documents: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Pairs of different lines, by first place (``earlier``, ``later``), whose word sets are similar enough."""
-    index = classes.select("line", "n", F.posexplode("rare").alias("at", "word"))
+    index = classes.select("line", "n", "sketch", F.posexplode("rare").alias("at", "word"))
     x, y = index.alias("x"), index.alias("y")
-    shared = 1 + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) - 1
-    needed = similarity / (1 + similarity) * (F.col("x.n") + F.col("y.n")) - 1e-9
+    total = F.col("x.n") + F.col("y.n")
+    shared = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    needed = similarity / (1 + similarity) * total - 1e-9
     long_enough = F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n") - 1e-9
-    pairs = (x.join(y, F.col("x.word") == F.col("y.word"))
-             .where((F.col("x.line") < F.col("y.line")) & long_enough & (shared >= needed))
-             .select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct())
-    pairs = settled(pairs)
+    # Each bit in which two sketches differ stands for a word that only one of the lines has.
+    unshared = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+    pairs = settled(x.join(y, F.col("x.word") == F.col("y.word"))
+                    .where((F.col("x.line") < F.col("y.line")) & long_enough & (shared >= needed)
+                           & (unshared <= total - 2 * needed))
+                    .select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    places = classes.select("line", "place").join(ends, "line").select("line", "place", "place.*")
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_no", "place")).alias("wanted"))
+    wanted = (classes.select("line", "digest", "place").join(ends, "line").groupBy("place.doc_id")
+              .agg(F.collect_list(F.struct("line", "digest", "place")).alias("wanted")))
+    # Rows may repeat a doc_id with another text, so a line is known by its digest.
     texts = settled(documents.select("doc_id", "text").join(wanted, "doc_id")
                     .select(lines_of(F.col("text")).alias("lines"), F.explode("wanted").alias("w"))
-                    .select("w.line", "w.place", words_of(F.get("lines", F.col("w.line_no"))).alias("words"))
-                    .dropDuplicates(["line"]))
-    left = texts.select(F.col("line").alias("a"), F.col("place").alias("p"), F.col("words").alias("u"))
-    right = texts.select(F.col("line").alias("b"), F.col("place").alias("q"), F.col("words").alias("v"))
+                    .select("w.*", F.get("lines", F.col("w.place.line_no")).alias("text"))
+                    .where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
+                    .select("line", "place", "text").dropDuplicates(["line"]))
+    words = F.array_distinct(words_of(F.col("text")))
+    left = texts.select(F.col("line").alias("a"), F.col("place").alias("p"), words.alias("u"))
+    right = texts.select(F.col("line").alias("b"), F.col("place").alias("q"), words.alias("v"))
     common = F.size(F.array_intersect("u", "v"))
     return (pairs.join(left, "a").join(right, "b")
             .where(common >= similarity * (F.size("u") + F.size("v") - common) - 1e-9)
@@ -104,8 +122,8 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     first = classes.select("place").join(pairs.select(F.col("later").alias("place")).distinct(), "place", "left_anti")
     kept = first.groupBy("place.doc_id").agg(F.array_sort(F.collect_list("place.line_no")).alias("kept"))
     # Lines without words always stay.
-    blank = F.filter(F.transform(lines_of(F.col("text")), lambda line, i: F.when(F.trim(
-        F.regexp_replace(line, r"\s+", "")) == "", i)), lambda i: i.isNotNull())
+    blank = F.filter(F.transform(lines_of(F.col("text")), lambda line, i: F.when(
+        F.trim(spaced(line)) == "", i)), lambda i: i.isNotNull())
     own = documents.select("doc_id", F.size(lines_of(F.col("text"))).alias("n_lines"), blank.alias("blank"))
     both = F.array_sort(F.concat("blank", F.coalesce("kept", F.array().cast("array<int>"))))
     return (own.join(kept, "doc_id", "left").join(links, "doc_id", "left")
