@@ -24,19 +24,14 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def spaced(text: Column) -> Column:
-    """``text`` with every white-space character as a plain space, which is faster to split at than a pattern."""
-    return F.translate(text, "\t\n\x0b\f\r", "     ")
-
-
 def words_of(line: Column) -> Column:
     """The words of a line, repeats included, without regard to the case of letters."""
-    return F.array_remove(F.split(spaced(F.lower(line)), " "), "")
+    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
 
 
 def rarity_ranks(documents: DataFrame) -> DataFrame:
     """One row: an array that gives each hash bucket of words its rank, the rarest first."""
-    words = documents.select(F.explode(F.split(spaced(F.lower("text")), " ")).alias("word"))
+    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND((1 << BUCKET_BITS) - 1).alias("bucket")).count()
     every = documents.sparkSession.range(1 << BUCKET_BITS).withColumnRenamed("id", "bucket")
     filled = every.join(counts, "bucket", "left").select(F.coalesce("count", F.lit(0)).alias("n"), "bucket")
@@ -60,7 +55,7 @@ def line_classes(documents: DataFrame, similarity: float) -> DataFrame:
         rank = F.get(F.col("ranks"), code.bitwiseAND(low).cast("int"))
         return F.shiftleft(rank, 63 - BUCKET_BITS).bitwiseOR(F.shiftrightunsigned(code, BUCKET_BITS + 1))
 
-    numbered = (lines.where(F.trim(spaced(F.col("line"))) != "").withColumn("ranks", ranks)
+    numbered = (lines.where(F.col("line").rlike(r"\S")).withColumn("ranks", ranks)
                 .select("doc_id", "line_no", F.unhex(F.sha2("line", 256)).alias("digest"),
                         F.sort_array(F.array_distinct(F.transform(words_of(F.col("line")), number))).alias("words")))
     size = F.size("words")
@@ -123,7 +118,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     kept = first.groupBy("place.doc_id").agg(F.array_sort(F.collect_list("place.line_no")).alias("kept"))
     # Lines without words always stay.
     blank = F.filter(F.transform(lines_of(F.col("text")), lambda line, i: F.when(
-        F.trim(spaced(line)) == "", i)), lambda i: i.isNotNull())
+        ~line.rlike(r"\S"), i)), lambda i: i.isNotNull())
     own = documents.select("doc_id", F.size(lines_of(F.col("text"))).alias("n_lines"), blank.alias("blank"))
     both = F.array_sort(F.concat("blank", F.coalesce("kept", F.array().cast("array<int>"))))
     return (own.join(kept, "doc_id", "left").join(links, "doc_id", "left")
