@@ -9,6 +9,7 @@ under an equal key. The whole distance is then checked in the join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +46,8 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     spans = zip(starts[:shingles].tolist(), (ends[last:last + shingles] - 1).tolist())
     hash_bytes = xxhash.xxh64_digest
     set_bits = np.zeros(64, np.int64)
-    for block in range(0, shingles, HASH_BLOCK):
-        packed = b"".join([hash_bytes(joined[a:b], SEED)
-                           for (a, b), _ in zip(spans, range(min(HASH_BLOCK, shingles - block)))])
+    for _ in range(0, shingles, HASH_BLOCK):
+        packed = b"".join([hash_bytes(joined[a:b], SEED) for a, b in islice(spans, HASH_BLOCK)])
         bits = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(-1, 8), axis=1)
         set_bits += bits.sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(2 * set_bits > shingles).tobytes(), "big")

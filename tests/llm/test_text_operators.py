@@ -83,6 +83,17 @@ def test_near_duplicates_equal_brute_force(spark, documents, nothing):
     assert sorted((r.a, r.b) for r in found) == sorted(expected)
 
 
+def test_fingerprint_of_a_long_text_counts_every_shingle():
+    generator = random.Random(13)           # with these words, one hash less turns a bit
+    words = [b"%x" % generator.getrandbits(32) for _ in range(2 * simhash.HASH_BLOCK + 9)]
+    set_bits = [0] * 64
+    for i in range(len(words) - 3):
+        digest = xxhash.xxh64_intdigest(b" ".join(words[i:i + 4]), 42)
+        set_bits = [n + (digest >> place & 1) for place, n in enumerate(set_bits)]
+    expected = sum((2 * n > len(words) - 3) << place for place, n in enumerate(set_bits))
+    assert simhash.fingerprint(b" ".join(words).decode()) == expected
+
+
 def test_languages_of_known_and_unknown_texts(spark):
     texts = {"en": "the cat and the dog walk over there", "de": "der Hund und die Katze gehen über die Straße"}
     model = language.train([(f"{text} {i}", lang) for i in range(40) for lang, text in texts.items()])
