@@ -32,8 +32,10 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-#: A text that could be an identifier: no white space or quotes, a digit, and six characters or more.
-_IDENTIFIER = re.compile(r"[A-Za-z0-9@+][A-Za-z0-9@._+/-]{4,}[A-Za-z0-9]")
+#: A whole run of characters that identifiers consist of, with a digit in it.
+_RUN = re.compile(r"(?<![A-Za-z0-9@._+/-])[A-Za-z@._+/-]*[0-9][A-Za-z0-9@._+/-]*")
+#: Shorter texts are no identifiers.
+_IDENTIFIER_CHARS = 6
 #: Characters around a mention that its context is read from.
 _CONTEXT_CHARS = 60
 
@@ -75,20 +77,16 @@ def contexts(text: str, start: int, end: int) -> list[str]:
 
 
 def identifier_spans(text: str, taken: list[tuple[int, str, int]]) -> list[tuple[int, int]]:
-    """Spans that could be identifiers and don't touch a taken span."""
-    found, last = [], 0
-    for digit in _DIGIT.finditer(text):
-        if digit.start() < last:
-            continue
-        start = digit.start()
-        while start > last and not text[start - 1].isspace() and text[start - 1] not in "\"'=:":
-            start -= 1
-        match = _IDENTIFIER.search(text, start)
-        if match is None:
-            break
-        last = max(digit.end(), match.end())
-        if match.start() <= digit.start() < match.end():
-            found.append(match.span())
+    """Spans that could be identifiers and don't touch a taken span.
+
+    An identifier has a digit and six characters or more, and no punctuation at its ends but a first ``@`` or ``+``.
+    """
+    found = []
+    for run in _RUN.finditer(text):
+        start = run.end() - len(run.group().lstrip("._/-"))
+        end = run.start() + len(run.group().rstrip("@._+/-"))
+        if end - start >= _IDENTIFIER_CHARS:
+            found.append((start, end))
     return [(a, b) for a, b in found if not any(start < b and a < end for start, _, end in taken)]
 
 

@@ -115,6 +115,13 @@ def test_contexts_find_unseen_identifiers(spark):
     assert masked[0] == masked[9] == "please call me at [PHONE] today" and masked[10] is None
 
 
+def test_identifiers_after_short_numbers_are_candidates():
+    # Made-up numbers and references.
+    for text, expected in [("on 12 May at AB123456", ["AB123456"]), ("call 555 010-1234", ["010-1234"]),
+                           ("7 letters, (id=AB-12/34.) 12345 @user99", ["AB-12/34", "@user99"])]:
+        assert [text[a:b] for a, b in personal_data.identifier_spans(text, [])] == expected
+
+
 def test_toxic_words_raise_the_score(spark):
     plain = "one two three four five six seven eight nine ten".split()
     sample = []
