@@ -2,8 +2,10 @@
 
 What the patterns find seeds a graph between contexts (the words around a
 mention) and the mentioned texts. A context is trusted as far as its mentions
-are known personal data, a text as far as the contexts around it are trusted.
-After a few rounds, unseen identifiers in trusted contexts are added.
+are known personal data, a text as far as the places where it stands are
+trusted, and a place as far as the better of its contexts. Texts trusted in one
+round help to trust further contexts in the next. At last, unseen identifiers
+are added where both they and their place are trusted.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ from clickscope.llm.shared_files import settled
 #: In the order in which spans of different kinds at one place are listed.
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-#: A context needs this many different seeds of a kind before it can vouch for others.
-MIN_SEEDS = 3
-#: Contexts and texts below this trust add nothing.
+#: A context needs this many different trusted texts of a kind before it can vouch for others.
+MIN_VOUCHERS = 3
+#: Texts and places below this trust add nothing.
 MIN_TRUST = 0.7
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -116,28 +118,40 @@ def mentions(documents: DataFrame) -> DataFrame:
               "near array<struct<start:long,end:long,kind:string,value:string,contexts:array<string>>>")
 
 
-def trusted_values(near: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS,
+def trusted_places(near: DataFrame, rounds: int = ROUNDS, min_vouchers: int = MIN_VOUCHERS,
                    min_trust: float = MIN_TRUST) -> DataFrame:
-    """Texts that trusted contexts mark as personal data: ``value`` and its ``kind``.
+    """Texts that are trusted as personal data, where they stand in trusted contexts: ``value``, ``contexts``, ``kind``.
 
-    ``near`` has a ``value``, its ``kind`` if a fixed pattern found it, and one of its ``context``\\ s per row.
+    ``near`` has a ``value``, its ``kind`` if a fixed pattern found it, and its ``contexts`` per row.
     """
-    links = settled(near.groupBy("context", "value").agg(F.max("kind").alias("seed")))
-    seeds = links.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind")).distinct()
-    seeds = seeds.withColumn("trust", F.lit(1.0))
-    # Contexts without enough seeds can't vouch; dropping them first keeps the graph small.
-    vouching = (links.where("seed IS NOT NULL").groupBy("context", F.col("seed").alias("kind"))
-                .agg(F.count("*").alias("seeds")).where(F.col("seeds") >= min_seeds))
-    graph = settled(links.join(vouching, "context").select("context", "kind", "value", "seed"))
+    places = settled(near.groupBy("value", "contexts").agg(F.max("kind").alias("seed")))
+    seeds = (places.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind")).distinct()
+             .withColumn("trust", F.lit(1.0)))
+    links = places.select("value", "contexts", F.explode("contexts").alias("context"))
+    members = links.select("context", "value").distinct()
+    # With fewer texts than that, a context can't vouch in any round.
+    sizes = members.groupBy("context").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_vouchers)
+    members = settled(members.join(sizes, "context"))
+    links = settled(links.join(sizes.select("context"), "context"))
+    stands = places.groupBy("value").agg(F.count("*").alias("places"))
+    stands = settled(stands.join(links.select("value").distinct(), "value", "left_semi"))
     known = seeds
     for _ in range(rounds):
-        context_trust = (graph.join(known, ["value", "kind"], "left").groupBy("context", "kind")
-                         .agg(F.avg(F.coalesce("trust", F.lit(0.0))).alias("context_trust")))
-        found = (graph.where("seed IS NULL").join(context_trust, ["context", "kind"])
-                 .groupBy("value", "kind").agg(F.avg("context_trust").alias("trust")))
-        known = settled(seeds.unionByName(found))
-    best = known.join(seeds.select("value").distinct(), "value", "left_anti").where(F.col("trust") >= min_trust)
-    return best.groupBy("value").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
+        vouching = (members.join(known, "value").groupBy("context", "kind")
+                    .agg((F.sum("trust") / F.max("texts")).alias("trust"),
+                         F.count_if(F.col("trust") >= min_trust).alias("vouchers"))
+                    .where(F.col("vouchers") >= min_vouchers))
+        around = settled(links.join(vouching, "context").groupBy("value", "contexts", "kind")
+                         .agg(F.max("trust").alias("place_trust")))
+        # Places without a vouching context count as zero.
+        found = (around.join(seeds, "value", "left_anti").groupBy("value", "kind")
+                 .agg(F.sum("place_trust").alias("total")).join(stands, "value")
+                 .select("value", "kind", (F.col("total") / F.col("places")).alias("trust")))
+        known = seeds.unionByName(found)
+    best = around.join(known, ["value", "kind"]).where(
+        (F.col("trust") >= min_trust) & (F.col("place_trust") >= min_trust))
+    return best.groupBy("value", "contexts").agg(
+        F.max_by("kind", F.struct("trust", "place_trust", "kind")).alias("kind"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -147,8 +161,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     rows = settled(mentions(documents).withColumn("row", F.monotonically_increasing_id()))
     near = rows.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    trusted = trusted_values(near.select("value", "kind", F.explode("contexts").alias("context")))
-    added = (near.where("kind IS NULL").drop("kind").join(trusted, "value")
+    trusted = trusted_places(near.select("value", "kind", "contexts"))
+    added = (near.where("kind IS NULL").drop("kind").join(trusted, ["value", "contexts"])
              .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
     order = F.array(*map(F.lit, KINDS))
     none = F.array().cast("array<struct<start:long,kind:string,end:long>>")

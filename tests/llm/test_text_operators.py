@@ -115,6 +115,23 @@ def test_contexts_find_unseen_identifiers(spark):
     assert masked[0] == masked[9] == "please call me at [PHONE] today" and masked[10] is None
 
 
+def test_trust_spreads_to_new_contexts_but_not_to_ordinary_texts(spark):
+    # Made-up contacts and references.
+    texts = [f"please call me at +1 (555) 010-{1000 + i} today" for i in range(30)]
+    texts += [f"please call me at 555x020{i} tonight" for i in range(3)]
+    further = len(texts)                    # stands only in a context that the three before it make trusted
+    texts += ["then look at 555y0300 tonight"]
+    ordinary = len(texts)                   # once in a trusted context, else in others
+    texts += ["please call me at v2.10.3 today", *(f"{a} release v2.10.3 {a}" for a in "abcdefgh")]
+    mostly = len(texts)                     # trusted, but not where it stands last
+    texts += [f"please call me at 555z0400 {a}" for a in "abcdefgh"] + ["invoice total 555z0400"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.all_spans] for r in personal_data.find_personal_data(documents).collect()}
+    assert all(found[i] == ["phone"] for i in range(further + 1))
+    assert found[len(texts) - 1] == [] and all(found[i] == ["phone"] for i in range(mostly, len(texts) - 1))
+    assert all(found[i] == [] for i in range(ordinary, mostly))
+
+
 def test_identifiers_after_short_numbers_are_candidates():
     # Made-up numbers and references.
     for text, expected in [("on 12 May at AB123456", ["AB123456"]), ("call 555 010-1234", ["010-1234"]),
