@@ -63,9 +63,25 @@ def equal_text_groups(documents: DataFrame, digest: Callable[[Column], Column] =
 
 
 def drop_equal_texts(documents: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose text another document keeps."""
-    dropped = equal_text_groups(documents).where("not kept").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    """One row of ``documents`` for each text, that of the largest ``doc_id``.
+
+    An id may stand for several texts. Of rows that repeat an id with its text, the smallest stays.
+    """
+    marked = settled(equal_text_groups(documents).groupBy("doc_id", "text_sha256")
+                     .agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
+                     .where("NOT kept OR copies > 1"))
+    repeated = marked.where("kept")
+    body = normalised(documents["text"])
+
+    def same(rows: DataFrame) -> Column:
+        return documents["doc_id"].eqNullSafe(rows["doc_id"]) & (F.sha2(body, 256) == rows["text_sha256"])
+
+    single = documents.join(marked, same(marked), "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(
+        documents.join(repeated, same(repeated), "left_semi").groupBy("doc_id", normalised(F.col("text")))
+        .agg(F.min(F.struct(*documents.columns)).alias("row")).select("row.*"))
 
 
 def equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:

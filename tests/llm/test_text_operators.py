@@ -69,6 +69,12 @@ def test_equal_texts_match_sql_even_with_a_clashing_digest(documents, nothing):
     assert exact_dedup.equal_text_groups(nothing).count() == 0
 
 
+def test_each_text_stays_once_when_ids_repeat(spark):
+    rows = [(5, "A"), (5, "B"), (9, "a"), (7, "C"), (7, "C"), (7, "c"), (None, "B"), (None, "D")]
+    kept = exact_dedup.drop_equal_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(5, "B"), (7, "C"), (9, "a"), (None, "D")]
+
+
 def test_near_duplicates_equal_brute_force(spark, documents, nothing):
     assert simhash.fingerprint("A b") == xxhash.xxh64_intdigest(b"a b", 42)
     assert simhash.near_duplicates(nothing).count() == 0
