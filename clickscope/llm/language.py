@@ -128,11 +128,12 @@ def train(sample: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
 
 
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score``, the share of the text's words (0 to 1) in that language.
+    """``doc_id``, ``lang_pred``, ``score``, the share of the text's words (0 to 1) in that language, and ``certainty``.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every
-    text if the model knows no language. Repeated rows give repeated results;
-    other columns are ignored.
+    ``certainty`` is the mean over the words of each one's highest probability,
+    whichever language has it. A text that is null or has no letter is ``und``
+    with score and certainty 0, as is every text if the model knows no language.
+    Repeated rows give repeated results; other columns are ignored.
     """
     count = len(model.languages)
     shared = documents.sparkSession.sparkContext.broadcast(model)     # a few bytes per bucket and language
@@ -149,7 +150,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for rows, texts in text_blocks(batches):
             split = [text.split() for text in texts]
             lengths = np.array([len(words) for words in split])
-            found = [(UNDETERMINED, 0.0)] * len(texts)
+            found = [(UNDETERMINED, 0.0, 0.0)] * len(texts)
             if count and lengths.any():
                 packed = b"".join([b"".join(memo.lookup(words)) for words in split])
                 table = np.frombuffer(packed, np.float32).reshape(-1, count + 1)
@@ -167,13 +168,16 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 votes = shares.reshape(-1, count)[place] * table[:, count:]
                 totals = np.stack([np.bincount(document, votes[:, k], len(texts)) for k in range(count)], axis=1)
                 best, sums = totals.argmax(axis=1), totals.sum(axis=1)
-                found = [(field.languages[b], min(1.0, float(t[b] / s))) if s > 0 else (UNDETERMINED, 0.0)
-                         for b, t, s in zip(best, totals, sums)]
+                highest = np.bincount(document, votes.max(axis=1), len(texts))
+                found = [(field.languages[b], min(1.0, float(t[b] / s)), min(1.0, float(h / s))) if s > 0
+                         else (UNDETERMINED, 0.0, 0.0) for b, t, s, h in zip(best, totals, sums, highest)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column("doc_id"), "lang_pred": pa.array([f[0] for f in found], pa.string()),
-                "score": pa.array([f[1] for f in found], pa.float64())})
+                "score": pa.array([f[1] for f in found], pa.float64()),
+                "certainty": pa.array([f[2] for f in found], pa.float64())})
 
-    return documents.select("doc_id", "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
+    return documents.select("doc_id", "text").mapInArrow(
+        label, "doc_id long, lang_pred string, score double, certainty double")
 
 
 def train_on(documents: DataFrame, held_out_modulus: int = 5) -> LanguageModel:
@@ -182,10 +186,16 @@ def train_on(documents: DataFrame, held_out_modulus: int = 5) -> LanguageModel:
     return train(labelled_sample(documents, labels, SAMPLE_PER_LANGUAGE))
 
 
-def keep_recognised(documents: DataFrame, min_score: float = 0.4) -> DataFrame:
-    """``documents`` without those in no known language: ``und``, or no language with ``min_score`` of the words."""
+def keep_recognised(documents: DataFrame, min_score: float = 0.4, min_certainty: float = 0.65) -> DataFrame:
+    """``documents`` without those in no known language.
+
+    These are ``und``, or have no language with ``min_score`` of the words and
+    words labelled with less than ``min_certainty``. A text whose words are
+    surely in known languages stays, however they are shared among these.
+    """
+    unsure = (F.col("score") < min_score) & (F.col("certainty") < min_certainty)
     rejected = predict(documents, train_on(documents)).where(
-        (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)).select("doc_id")
+        (F.col("lang_pred") == UNDETERMINED) | unsure).select("doc_id")
     return documents.join(rejected, "doc_id", "left_anti")
 
 

@@ -109,6 +109,17 @@ def test_languages_of_known_and_unknown_texts(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
+def test_a_text_in_several_languages_is_recognised(spark):
+    # Made-up notices: each language has words of its own, and the last text has a third of each.
+    words = {lang: [f"{lang}{a}{b}" for a in "aeiou" for b in "klmnr"] for lang in ("xa", "yo", "zu")}
+    rows = [(3 * i + k, " ".join(random.Random(i).choices(words[lang], k=60)), lang)
+            for i in range(40) for k, lang in enumerate(words)]
+    rows += [(1000, " ".join(w for lang in words for w in words[lang] * 2), None), (1001, "12 %", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language.keep_recognised(documents).select("doc_id").collect()}
+    assert kept == {r[0] for r in rows} - {1001}
+
+
 def test_contexts_find_unseen_identifiers(spark):
     # Made-up contacts: valid numbers teach the context, and one that no pattern knows stands in it too.
     rows = [(i, f"please call me at +1 (555) 010-{1000 + i} today") for i in range(9)]
