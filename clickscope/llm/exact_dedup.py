@@ -71,16 +71,14 @@ def drop_equal_texts(documents: DataFrame) -> DataFrame:
                      .agg(F.first("kept").alias("kept"), F.count("*").alias("copies"))
                      .where("NOT kept OR copies > 1"))
     repeated = marked.where("kept")
-    body = normalised(documents["text"])
-
-    def same(rows: DataFrame) -> Column:
-        return documents["doc_id"].eqNullSafe(rows["doc_id"]) & (F.sha2(body, 256) == rows["text_sha256"])
-
-    single = documents.join(marked, same(marked), "left_anti")
+    rows = documents.alias("d")
+    same = (F.col("d.doc_id").eqNullSafe(F.col("m.doc_id"))
+            & (F.sha2(normalised(F.col("d.text")), 256) == F.col("m.text_sha256")))
+    single = rows.join(marked.alias("m"), same, "left_anti")
     if repeated.isEmpty():
         return single
     return single.unionByName(
-        documents.join(repeated, same(repeated), "left_semi").groupBy("doc_id", normalised(F.col("text")))
+        rows.join(repeated.alias("m"), same, "left_semi").groupBy("doc_id", normalised(F.col("text")))
         .agg(F.min(F.struct(*documents.columns)).alias("row")).select("row.*"))
 
 

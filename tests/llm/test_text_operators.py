@@ -69,10 +69,13 @@ def test_equal_texts_match_sql_even_with_a_clashing_digest(documents, nothing):
     assert exact_dedup.equal_text_groups(nothing).count() == 0
 
 
-def test_each_text_stays_once_when_ids_repeat(spark):
+def test_each_text_stays_once_when_ids_repeat(spark, tmp_path):
     rows = [(5, "A"), (5, "B"), (9, "a"), (7, "C"), (7, "C"), (7, "c"), (None, "B"), (None, "D")]
-    kept = exact_dedup.drop_equal_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(map(tuple, kept), key=str) == [(5, "B"), (7, "C"), (9, "a"), (None, "D")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    made.write.parquet(str(tmp_path / "documents"))
+    for documents in (made, spark.read.parquet(str(tmp_path / "documents"))):
+        kept = exact_dedup.drop_equal_texts(documents).collect()
+        assert sorted(map(tuple, kept), key=str) == [(5, "B"), (7, "C"), (9, "a"), (None, "D")]
 
 
 def test_near_duplicates_equal_brute_force(spark, documents, nothing):
