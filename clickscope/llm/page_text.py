@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from clickscope.llm import tables
 from clickscope.llm.batches import text_blocks
 from clickscope.llm.page_trees import SEEN, TEXT, Element, PageTree, Shape, align, digest, merge
+from clickscope.session import new_work_dir
 
 #: Hosts whose wrappers a task holds at once.
 OPEN_HOSTS = 2000
@@ -153,7 +154,10 @@ def extract(pages: DataFrame) -> DataFrame:
     are read without a wrapper. Repeated rows each give a row.
     """
     hosted = pages.select("page_id", "url", "html", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"))
-    wrappers = learn_wrappers(hosted)
+    # Read back from files the wrappers have a known size, so small ones are broadcast and no page is moved.
+    folder = new_work_dir(pages.sparkSession, "wrappers")
+    learn_wrappers(hosted).write.parquet(folder)
+    wrappers = pages.sparkSession.read.parquet(folder)
     schema = StructType([*hosted.select("page_id", "url").schema, StructField("text", StringType())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
