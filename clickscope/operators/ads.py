@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.adlines import arrival_batch, event_date, with_parsed_fields
-from clickscope.functions.timekeys import utc_format, utc_minute_start
 
 CLICK_COLUMNS = ["log_offset", "arrival_time", "batch", "event_time", "date", "province", "city",
                  "user_id", "ad_id"]
@@ -89,27 +88,17 @@ def top_ads_by_province(counts: DataFrame, n: int = 3, per_day: bool = False) ->
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def first_offense_batches(clicks: DataFrame, threshold: int, prior_totals: DataFrame | None = None) -> DataFrame:
+def first_offense_batches(clicks: DataFrame, threshold: int) -> DataFrame:
     """Per user, the first arrival batch after which some (day, user, ad) count exceeds ``threshold``.
 
-    ``prior_totals`` holds counts from earlier batches (``click_count`` per key).
-    The crossing batch of a key is the batch of its ``threshold + 1 - prior``-th
-    click in batch order, so only the first ``threshold + 1`` clicks of a key
-    are ranked: the literal bound keeps even a bot's key to a few rows per
-    task before the shuffle.
+    That is the batch of a key's ``threshold + 1``-th click in batch order, so only the first clicks of a key
+    are ranked: the literal bound keeps even a bot's key to a few rows per task before the shuffle.
     """
     limit = threshold + 1
     w = Window.partitionBy(*USER_AD_KEY).orderBy("batch")
     ranked = (clicks.select(*USER_AD_KEY, "batch").withColumn("_rn", F.row_number().over(w))
               .where(F.col("_rn") <= limit))
-    if prior_totals is None:
-        need = F.lit(limit)
-    else:
-        ranked = ranked.join(prior_totals.select(*USER_AD_KEY, F.col("click_count").alias("_prior")),
-                             USER_AD_KEY, "left")
-        need = F.lit(limit) - F.coalesce(F.col("_prior"), F.lit(0))
-    return (ranked.where(F.col("_rn") == need)
-            .groupBy("user_id").agg(F.min("batch").alias("first_batch")))
+    return ranked.where(F.col("_rn") == limit).groupBy("user_id").agg(F.min("batch").alias("first_batch"))
 
 
 def screen_by_batch(clicks: DataFrame, offenders: DataFrame) -> DataFrame:
@@ -131,25 +120,23 @@ def batch_blacklist(clicks: DataFrame, listed: DataFrame, threshold: int) -> Dat
     return static.unionByName(found)
 
 
-def minute_trend(clicks: DataFrame) -> DataFrame:
-    """Clicks per UTC event minute and ad."""
-    return (clicks.groupBy(utc_minute_start("event_time").alias("minute_start"), "ad_id")
-            .agg(F.count(F.lit(1)).alias("click_count")))
-
+def windows_from_panes(panes: DataFrame, panes_per_window: int = 2, pane_seconds: int = 2) -> DataFrame:
+    """Sliding-window counts from clicks counted once per ``pane``, minute and ad.
 
-def trend_table(trend: DataFrame) -> DataFrame:
-    """The stored trend form: ``date`` as ``yyyyMMddHH`` and ``minute`` as ``mm`` text."""
-    return trend.select(utc_format("minute_start", "yyyyMMddHH").alias("date"),
-                        utc_format("minute_start", "mm").alias("minute"), "ad_id", "click_count")
+    A window is as long as ``panes_per_window`` neighbouring panes and begins with each pane.
+    """
+    starts = F.array(*[F.col("pane") - F.expr(f"INTERVAL {k * pane_seconds} SECONDS") for k in range(panes_per_window)])
+    return (panes.select(F.explode(starts).alias("window_start"), "minute", "ad_id", "click_count")
+            .groupBy("window_start", "minute", "ad_id").agg(F.sum("click_count").alias("click_count"))
+            .select("window_start",
+                    (F.col("window_start") + F.expr(f"INTERVAL {panes_per_window * pane_seconds} SECONDS")).alias("window_end"),
+                    "minute", "ad_id", "click_count"))
 
 
-def sliding_counts(clicks: DataFrame, width: str = "4 seconds", slide: str = "2 seconds") -> DataFrame:
-    """Clicks per event-time window ``[s, s + width)`` (``s`` a multiple of ``slide``), minute and ad."""
-    return (clicks.groupBy(F.window("event_time", width, slide).alias("w"),
-                           utc_format("event_time", "yyyyMMddHHmm").alias("minute"), "ad_id")
-            .agg(F.count(F.lit(1)).alias("click_count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "minute", "ad_id", "click_count"))
+def trend_minutes(trend: DataFrame) -> DataFrame:
+    """The stored trend with the instant at which each minute starts, as :func:`last_hour` takes it."""
+    start = F.to_timestamp(F.concat("date", "minute", F.lit(" +0000")), "yyyyMMddHHmm Z")
+    return trend.select(start.alias("minute_start"), "ad_id", "click_count")
 
 
 def last_hour(trend: DataFrame, minutes: int = 60) -> DataFrame:

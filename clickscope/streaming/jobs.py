@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscope.functions.adlines import arrival_batch, event_date, with_parsed_fields
 from clickscope.functions.timekeys import utc_date
 from clickscope.operators import ads
 from clickscope.session import new_work_dir, path_exists
 from clickscope.sinks import upsert_partitions
 from clickscope.sources import table_path
-from clickscope.streaming.pipeline import AdTrafficJob
-from clickscope.streaming.source import deduplicate, read_ad_stream
+from clickscope.streaming.pipeline import AdTopicJob, AdTrafficJob, UserCountsJob
+from clickscope.streaming.source import read_ad_stream
 
 THRESHOLD = 2
 AVAILABLE_NOW = {"availableNow": True}
+#: Files of a stored topic taken into one micro-batch.
+MAX_FILES = 256
 
 
 def upsert_changed(changed: DataFrame, out: str, keys: list[str]) -> None:
@@ -51,38 +52,43 @@ def upsert_changed(changed: DataFrame, out: str, keys: list[str]) -> None:
         rows.unpersist()
 
 
-def start_ad_pipeline(lines: DataFrame, out: str, checkpoint: str, listed: DataFrame | str | None = None,
-                      threshold: int = THRESHOLD, trigger: dict | None = None) -> tuple[AdTrafficJob, StreamingQuery]:
-    """Start the ad-traffic job on a stream of raw messages.
+def start_job(job: AdTopicJob, lines: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Run a job on a stream of raw messages, by default every 2 seconds.
 
-    ``listed`` holds users banned outside the stream (a table path is re-read
-    for every batch). The default
-    trigger fires every 2 seconds; the checkpoint keeps source offsets and
-    dedupe state, ``out`` the versioned result tables.
+    The checkpoint keeps how far the source was read and the job's folder what was made of it. Started again
+    with both, also by another process, the job goes on where it stopped and loses or repeats nothing.
     """
+    return (lines.select("log_offset", "arrival_time", "value").writeStream.foreachBatch(job)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "2 seconds"})).start())
+
+
+def start_ad_pipeline(lines: DataFrame, out: str, checkpoint: str, listed: DataFrame | str | None = None,
+                      threshold: int = THRESHOLD, trigger: dict | None = None) -> tuple[AdTrafficJob, StreamingQuery]:
+    """Start the ad-traffic job; ``listed`` holds users banned outside the stream (a table path is read for every batch)."""
     job = AdTrafficJob(out, listed, threshold)
-    query = (deduplicate(lines).writeStream.foreachBatch(job)
-             .option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"processingTime": "2 seconds"}))
-             .start())
-    return job, query
+    return job, start_job(job, lines, checkpoint, trigger)
 
 
-def run_ad_pipeline(spark: SparkSession, source: str, out: str | None = None,
-                    max_files_per_trigger: int | None = None) -> AdTrafficJob:
-    """Stream a source folder's stored ad log through the job until it is consumed."""
+def _run(spark: SparkSession, source: str, make_job, out: str | None = None,
+         max_files_per_trigger: int | None = MAX_FILES):
+    """Stream a source folder's stored ad log through a new job until it is consumed."""
     out = out or new_work_dir(spark, "ad-stream")
+    job = make_job(os.path.join(out, "tables"))
     lines = read_ad_stream(spark, table_path(source, "ad_log"), max_files_per_trigger=max_files_per_trigger)
-    job, query = start_ad_pipeline(lines, os.path.join(out, "tables"), os.path.join(out, "checkpoint"),
-                                   listed=table_path(source, "ad_blacklist"), trigger=AVAILABLE_NOW)
-    query.awaitTermination()
+    start_job(job, lines, os.path.join(out, "checkpoint"), AVAILABLE_NOW).awaitTermination()
     return job
 
 
+def run_ad_pipeline(spark: SparkSession, source: str, out: str | None = None,
+                    max_files_per_trigger: int | None = MAX_FILES) -> AdTrafficJob:
+    """Stream a source folder's stored ad log through the ad-traffic job until it is consumed."""
+    return _run(spark, source, lambda path: AdTrafficJob(path, table_path(source, "ad_blacklist"), THRESHOLD), out,
+                max_files_per_trigger)
+
+
 def ad_traffic_stream_job(spark: SparkSession, source: str) -> DataFrame:
     """The final province leaderboard of the stream job."""
-    job = run_ad_pipeline(spark, source)
-    return job.read(spark, "ad_province_top3")
+    return run_ad_pipeline(spark, source).read(spark, "ad_province_top3")
 
 
 def stream_province_top(spark: SparkSession, source: str) -> DataFrame:
@@ -91,84 +97,40 @@ def stream_province_top(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_province_top_daily(spark: SparkSession, source: str) -> DataFrame:
     """The three leading ads of every day and province, as the stream job keeps them."""
-    job = run_ad_pipeline(spark, source)
-    return job.read(spark, "ad_province_top3_daily")
+    return run_ad_pipeline(spark, source).read(spark, "ad_province_top3_daily")
 
 
 def stream_blacklist(spark: SparkSession, source: str) -> DataFrame:
     """The blacklist after the stream: listed users and each offender with its first batch."""
-    job = run_ad_pipeline(spark, source)
-    return job.read(spark, "ad_blacklist")
+    return run_ad_pipeline(spark, source).read(spark, "ad_blacklist")
 
 
 def stream_geo_ad_counts(spark: SparkSession, source: str) -> DataFrame:
-    job = run_ad_pipeline(spark, source)
-    return job.read(spark, "ad_stat")
+    return run_ad_pipeline(spark, source).read(spark, "ad_stat")
 
 
 def stream_click_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Per-minute screened clicks per ad in the stored trend form (``yyyyMMddHH``, ``mm``)."""
-    job = run_ad_pipeline(spark, source)
-    return ads.trend_table(job.read(spark, "ad_click_minutes"))
+    """Screened clicks per minute and ad, as stored (``yyyyMMddHH``, ``mm``)."""
+    return run_ad_pipeline(spark, source).read(spark, "ad_click_trend")
 
 
 def ad_trend_last_hour(spark: SparkSession, source: str) -> DataFrame:
-    job = run_ad_pipeline(spark, source)
-    return ads.last_hour(job.read(spark, "ad_click_minutes"))
+    return ads.last_hour(ads.trend_minutes(stream_click_trend(spark, source)))
 
 
 def stream_sliding_counts(spark: SparkSession, source: str) -> DataFrame:
-    job = run_ad_pipeline(spark, source)
-    return job.read(spark, "ad_sliding_counts")
+    """Screened clicks per ad in windows of 4 seconds that begin every 2 seconds."""
+    return ads.windows_from_panes(run_ad_pipeline(spark, source).read(spark, "ad_click_panes"))
 
 
 def stream_ad_source(spark: SparkSession, source: str) -> DataFrame:
-    """The topic as parsed, deduplicated clicks; unparsable messages go to a quarantine table."""
-    out = new_work_dir(spark, "ad-source")
-    clicks_path, rejects_path = os.path.join(out, "clicks"), os.path.join(out, "rejects")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_parsed_fields(batch)
-        (parsed.where(F.col("reason").isNotNull()).select("log_offset", "arrival_time", "value", "reason")
-         .write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch_id={batch_id}")))
-        (parsed.where(F.col("reason").isNull())
-         .withColumn("date", event_date("event_time"))
-         .withColumn("batch", arrival_batch("arrival_time"))
-         .select(*ads.CLICK_COLUMNS)
-         .write.mode("overwrite").parquet(os.path.join(clicks_path, f"batch_id={batch_id}")))
-
-    lines = deduplicate(read_ad_stream(spark, table_path(source, "ad_log")))
-    query = (lines.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out, "checkpoint"))
-             .trigger(**AVAILABLE_NOW).start())
-    query.awaitTermination()
-    return spark.read.parquet(clicks_path).select(*ads.CLICK_COLUMNS)
-
-
-def start_user_ad_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running clicks per (day, user, ad) over the unscreened stream, kept in Spark's state store.
-
-    Update mode emits only the keys a batch changed; each is upserted into
-    the day-partitioned table at ``out``, its new total replacing the old.
-    State never expires, so a late click updates its own event day.
-    """
-    clicks = (with_parsed_fields(deduplicate(lines)).where(F.col("reason").isNull())
-              .withColumn("date", event_date("event_time")))
-    counts = clicks.groupBy(*ads.USER_AD_KEY).agg(F.count(F.lit(1)).alias("click_count"))
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        upsert_changed(changed, out, ads.USER_AD_KEY)
-
-    return (counts.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
+    """The topic as parsed clicks, each once; messages that don't parse are kept with the reason."""
+    return _run(spark, source, AdTopicJob).clicks(spark)
 
 
 def stream_user_ad_counts(spark: SparkSession, source: str) -> DataFrame:
-    out = new_work_dir(spark, "user-ad-counts")
-    query = start_user_ad_counts(read_ad_stream(spark, table_path(source, "ad_log")),
-                                 os.path.join(out, "table"), os.path.join(out, "checkpoint"), AVAILABLE_NOW)
-    query.awaitTermination()
-    return spark.read.parquet(os.path.join(out, "table")).select("date", "user_id", "ad_id", "click_count")
+    """Running clicks per (day, user, ad) over the unscreened stream. A late click counts on its own day."""
+    return _run(spark, source, UserCountsJob).read(spark, "ad_user_click_count").drop("earliest")
 
 
 def start_watermarked_geo_counts(screened: DataFrame, out: str, checkpoint: str, delay: str = "1 hour",
@@ -194,10 +156,10 @@ def start_watermarked_geo_counts(screened: DataFrame, out: str, checkpoint: str,
 
 
 def stream_geo_ad_counts_watermark(spark: SparkSession, source: str) -> DataFrame:
-    """Run the stream job, then the watermarked geographic totals over the clicks it passed."""
+    """Run the stream job, then the watermarked geographic totals over the clicks that its blacklist lets pass."""
     job = run_ad_pipeline(spark, source)
     out = new_work_dir(spark, "geo-watermark")
-    screened = spark.readStream.schema(spark.read.parquet(job.screened_path()).schema).parquet(job.screened_path())
+    screened = ads.screen_by_batch(job.stream_clicks(spark), job.read(spark, "ad_blacklist"))
     query = start_watermarked_geo_counts(screened, os.path.join(out, "table"), os.path.join(out, "checkpoint"),
                                          trigger=AVAILABLE_NOW)
     query.awaitTermination()

@@ -1,310 +1,279 @@
-"""The ad-traffic stream job: screening, totals, leaderboard and trend.
-
-One ``foreachBatch`` processor runs every micro-batch through the same steps:
-
-1. parse messages; unparsable ones go to a quarantine table with a reason;
-2. find users whose (day, user, ad) count, over all valid clicks so far,
-   first exceeds the threshold, and the arrival batch in which it happens;
-3. screen clicks: a user listed before the stream, or offending in an
-   earlier arrival batch, loses the click; the offending batch still passes;
-4. add raw counts to the per-user totals, new offenders to the blacklist,
-   and screened counts to the geographic, per-minute and sliding-window totals;
-5. update the province leaderboards, overall and per day, from the totals the batch changed.
-
-Arrival batches are ``batch_seconds`` periods of arrival time; a Spark
-micro-batch may hold several of them, as long as they arrive in order.
-
-The running totals are partitioned by UTC event day. A batch touches only
-the days its clicks fall on (today and, for late clicks, a day or two
-before), so it reads and rewrites only those days: its cost follows the
-batch, not the history. Batch ``b`` writes the touched days under
-``<table>/b=<b>/`` and a manifest naming, for every day, the batch folder that
-holds its current rows; a commit marker written last makes the batch
-visible. Batch ``b`` reads the newest committed state before ``b``, so a batch
-replayed after a failure rewrites only its own folders, and a restart from
-the stream checkpoint continues where the stream stopped. The blacklist and
-the leaderboard are small and are versioned whole.
+"""Jobs on the ad-click topic, run on every micro-batch of a stream by ``foreachBatch``.
+
+Each job first takes in the messages: a message delivered again is dropped however late it comes, since the
+offsets seen are kept as ranges, and messages that don't parse are kept with the reason. What follows depends
+on the job; :class:`AdTrafficJob` screens abusive users and keeps the totals.
+
+Screening goes by arrival batches, periods of ``batch_seconds`` of arrival time. A user offends in the first
+arrival batch at whose end some (day, user, ad) count exceeds the threshold, and loses the clicks of all later
+ones. Messages may reach the job in any order: per key the earliest arrival batches are kept, and when an
+offence turns out to be earlier than known, clicks already counted behind it are taken back. The tables are
+therefore the same for any order and any cut into micro-batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.adlines import arrival_batch, event_date, with_parsed_fields
-from clickscope.functions.timekeys import utc_date
+from clickscope.functions.timekeys import utc_format
 from clickscope.operators import ads
-from clickscope.session import path_exists
-from clickscope.sinks import merge_top_n
-
-# Running totals and the daily leaderboard, partitioned by the UTC day in ``date``.
-DAY_TABLES = {
-    "ad_user_click_count": ("date date, user_id bigint, ad_id int, click_count bigint", ads.USER_AD_KEY),
-    "ad_stat": ("date date, province string, city string, ad_id int, click_count bigint", ads.GEO_KEY),
-    "ad_click_minutes": ("date date, minute_start timestamp, ad_id int, click_count bigint",
-                         ["date", "minute_start", "ad_id"]),
-    "ad_sliding_counts": ("date date, window_start timestamp, window_end timestamp, minute string, "
-                          "ad_id int, click_count bigint",
-                          ["date", "window_start", "window_end", "minute", "ad_id"]),
-    "ad_province_top3_daily": ("date date, province string, ad_id int, click_count bigint", ads.PROVINCE_KEY),
-}
-# Small tables rewritten whole in each batch's version.
-WHOLE_TABLES = {
-    "ad_blacklist": "user_id bigint, first_batch bigint",
-    "ad_province_top3": "date date, province string, ad_id int, click_count bigint",
-}
-
-
-def _columns(ddl: str) -> list[str]:
-    return [f.split()[0] for f in ddl.split(", ")]
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    p, fs = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _listed_days(spark: SparkSession, folder: str) -> set:
-    """The ``date=<day>`` subfolders of a folder, as dates."""
-    p, fs = _fs(spark, folder)
-    if not fs.exists(p):
-        return set()
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    return {dt.date.fromisoformat(n[len("date="):]) for n in names if n.startswith("date=")}
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    p, fs = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-class DayPartitionedTotals:
-    """Counts keyed by a day and more columns, updated a few days at a time.
-
-    Batch ``b`` writes the new rows of the days it touches to ``root/b=<b>/date=<day>``
-    and a JSON manifest ``root/_manifest/b=<b>.json`` naming, for every day, the
-    batch folder that holds its current rows.
-    """
+from clickscope.streaming.store import Batch, BatchStore, PartTable, sum_counts
 
-    def __init__(self, root: str, ddl: str, keys: list[str]):
-        self.root, self.ddl, self.keys = root, ddl, keys
-        self.columns = _columns(ddl)
-        self._manifests: dict[int, dict] = {}
-
-    def _manifest_path(self, version: int) -> str:
-        return os.path.join(self.root, "_manifest", f"b={version}.json")
-
-    def manifest(self, spark: SparkSession, version: int | None) -> dict:
-        """Day -> batch folder as of ``version``; one entry per day, so it stays small."""
-        if version is None:
-            return {}
-        if version not in self._manifests:
-            text = _read_text(spark, self._manifest_path(version))
-            self._manifests[version] = {dt.date.fromisoformat(d): b for d, b in json.loads(text).items()}
-        return dict(self._manifests[version])
-
-    def read(self, spark: SparkSession, version: int | None, days=None) -> DataFrame:
-        """Rows as of ``version``, for the given days only when ``days`` is set."""
-        current = self.manifest(spark, version)
-        paths = [os.path.join(self.root, f"b={b}", f"date={d.isoformat()}")
-                 for d, b in sorted(current.items()) if days is None or d in days]
-        if not paths:
-            return spark.createDataFrame([], self.ddl)
-        return (spark.read.schema(self.ddl + ", b bigint").option("basePath", self.root).parquet(*paths)
-                .select(*self.columns))
-
-    def add(self, spark: SparkSession, delta: DataFrame, days, batch_id: int, prev: int | None) -> None:
-        """Add ``delta`` counts into ``days`` (the days it touches) as version ``batch_id``."""
-        merged = (self.read(spark, prev, set(days)).unionByName(delta.select(*self.keys, "click_count"))
-                  .groupBy(*self.keys).agg(F.sum("click_count").alias("click_count")))
-        self.replace(spark, merged, days, batch_id, prev)
-
-    def replace(self, spark: SparkSession, rows: DataFrame, days, batch_id: int, prev: int | None) -> None:
-        """Store ``rows`` as all rows of ``days`` in version ``batch_id``; other days keep theirs."""
-        # Rebalance on the day: AQE packs small days into one task and splits a large one.
-        (rows.select(*self.columns).hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
-         .parquet(os.path.join(self.root, f"b={batch_id}")))
-        # A touched day that ends with no rows (all its clicks screened out, none before)
-        # gets no folder, so only the folders actually written enter the manifest.
-        written = _listed_days(spark, os.path.join(self.root, f"b={batch_id}"))
-        manifest = self.manifest(spark, prev)
-        manifest.update({d: batch_id for d in days if d in written})
-        _write_text(spark, self._manifest_path(batch_id),
-                    json.dumps({d.isoformat(): b for d, b in sorted(manifest.items())}))
-        self._manifests = {batch_id: manifest}
-
-
-class AdTrafficJob:
-    """``foreachBatch`` processor of the ad stream; call it as ``job(batch_df, batch_id)``.
-
-    ``listed`` holds users banned outside the stream: a table path, re-read for
-    every batch so that users added meanwhile are screened too, or a DataFrame.
-    """
+#: Bits of an offset that don't tell its block. The offsets seen are stored and compared by block.
+OFFSET_BITS = 24
+#: Part of the blacklist that holds a user; a batch reads those of its users.
+USER_BUCKET = "pmod(hash(user_id), 64)"
+DAY = 86_400
+#: Stands before every arrival batch, for users listed from the start.
+NEVER = -(1 << 62)
+#: Width of the counts that sliding windows are made of.
+PANE = "2 seconds"
 
-    def __init__(self, out: str, listed: DataFrame | str | None = None, threshold: int = 2, top_n: int = 3,
-                 batch_seconds: int = 2, width: str = "4 seconds", slide: str = "2 seconds"):
-        self.out = out
-        self.listed = listed
-        self.threshold = threshold
-        self.top_n = top_n
-        self.batch_seconds = batch_seconds
-        self.width = width
-        self.slide = slide
-        self.totals = {name: DayPartitionedTotals(os.path.join(out, name), ddl, keys)
-                       for name, (ddl, keys) in DAY_TABLES.items()}
-        self._committed: int | None = None
-
-    # -- versions ------------------------------------------------------------------
-    def committed_versions(self, spark: SparkSession) -> list[int]:
-        root = os.path.join(self.out, "_commits")
-        if not path_exists(spark, root):
-            return []
-        p, fs = _fs(spark, root)
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        return sorted(int(n[len("batch="):]) for n in names if n.startswith("batch="))
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """The newest committed batch (before ``before``).
-
-        Batches run in order through one processor, so after the first lookup
-        (one listing of the commit markers) the answer is kept in memory.
-        """
-        if self._committed is None or (before is not None and self._committed >= before):
-            done = [v for v in self.committed_versions(spark) if before is None or v < before]
-            return done[-1] if done else None
-        return self._committed
-
-    def _whole_path(self, table: str, version: int) -> str:
-        return os.path.join(self.out, table, f"v={version}")
-
-    def read(self, spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-        """A result table as of ``version`` (default: the newest committed batch)."""
-        version = self.latest(spark) if version is None else version
-        if table in self.totals:
-            df = self.totals[table].read(spark, version)
-            return df.drop("date") if table in ("ad_click_minutes", "ad_sliding_counts") else df
-        if version is None:
-            return spark.createDataFrame([], WHOLE_TABLES[table])
-        return spark.read.schema(WHOLE_TABLES[table]).parquet(self._whole_path(table, version))
+TOP_COLUMNS = "date date, province string, ad_id int, click_count bigint"
+REJECT_COLUMNS = ["log_offset", "arrival_time", "value", "reason"]
 
-    def rejects(self, spark: SparkSession) -> DataFrame:
-        path = os.path.join(self.out, "rejects")
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], "log_offset bigint, arrival_time timestamp, value string, reason string")
-        return spark.read.parquet(path).select("log_offset", "arrival_time", "value", "reason")
 
-    def screened_path(self) -> str:
-        return os.path.join(self.out, "screened_clicks")
+def join_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges ``first`` to ``last`` of whole numbers, with those that touch or overlap made one."""
+    block = F.shiftright("first", OFFSET_BITS)
+    order = Window.partitionBy(block).orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reached.isNull() | (F.col("first") > reached + 1), 1).otherwise(0)
+    return (ranges.withColumn("starts", starts).withColumn("island", F.sum("starts").over(order))
+            .groupBy(block.alias("block"), "island").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .select("first", "last"))
+
+
+def outside_ranges(rows: DataFrame, ranges: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` lies in none of the ranges. Ranges and rows meet sorted, block by block."""
+    block = F.shiftright(column, OFFSET_BITS)
+    both = rows.withColumn("upto", F.lit(None).cast("bigint")).unionByName(
+        ranges.select(F.col("first").alias(column), F.col("last").alias("upto")), allowMissingColumns=True)
+    order = Window.partitionBy(block).orderBy(column, F.asc_nulls_last("upto"))
+    covered = F.max("upto").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (both.withColumn("covered", covered)
+            .where(F.col("upto").isNull() & (F.col("covered").isNull() | (F.col("covered") < F.col(column))))
+            .drop("upto", "covered"))
+
+
+def _earliest(batches: Column, n: int) -> Column:
+    return F.slice(F.array_sort(batches), 1, n)
+
+
+def _merge_user_counts(n: int):
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ads.USER_AD_KEY).agg(
+            F.sum("click_count").alias("click_count"),
+            _earliest(F.flatten(F.collect_list("earliest")), n).alias("earliest"))
+    return merge
+
+
+def _merge_blacklist(rows: DataFrame) -> DataFrame:
+    """One row per user; a user listed from outside has no first batch, whatever else is known."""
+    return rows.groupBy("user_id").agg(F.when(F.count("first_batch") == F.count(F.lit(1)), F.min("first_batch"))
+                                       .alias("first_batch"))
+
+
+def _parts(rows: DataFrame, *parts: str) -> list[set[str]]:
+    """The parts that the rows fall in, for each way to name them."""
+    return [*map(set, rows.agg(*[F.collect_set(F.expr(f"CAST({part} AS string)")) for part in parts]).first())]
+
+
+class AdTopicJob:
+    """``foreachBatch`` processor that stores the topic's messages, each once; call it as ``job(lines, batch_id)``.
+
+    A subclass adds its tables and what it does with each micro-batch of new clicks.
+    """
+
+    def __init__(self, out: str, tables: dict[str, PartTable] | None = None, batch_seconds: int = 2):
+        self.out, self.batch_seconds = out, batch_seconds
+        self.store = BatchStore(out, {
+            "ad_messages": PartTable(
+                "log_offset bigint, arrival_time timestamp, batch bigint, event_time timestamp, date date, province string, "
+                "city string, user_id bigint, ad_id int, value string, reason string",
+                f"batch * {batch_seconds} DIV {DAY}"),
+            "seen_offsets": PartTable("first bigint, last bigint", f"shiftright(first, {OFFSET_BITS})", join_ranges),
+            **(tables or {})})
 
-    # -- one micro-batch -----------------------------------------------------------
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        # The stream hands each batch over in its own session with adaptive execution
-        # off (the stream's stateful operators need fixed partitioning). The work below
-        # starts from the persisted batch, so it runs adaptively, and the setting is
-        # restored before the stream plans its next batch.
+        # The stream hands each batch over in a session without adaptive execution, which only its own
+        # stateful operators need. The setting is put back before the stream plans its next batch.
         adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-        parsed = with_parsed_fields(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
         try:
-            if parsed.count() == 0:
-                # A batch can hold redelivered messages only; the
-                # next batch reads the newest committed state, so nothing is written.
-                return
-            spark.conf.set("spark.sql.adaptive.enabled", "true")
-            prev = self.latest(spark, before=batch_id)
-            (parsed.where(F.col("reason").isNotNull())
-             .select("log_offset", "arrival_time", "value", "reason")
-             .write.mode("overwrite").parquet(os.path.join(self.out, "rejects", f"batch_id={batch_id}")))
-            clicks = (parsed.where(F.col("reason").isNull())
-                      .withColumn("date", event_date("event_time"))
-                      .withColumn("batch", arrival_batch("arrival_time", self.batch_seconds))
-                      .select(*ads.CLICK_COLUMNS))
-            self._process(spark, clicks, batch_id, prev)
+            batch = self.store.begin(spark, batch_id)
+            messages = batch.add(self._unseen(lines, batch), "ad_messages")
+            offset = F.col("log_offset")
+            seen = join_ranges(messages.select(offset.alias("first"), offset.alias("last")))
+            clicks = messages.where("reason IS NULL").select(*ads.CLICK_COLUMNS)
+            with ThreadPoolExecutor(1) as pool:
+                stored = pool.submit(batch.add, seen, "seen_offsets")
+                last = clicks.agg(F.max("batch")).first()[0]
+                if last is not None:
+                    self.process(clicks, batch)
+                    batch.notes["last_batch"] = max(last, batch.notes.get("last_batch", last))
+                stored.result()
+            self._commit(spark, batch)
         finally:
             spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-            parsed.unpersist()
 
-    def _listed(self, spark: SparkSession) -> DataFrame | None:
-        """Users banned outside the stream, read afresh for every batch when given as a path."""
+    def _unseen(self, lines: DataFrame, batch: Batch) -> DataFrame:
+        """The messages that were not delivered before, parsed."""
+        spark = lines.sparkSession
+        lines = lines.select("log_offset", "arrival_time", "value").dropDuplicates(["log_offset"])
+        if batch.parts.get("seen_offsets"):
+            touched, = _parts(lines, f"shiftright(log_offset, {OFFSET_BITS})")
+            lines = outside_ranges(lines, batch.read(spark, "seen_offsets", touched), "log_offset")
+        return (with_parsed_fields(lines).withColumn("date", event_date("event_time"))
+                .withColumn("batch", arrival_batch("arrival_time", self.batch_seconds))
+                .withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+
+    def process(self, clicks: DataFrame, batch: Batch) -> None:
+        """What the job does with new clicks, besides storing them."""
+
+    def _commit(self, spark: SparkSession, batch: Batch) -> None:
+        self.store.commit(spark, batch)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A result table after the newest committed batch."""
+        return self.store.newest(spark).read(spark, table)
+
+    def clicks(self, spark: SparkSession) -> DataFrame:
+        """All clicks so far, screened or not."""
+        return self.read(spark, "ad_messages").where("reason IS NULL").select(*ads.CLICK_COLUMNS)
+
+    def stream_clicks(self, spark: SparkSession) -> DataFrame:
+        """The clicks as a stream, for jobs that follow this one."""
+        columns = self.store.tables["ad_messages"].columns
+        return (spark.readStream.schema(columns).parquet(os.path.join(self.out, "ad_messages", "b=*", "*", "part=*"))
+                .where("reason IS NULL").select(*ads.CLICK_COLUMNS))
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        """Messages that don't parse, with their raw text and the reason."""
+        return self.read(spark, "ad_messages").where("reason IS NOT NULL").select(*REJECT_COLUMNS)
+
+
+class UserCountsJob(AdTopicJob):
+    """Keeps ``ad_user_click_count``: clicks per (day, user, ad), and each key's ``earliest`` arrival batches."""
+
+    def __init__(self, out: str, threshold: int = 2, tables: dict[str, PartTable] | None = None, batch_seconds: int = 2):
+        self.threshold = threshold
+        super().__init__(out, {
+            "ad_user_click_count": PartTable("date date, user_id bigint, ad_id int, click_count bigint, earliest array<bigint>",
+                                             "date", _merge_user_counts(threshold + 1)),
+            **(tables or {})}, batch_seconds)
+
+    def process(self, clicks: DataFrame, batch: Batch) -> None:
+        batch.add(self._counts(clicks), "ad_user_click_count")
+
+    def _counts(self, clicks: DataFrame) -> DataFrame:
+        """Per key, its clicks and the arrival batches of the first ones, enough to tell when it exceeds the threshold.
+
+        Clicks are first counted per arrival batch, so that a key has at most a day's arrival batches to sort
+        unless its messages are late.
+        """
+        n = self.threshold + 1
+        batches = F.transform(_earliest(F.collect_list(F.struct("batch", "n")), n),
+                              lambda b: F.array_repeat(b["batch"], F.least(b["n"], F.lit(n)).cast("int")))
+        return (clicks.groupBy(*ads.USER_AD_KEY, "batch").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy(*ads.USER_AD_KEY).agg(F.sum("n").alias("click_count"),
+                                               F.slice(F.flatten(batches), 1, n).alias("earliest")))
+
+
+class AdTrafficJob(UserCountsJob):
+    """The whole ad-traffic job: screening, regional totals, leaderboards and trend.
+
+    ``listed`` holds users banned outside the stream: a table path, read again for every batch so that
+    users added meanwhile are screened from then on, or a DataFrame.
+    """
+
+    def __init__(self, out: str, listed: DataFrame | str | None = None, threshold: int = 2, top_n: int = 3,
+                 batch_seconds: int = 2):
+        self.listed, self.top_n = listed, top_n
+        super().__init__(out, threshold, {
+            "ad_blacklist": PartTable("user_id bigint, first_batch bigint", USER_BUCKET,
+                                      _merge_blacklist),
+            "ad_stat": PartTable("date date, province string, city string, ad_id int, click_count bigint", "date",
+                                 sum_counts(*ads.GEO_KEY)),
+            "ad_click_trend": PartTable("date string, minute string, ad_id int, click_count bigint", "left(date, 8)",
+                                        sum_counts("date", "minute", "ad_id")),
+            "ad_click_panes": PartTable("pane timestamp, minute string, ad_id int, click_count bigint", "left(minute, 8)",
+                                        sum_counts("pane", "minute", "ad_id")),
+            "ad_province_top3_daily": PartTable(TOP_COLUMNS, "date"),
+            "ad_province_top3": PartTable(TOP_COLUMNS, "0"),
+        }, batch_seconds)
+
+    def process(self, clicks: DataFrame, batch: Batch) -> None:
+        changes, taken_back = self._changes(clicks, batch)
+        minute = utc_format("event_time", "mm").alias("minute")
+        keys = {"ad_stat": ads.GEO_KEY,
+                "ad_click_trend": [utc_format("event_time", "yyyyMMddHH").alias("date"), minute, "ad_id"],
+                "ad_click_panes": [F.window("event_time", PANE).start.alias("pane"),
+                                   utc_format("event_time", "yyyyMMddHHmm").alias("minute"), "ad_id"]}
+        # The tables don't depend on each other, so Spark may work on all of them at once.
+        with ThreadPoolExecutor(len(keys)) as pool:
+            [*pool.map(lambda name: batch.add(changes.groupBy(*keys[name]).agg(F.sum("click_count").alias("click_count")),
+                                              name), keys)]
+        self._rank(batch, clicks.sparkSession, taken_back)
+
+    def _listed(self, spark: SparkSession) -> DataFrame:
         if self.listed is None:
-            return None
+            return spark.range(0).withColumnRenamed("id", "user_id")
         listed = spark.read.parquet(self.listed) if isinstance(self.listed, str) else self.listed
         return listed.select(F.col("user_id").cast("bigint")).distinct()
 
-    def _blacklist(self, spark: SparkSession, prev: int | None) -> DataFrame:
-        """The blacklist before this batch: the stored one plus anyone listed outside since."""
-        stored = (self.read(spark, "ad_blacklist", prev) if prev is not None
-                  else spark.createDataFrame([], WHOLE_TABLES["ad_blacklist"]))
-        listed = self._listed(spark)
-        if listed is None:
-            return stored
-        added = listed.join(stored.select("user_id"), "user_id", "left_anti")
-        return stored.unionByName(added.withColumn("first_batch", F.lit(None).cast("bigint")))
-
-    def _process(self, spark: SparkSession, clicks: DataFrame, batch_id: int, prev: int | None) -> None:
-        # The days this batch touches: event days, and for sliding windows the day a
-        # window opened, which may be the day before for clicks just after midnight.
-        shift = F.expr(f"INTERVAL {self.width}")
-        span = clicks.agg(F.collect_set("date").alias("days"),
-                          F.collect_set(utc_date(F.col("event_time") - shift)).alias("early")).first()
-        days, window_days = set(span["days"]), set(span["days"]) | set(span["early"])
-
-        user_counts = ads.user_ad_counts(clicks)
-        before = self.totals["ad_user_click_count"].read(spark, prev, days)
-        blacklist = self._blacklist(spark, prev)
-        found = (ads.first_offense_batches(clicks, self.threshold, before)
-                 .join(blacklist.select("user_id"), "user_id", "left_anti"))
-        self._write_whole(blacklist.unionByName(found.select("user_id", "first_batch")), "ad_blacklist", batch_id)
-        blacklist = self.read(spark, "ad_blacklist", batch_id)
-
-        screened = os.path.join(self.screened_path(), f"batch_id={batch_id}")
-        ads.screen_by_batch(clicks, blacklist).write.mode("overwrite").parquet(screened)
-        passing = spark.read.parquet(screened)
-
-        self.totals["ad_user_click_count"].add(spark, user_counts, days, batch_id, prev)
-        self.totals["ad_stat"].add(spark, ads.geo_counts(passing), days, batch_id, prev)
-        minutes = ads.minute_trend(passing).withColumn("date", utc_date("minute_start"))
-        self.totals["ad_click_minutes"].add(spark, minutes, days, batch_id, prev)
-        windows = (ads.sliding_counts(passing, self.width, self.slide)
-                   .withColumn("date", utc_date("window_start")))
-        self.totals["ad_sliding_counts"].add(spark, windows, window_days, batch_id, prev)
-
-        # Totals only grow, so the new leaders are among the old leaders and the keys
-        # this batch changed: merge those and trim.
-        changed = ads.province_clicks(self.totals["ad_stat"].read(spark, batch_id, days))
-        columns = _columns(WHOLE_TABLES["ad_province_top3"])
-        board = merge_top_n(self.read(spark, "ad_province_top3", prev), changed.select(*columns),
-                            ads.PROVINCE_KEY, ["province"],
-                            [F.desc("click_count"), F.asc("date"), F.asc("ad_id")], self.top_n)
-        self._write_whole(board, "ad_province_top3", batch_id)
-        # A day's leaders follow from that day's totals alone.
-        self.totals["ad_province_top3_daily"].replace(
-            spark, ads.top_ads_by_province(changed, self.top_n, per_day=True), days, batch_id, prev)
-        self._commit(spark, batch_id)
-
-    def _write_whole(self, df: DataFrame, table: str, batch_id: int) -> None:
-        (df.select(*_columns(WHOLE_TABLES[table])).write.mode("overwrite")
-         .parquet(self._whole_path(table, batch_id)))
-
-    def _commit(self, spark: SparkSession, batch_id: int) -> None:
-        """Mark batch ``batch_id`` complete: an empty file, created after every table is written."""
-        _write_text(spark, os.path.join(self.out, "_commits", f"batch={batch_id}"), "")
-        self._committed = batch_id
+    def _offences(self, clicks: DataFrame, days: set[str], known: DataFrame, batch: Batch) -> DataFrame:
+        """Users who offend earlier than ``known``, with their ``first_batch``; adds the clicks to the user counts."""
+        before = batch.read(clicks.sparkSession, "ad_user_click_count", days)
+        added = batch.add(self._counts(clicks), "ad_user_click_count")
+        touched = before.join(added.select(*ads.USER_AD_KEY), ads.USER_AD_KEY, "left_semi")
+        crossing = F.get("earliest", F.lit(self.threshold))
+        now = (_merge_user_counts(self.threshold + 1)(touched.unionByName(added)).where(crossing.isNotNull())
+               .groupBy("user_id").agg(F.min(crossing).alias("first_batch")))
+        known = known.select("user_id", F.coalesce("first_batch", F.lit(NEVER)).alias("known"))
+        return (now.join(known, "user_id", "left").where("known IS NULL OR first_batch < known")
+                .select("user_id", "first_batch"))
+
+    def _changes(self, clicks: DataFrame, batch: Batch) -> tuple[DataFrame, bool]:
+        """Clicks to count (``click_count`` 1) and clicks of earlier micro-batches to take back (-1), if there are any."""
+        spark = clicks.sparkSession
+        stored = batch.read(spark, "ad_blacklist")
+        listed = (self._listed(spark).join(stored, "user_id", "left_anti")
+                  .withColumn("first_batch", F.lit(None).cast("bigint")))
+        days, buckets = _parts(clicks, "date", USER_BUCKET)
+        known = batch.read(spark, "ad_blacklist", buckets).unionByName(listed)
+        found = batch.add(self._offences(clicks, days, known, batch).unionByName(listed), "ad_blacklist")
+        passing = ads.screen_by_batch(clicks, batch.read(spark, "ad_blacklist", buckets)).withColumn("click_count", F.lit(1))
+        first = found.agg(F.min("first_batch")).first()[0]
+        if first is None or first >= batch.notes.get("last_batch", first):
+            return passing, False
+        # Only clicks that arrived after an offence found just now can have been counted wrongly.
+        earlier = self.store.newest(spark, before=batch.number)
+        since = first * self.batch_seconds // DAY
+        days = {day for day in earlier.parts["ad_messages"] if int(day) >= since}
+        moved = found.where("first_batch IS NOT NULL").join(known.withColumnRenamed("first_batch", "known"), "user_id", "left")
+        counted = (earlier.read(spark, "ad_messages", days).where("reason IS NULL").join(moved, "user_id")
+                   .where("batch > first_batch AND (known IS NULL OR batch <= known)"))
+        return passing.unionByName(counted.select(*ads.CLICK_COLUMNS, F.lit(-1).alias("click_count"))), True
+
+    def _rank(self, batch: Batch, spark: SparkSession, taken_back: bool) -> None:
+        """Rank the changed days anew, and the provinces over all days from the days' leaders.
+
+        Totals that only grow can't let in a row of an unchanged day, so the last board is enough for those
+        unless clicks were taken back.
+        """
+        days = batch.changed["ad_stat"]
+        totals = ads.province_clicks(batch.read(spark, "ad_stat", days))
+        daily = ads.top_ads_by_province(totals, self.top_n, per_day=True).drop("rank")
+        others = batch.read(spark, "ad_province_top3_daily" if taken_back else "ad_province_top3")
+        leaders = others.where(~F.col("date").cast("string").isin(*days)).unionByName(daily)
+        with ThreadPoolExecutor(2) as pool:
+            boards = [pool.submit(batch.replace, daily, "ad_province_top3_daily", days),
+                      pool.submit(batch.replace, ads.top_ads_by_province(leaders, self.top_n), "ad_province_top3", {"0"})]
+            [board.result() for board in boards]

@@ -41,12 +41,3 @@ def read_ad_stream(spark: SparkSession, path: str | None = None, kafka: dict | N
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
-
-
-def deduplicate(lines: DataFrame) -> DataFrame:
-    """Drop redelivered messages (same ``log_offset``), however late a message or its copy arrives.
-
-    There is no watermark, since that would also drop late first deliveries;
-    the offsets seen stay in the state store.
-    """
-    return lines.dropDuplicates(["log_offset"])

@@ -5,7 +5,8 @@ import datetime as dt
 from clickscope.functions.adlines import ad_line_rejects
 from clickscope.functions.labels import product_status
 from clickscope.params import decode_tasks
-from clickscope.streaming.source import deduplicate
+from clickscope.streaming.jobs import AVAILABLE_NOW, start_job
+from clickscope.streaming.pipeline import AdTopicJob
 
 
 def test_epochs_beyond_the_calendar_are_rejected(spark):
@@ -39,7 +40,6 @@ def test_late_first_deliveries_are_kept(spark, tmp_path):
         spark.createDataFrame([(offset, start + dt.timedelta(minutes=minutes), "v")], schema).coalesce(1).write.parquet(
             str(tmp_path / "in" / f"part={i}"))
     lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in" / "*"))
-    query = (deduplicate(lines).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint"))
-             .trigger(availableNow=True).start(str(tmp_path / "out")))
-    query.awaitTermination()
-    assert sorted(r.log_offset for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2, 3]
+    job = AdTopicJob(str(tmp_path / "out"))
+    start_job(job, lines, str(tmp_path / "checkpoint"), AVAILABLE_NOW).awaitTermination()
+    assert sorted(r.log_offset for r in job.rejects(spark).collect()) == [1, 2, 3]

@@ -10,7 +10,6 @@ import tempfile
 
 import pytest
 
-from clickscope.operators.ads import trend_table
 from clickscope.streaming.pipeline import AdTrafficJob
 
 UTC = dt.timezone.utc
@@ -50,7 +49,7 @@ def _state(spark, job):
     board = sorted((r["date"].day, r["ad_id"], r["click_count"]) for r in job.read(spark, "ad_province_top3").collect())
     black = sorted(tuple(r) for r in job.read(spark, "ad_blacklist").collect())
     users = sorted(r["click_count"] for r in job.read(spark, "ad_user_click_count").collect())
-    trend = sorted(tuple(r) for r in trend_table(job.read(spark, "ad_click_minutes")).collect())
+    trend = sorted(tuple(r) for r in job.read(spark, "ad_click_trend").collect())
     return geo, board, black, users, trend
 
 
