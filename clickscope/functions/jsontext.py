@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 def json_object(text: Column) -> Column:
     """The object in ``text`` as a variant; null if the text is anything but one whole JSON object.
 
-    Spark's parser stops after the first value, so the text is parsed as the
-    only element of an array, where anything behind the object is an error.
+    Spark's parser stops after the first value, so the text is parsed as the first of two elements of an
+    array. The second is the text's digest, which only counts as such if nothing in the text ended the
+    array or added an element before it.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    whole = (F.try_variant_get(listed, "$[1]", "variant").isNull() & F.rtrim(text).endswith("}")
-             & F.schema_of_variant(F.try_variant_get(listed, "$[0]", "variant")).startswith("OBJECT"))
-    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
+    digest = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    whole = ((F.try_variant_get(pair, "$[1]", "string") == digest)
+             & F.schema_of_variant(F.try_variant_get(pair, "$[0]", "variant")).startswith("OBJECT"))
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field_type(variant: Column, field: str) -> Column:

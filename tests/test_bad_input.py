@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from clickscope.functions.adlines import ad_line_rejects
+from clickscope.functions.jsontext import json_object
 from clickscope.functions.labels import product_status
 from clickscope.params import decode_tasks
 from clickscope.streaming.jobs import AVAILABLE_NOW, start_job
@@ -33,6 +36,14 @@ def test_status_needs_whole_json_and_a_decimal_number(spark):
     assert labels == {0: None, 1: None, 2: None, 3: "第三方"}
 
 
+def test_only_one_whole_json_object_counts(spark):
+    good = ['{}', ' {"a": [1, "]}"]} ', '{"a": "}] junk"}']
+    bad = ['{"a": [20, 40]}] junk}', '{"a": 0}]}', '{"a": 0}, {"b": 1}', '{"a": 0}, "x"]}', '{"a": 0},', '[{}]', '', '1', None, '{"a": 0']
+    rows = spark.createDataFrame(list(enumerate(good + bad)), "i int, t string")
+    found = {r.i for r in rows.where(json_object(F.col("t")).isNotNull()).collect()}
+    assert found == set(range(len(good)))
+
+
 def test_late_first_deliveries_are_kept(spark, tmp_path):
     start = dt.datetime(2024, 3, 1, 12)
     schema = "log_offset long, arrival_time timestamp, value string"
