@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.operators.filters import cohort_actions
+from clickscope.operators.groups import MEMBERS
 from clickscope.operators.joins import micros_literal
 from clickscope.params import TaskParams, decode_tasks, load_task
 from clickscope.schemas import ACTION_COLUMNS
@@ -89,24 +90,22 @@ def matching_task_ids(tasks: list[TaskParams], condition) -> Column:
 
 def multi_task_cohort(spark: SparkSession, source: str, tasks: list[TaskParams],
                       demographics: bool, time: bool) -> DataFrame:
-    """Actions tagged with ``task_id``, once per task whose cohort holds them.
+    """Actions that belong to any task's cohort, each once, with the ids of those tasks in ``task_ids``.
 
     Users are tagged with the ids of the tasks their attributes match and
     actions with the tasks whose time range holds them, each by one array
-    expression over the (small) task list, then joined on user and task:
-    no join against the task table and no pairing of unrelated rows.
+    expression over the (small) task list. The operators aggregate per set
+    of tasks before they count for each task (:mod:`clickscope.operators.groups`).
     """
-    users = read_users(spark, source)
+    every = F.array(*[F.lit(p.task_id) for p in tasks]) if tasks else F.array().cast("array<int>")
+    users = read_users(spark, source).select("user_id", (matching_task_ids(tasks, demographic_match) if demographics
+                                                         else every).alias(MEMBERS)).where(F.size(MEMBERS) > 0)
     actions = read_actions(spark, source)
-    all_ids = F.array(*[F.lit(p.task_id) for p in tasks]) if tasks else F.array().cast("array<int>")
-    if time:
-        actions = actions.withColumn("task_id", F.explode(matching_task_ids(tasks, time_match)))
-    if demographics:
-        tagged = users.select("user_id", F.explode(matching_task_ids(tasks, demographic_match)).alias("task_id"))
-    else:
-        tagged = users.select("user_id", F.explode(all_ids).alias("task_id"))
-    keys = ["user_id", "task_id"] if time else ["user_id"]
-    return actions.join(tagged, keys).select("task_id", *ACTION_COLUMNS)
+    if not time:
+        return actions.join(users, "user_id").select(MEMBERS, *ACTION_COLUMNS)
+    timely = actions.withColumn("timely", matching_task_ids(tasks, time_match)).where(F.size("timely") > 0)
+    return (timely.join(users, "user_id").withColumn(MEMBERS, F.array_intersect(MEMBERS, "timely"))
+            .where(F.size(MEMBERS) > 0).select(MEMBERS, *ACTION_COLUMNS))
 
 
 def share_identical(spark: SparkSession, tasks: list[TaskParams], fields: tuple[str, ...]):

@@ -18,6 +18,7 @@ from clickscope.operators import pages as pg
 from clickscope.operators import products as prd
 from clickscope.operators import sessions as ses
 from clickscope.operators.filters import clicks as click_rows
+from clickscope.operators.groups import MEMBERS
 from clickscope.params import TaskParams, decode_tasks, dispatch_status
 from clickscope.plans.common import (DEMOGRAPHICS, TIME_RANGE, fan_out, matching_task_ids, multi_task_cohort,
                                      share_identical, time_match, valid_tasks)
@@ -242,7 +243,7 @@ def task_top_products(spark: SparkSession, source: str, tasks: list[TaskParams])
     """Each area's top products per product task; tasks with the same time range share the work."""
     reps, mapping = share_identical(spark, tasks, TIME_RANGE)
     clicks = click_rows(read_actions(spark, source))
-    tagged = clicks.withColumn("task_id", F.explode(matching_task_ids(reps, time_match)))
+    tagged = clicks.withColumn(MEMBERS, matching_task_ids(reps, time_match)).where(F.size(MEMBERS) > 0)
     counts = prd.area_product_clicks(tagged, read_users(spark, source), read_cities(spark, source),
                                      read_products(spark, source), BY_TASK)
     top = prd.top_products_by_area(counts, TOP_PRODUCTS, BY_TASK).select(*HOT_GOODS_COLUMNS)

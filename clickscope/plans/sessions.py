@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickscope.operators import categories as cat
 from clickscope.operators import sampling as smp
 from clickscope.operators import sessions as ses
+from clickscope.operators.groups import per_group
 from clickscope.operators.joins import session_details as details_of
 from clickscope.plans.common import fan_out, task_cohort, user_cohort
 from clickscope.session import new_work_dir
@@ -112,12 +113,12 @@ def _these_tasks(stored: DataFrame, task_ids: DataFrame) -> DataFrame:
 
 def write_session_tables(cohort: DataFrame, task_ids: DataFrame, out: str,
                          mapping: DataFrame | None = None) -> None:
-    """The five session tables for every task in ``cohort`` (which carries ``task_id``), under ``out``.
+    """The five session tables for every task in ``cohort`` (with ``task_id`` or ``task_ids``), under ``out``.
 
     Writes session_aggr_stat, session_random_extract, session_detail,
     top10_category and top10_category_session, partitioned by task; a rerun
     replaces only the tasks present. Sampling quotas, rankings and
-    statistics are computed per task in one pass over the cohort. With a
+    statistics are computed for all tasks together, each table reading only the columns it needs. With a
     ``mapping`` from ``plans.common.share_identical``, ``cohort`` holds the
     representative tasks and every table is copied to the tasks they stand for.
     """
@@ -128,35 +129,31 @@ def write_session_tables(cohort: DataFrame, task_ids: DataFrame, out: str,
     def store(df: DataFrame, table: str) -> None:
         write_task_result(df if mapping is None else fan_out(df, mapping), f"{out}/{table}", ran)
 
-    cohort = cohort.persist()
-    try:
-        stats = ses.session_stats(ses.session_metrics(cohort, by), by)
-        empty = (task_ids.join(stats.select("task_id"), "task_id", "left_anti")
-                 .select("task_id", F.lit(0).cast("bigint").alias("session_count"),
-                         *[F.lit(None).cast("double").alias(c) for c in ses.STAT_COLUMNS[1:]]))
-        store(stats.unionByName(empty), "session_aggr_stat")
-
-        drawn = smp.sample_actions(smp.sample_frame(cohort), SAMPLE_SIZE, SAMPLE_SEED, by)
-        summary = smp.summarize_sessions(drawn, by)
-        store(summary.select("task_id", "session_id", "start_time", "end_time", "search_keywords"),
-              "session_random_extract")
-        # Later steps read back what was written: the sample is not drawn twice, and
-        # their lineage starts at the stored table.
-        spark = cohort.sparkSession
-        sampled = _these_tasks(spark.read.parquet(f"{out}/session_random_extract"), task_ids)
-        detail = cohort.join(F.broadcast(sampled.select("task_id", "session_id")), ["task_id", "session_id"],
-                             "left_semi")
-        store(detail.select("task_id", *DETAIL_COLUMNS), "session_detail")
-
-        top = cat.top_categories(cat.category_counts(cohort, by=by), TOP_CATEGORIES, by)
-        store(top.select("task_id", "category_id", "click_count", "order_count", "pay_count"), "top10_category")
-        top = _these_tasks(spark.read.parquet(f"{out}/top10_category"), task_ids)
-        clicks = cat.category_session_clicks(cohort, top, by)
-        top_sessions = cat.top_sessions_by_category(clicks, TOP_SESSIONS, by)
-        store(top_sessions.select("task_id", "category_id", "session_id", "click_count"),
-              "top10_category_session")
-    finally:
-        cohort.unpersist()
+    stats = ses.session_stats(ses.session_metrics(cohort, by), by)
+    empty = (task_ids.join(stats.select("task_id"), "task_id", "left_anti")
+             .select("task_id", F.lit(0).cast("bigint").alias("session_count"),
+                     *[F.lit(None).cast("double").alias(c) for c in ses.STAT_COLUMNS[1:]]))
+    store(stats.unionByName(empty), "session_aggr_stat")
+
+    drawn = smp.sample_actions(smp.sample_frame(cohort), SAMPLE_SIZE, SAMPLE_SEED, by)
+    summary = smp.summarize_sessions(drawn, by)
+    store(summary.select("task_id", "session_id", "start_time", "end_time", "search_keywords"),
+          "session_random_extract")
+    # Later steps read back what was written: the sample is not drawn twice, and
+    # their lineage starts at the stored table.
+    spark = cohort.sparkSession
+    sampled = _these_tasks(spark.read.parquet(f"{out}/session_random_extract"), task_ids).select("task_id", "session_id")
+    detail = (per_group(cohort.join(F.broadcast(sampled.select("session_id").distinct()), "session_id", "left_semi"), by)
+              .join(F.broadcast(sampled), ["task_id", "session_id"], "left_semi"))
+    store(detail.select("task_id", *DETAIL_COLUMNS), "session_detail")
+
+    top = cat.top_categories(cat.category_counts(cohort, by=by), TOP_CATEGORIES, by)
+    store(top.select("task_id", "category_id", "click_count", "order_count", "pay_count"), "top10_category")
+    top = _these_tasks(spark.read.parquet(f"{out}/top10_category"), task_ids)
+    clicks = cat.category_session_clicks(cohort, top, by)
+    top_sessions = cat.top_sessions_by_category(clicks, TOP_SESSIONS, by)
+    store(top_sessions.select("task_id", "category_id", "session_id", "click_count"),
+          "top10_category_session")
 
 
 def run_session_job(spark: SparkSession, source: str, task_id: int, out: str) -> DataFrame:
