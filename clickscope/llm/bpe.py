@@ -11,6 +11,7 @@ import functools
 import hashlib
 import heapq
 import json
+import math
 import os
 import re
 from array import array
@@ -28,7 +29,7 @@ from tokenizers import pre_tokenizers
 
 from clickscope.llm.batches import ChunkMemo, text_blocks
 from clickscope.llm.lexicon import Lexicon, compile_lexicon
-from clickscope.llm.shared_files import publish_file
+from clickscope.llm.shared_files import publish_file, settled
 from clickscope.llm import tables
 
 #: Words compiled into the lexicon. It only saves time: other words are merged exactly.
@@ -191,9 +192,19 @@ def count_chunks(documents: DataFrame) -> DataFrame:
 
 
 def build_lexicon(documents: DataFrame, vocabulary_file: str, size: int = LEXICON_WORDS) -> str:
-    """Compile the words of the ``size`` most frequent chunks; returns the name under which workers find it."""
-    frequent = (count_chunks(documents).where("chunk <> ''")
-                .orderBy(F.desc("n"), "chunk").limit(size).collect())
+    """Compile the words of the most frequent chunks, ``size`` at most; returns the name under which workers find it.
+
+    How many chunks there are of each frequency, in steps of a tenth, tells which ones fit, so only these are collected.
+    """
+    counts = settled(count_chunks(documents).where("chunk <> ''")
+                     .withColumn("step", F.floor(F.log("n") / math.log(1.1)).cast("int")))
+    fits, step = 0, None
+    for row in counts.groupBy("step").count().orderBy(F.desc("step")).collect():
+        fits += row["count"]
+        if fits > size:
+            break
+        step = row.step
+    frequent = [] if step is None else counts.where(F.col("step") >= step).orderBy("chunk").collect()
     tokenizer = BytePairTokenizer(vocabulary_file)
     words = {word for row in frequent for word in tokenizer.words(" " + row.chunk)}
     compiled = compile_lexicon({word: tuple(tokenizer.merge(word)) for word in words})

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickscope.llm import tables
 from clickscope.llm.batches import ChunkMemo, text_blocks
@@ -25,12 +26,21 @@ UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 250
 #: Words that are labelled as one chain; every word of a text is in one.
 CHAIN = 64
+#: Letters of a word that are labelled at once.
+WORD_CHARS = 12
 BUCKETS = 1 << 16
 EPOCHS = 4
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text. Longer ones, as in text without spaces, come in pieces that overlap by two letters."""
+    return [piece for word in text.split() for piece in
+            ([word] if len(word) <= WORD_CHARS else
+             [word[i:i + WORD_CHARS] for i in range(0, len(word) - 2, WORD_CHARS - 2)])]
+
+
 def word_features(word: str) -> list[int]:
-    """Rows of the weight table for a word: itself, three prefixes, three suffixes and six trigrams.
+    """Rows of the weight table for a word: itself, three prefixes, three suffixes and all its trigrams.
 
     A feature that a short word lacks points to row 0, whose weight stays zero.
     """
@@ -38,7 +48,7 @@ def word_features(word: str) -> list[int]:
     marked = f"^{word}$"
     named = [f"w{word}", *(f"p{word[:n]}" if len(word) >= n else "" for n in (1, 2, 3)),
              *(f"s{word[-n:]}" if len(word) >= n else "" for n in (1, 2, 3)),
-             *(f"g{marked[i:i + 3]}" if len(marked) >= i + 3 else "" for i in range(0, 12, 2))]
+             *(f"g{marked[i:i + 3]}" if len(marked) >= i + 3 else "" for i in range(WORD_CHARS))]
     return [1 + hashed(name, BUCKETS - 1) if name else 0 for name in named]
 
 
@@ -89,7 +99,7 @@ def train(sample: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
     known: dict[str, int] = {}
     chains, labels = [], []
     for text, language in sample:
-        words = [known.setdefault(w, len(known)) for w in text.split()]
+        words = [known.setdefault(w, len(known)) for w in words_of(text)]
         for start in range(0, len(words) - CHAIN + 1, CHAIN):
             chains.append(words[start:start + CHAIN])
             labels.append(languages.index(language))
@@ -127,8 +137,8 @@ def train(sample: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
     return model
 
 
-def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score``, the share of the text's words (0 to 1) in that language, and ``certainty``.
+def predict(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns to ``keep``, ``lang_pred``, ``score``, the share of the text's words (0 to 1) in that language, and ``certainty``.
 
     ``certainty`` is the mean over the words of each one's highest probability,
     whichever language has it. A text that is null or has no letter is ``und``
@@ -148,7 +158,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
         memo = ChunkMemo(compute)
         for rows, texts in text_blocks(batches):
-            split = [text.split() for text in texts]
+            split = [words_of(text) for text in texts]
             lengths = np.array([len(words) for words in split])
             found = [(UNDETERMINED, 0.0, 0.0)] * len(texts)
             if count and lengths.any():
@@ -172,12 +182,13 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 found = [(field.languages[b], min(1.0, float(t[b] / s)), min(1.0, float(h / s))) if s > 0
                          else (UNDETERMINED, 0.0, 0.0) for b, t, s, h in zip(best, totals, sums, highest)]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": rows.column("doc_id"), "lang_pred": pa.array([f[0] for f in found], pa.string()),
+                **{name: rows.column(name) for name in keep}, "lang_pred": pa.array([f[0] for f in found], pa.string()),
                 "score": pa.array([f[1] for f in found], pa.float64()),
                 "certainty": pa.array([f[2] for f in found], pa.float64())})
 
-    return documents.select("doc_id", "text").mapInArrow(
-        label, "doc_id long, lang_pred string, score double, certainty double")
+    rows = documents.select(*keep, "text")
+    return rows.mapInArrow(label, StructType([
+        *rows.drop("text").schema, *StructType.fromDDL("lang_pred string, score double, certainty double")]))
 
 
 def train_on(documents: DataFrame, held_out_modulus: int = 5) -> LanguageModel:
@@ -192,11 +203,12 @@ def keep_recognised(documents: DataFrame, min_score: float = 0.4, min_certainty:
     These are ``und``, or have no language with ``min_score`` of the words and
     words labelled with less than ``min_certainty``. A text whose words are
     surely in known languages stays, however they are shared among these.
+    Rows may repeat a ``doc_id``, or have none: each text is judged by itself.
     """
     unsure = (F.col("score") < min_score) & (F.col("certainty") < min_certainty)
-    rejected = predict(documents, train_on(documents)).where(
-        (F.col("lang_pred") == UNDETERMINED) | unsure).select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti")
+    rejected = predict(tables.with_digest(documents), train_on(documents), ("doc_id", "digest")).where(
+        (F.col("lang_pred") == UNDETERMINED) | unsure)
+    return tables.without(documents, rejected.select("doc_id", "digest"))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickscope.llm import tables
 from clickscope.llm.batches import text_blocks
@@ -29,8 +30,10 @@ MIN_VOUCHERS = 3
 #: Texts and places below this trust add nothing.
 MIN_TRUST = 0.7
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
+# An address starts where a run of its first characters does. The first two patterns take such runs whole, so that no
+# part of a text is tried again from each of its characters; the match counts only if its group is there.
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+_IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -51,11 +54,11 @@ def base_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of every valid match, by start and then kind; a match that fails its test is dropped."""
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)]
+        found += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text) if m[1]]
     if _DIGIT.search(text):
         if "." in text:
-            found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-                      if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split("."))]
+            found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if m[1] and all(
+                len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m.group().replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -92,7 +95,7 @@ def identifier_spans(text: str, taken: list[tuple[int, str, int]]) -> list[tuple
     return [(a, b) for a, b in found if not any(start < b and a < end for start, _, end in taken)]
 
 
-def mentions(documents: DataFrame) -> DataFrame:
+def mentions(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Per document its base ``spans``, and the ``near`` texts and contexts of these and of possible identifiers."""
     span = pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())])
     near = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("value", pa.string()),
@@ -110,12 +113,13 @@ def mentions(documents: DataFrame) -> DataFrame:
                 around.append([dict(start=a, end=b, kind=kind, value=text[a:b].lower(), contexts=contexts(text, a, b))
                                for a, b, kind in places])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(spans, pa.list_(span)), pa.array(around, pa.list_(near))],
-                names=["doc_id", "spans", "near"])
+                [*map(rows.column, keep), pa.array(spans, pa.list_(span)), pa.array(around, pa.list_(near))],
+                names=[*keep, "spans", "near"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        find, "doc_id long, spans array<struct<start:long,kind:string,end:long>>, "
-              "near array<struct<start:long,end:long,kind:string,value:string,contexts:array<string>>>")
+    found = StructType.fromDDL("spans array<struct<start:long,kind:string,end:long>>, "
+                               "near array<struct<start:long,end:long,kind:string,value:string,contexts:array<string>>>")
+    rows = documents.select(*keep, "text")
+    return rows.mapInArrow(find, StructType([*rows.drop("text").schema, *found]))
 
 
 def trusted_places(near: DataFrame, rounds: int = ROUNDS, min_vouchers: int = MIN_VOUCHERS,
@@ -154,12 +158,12 @@ def trusted_places(near: DataFrame, rounds: int = ROUNDS, min_vouchers: int = MI
         F.max_by("kind", F.struct("trust", "place_trust", "kind")).alias("kind"))
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, its ``base`` spans and ``all_spans``, each by start and then kind.
+def find_personal_data(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per document: the columns to ``keep``, its ``base`` spans and ``all_spans``, each by start and then kind.
 
     A null or empty text has no spans. Repeated rows give repeated results; other columns are ignored.
     """
-    rows = settled(mentions(documents).withColumn("row", F.monotonically_increasing_id()))
+    rows = settled(mentions(documents, keep).withColumn("row", F.monotonically_increasing_id()))
     near = rows.select("row", F.explode("near").alias("n")).select("row", "n.*")
     trusted = trusted_places(near.select("value", "kind", "contexts"))
     added = (near.where("kind IS NULL").drop("kind").join(trusted, ["value", "contexts"])
@@ -170,7 +174,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     ranked = F.array_sort(F.transform(both, lambda s: F.struct(
         s["start"].alias("start"), F.array_position(order, s["kind"]).alias("place"),
         s["end"].alias("end"), s["kind"].alias("kind"))))
-    return rows.join(added, "row", "left").select("doc_id", F.col("spans").alias("base"), ranked.alias("all_spans"))
+    return rows.join(added, "row", "left").select(*keep, F.col("spans").alias("base"), ranked.alias("all_spans"))
 
 
 def listed(spans: str):
@@ -181,10 +185,10 @@ def listed(spans: str):
 def mask(documents: DataFrame) -> DataFrame:
     """``documents`` with each span of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    ``n_chars`` follows the text. Rows that repeat a ``doc_id`` are masked by the spans of all of them.
+    ``n_chars`` follows the text. Rows may repeat a ``doc_id``: each text is masked by its own spans.
     """
-    spans = (find_personal_data(documents).where(F.size("all_spans") > 0)
-             .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("all_spans")))).alias("found")))
+    spans = (find_personal_data(tables.with_digest(documents), ("doc_id", "digest")).where(F.size("all_spans") > 0)
+             .groupBy("doc_id", "digest").agg(F.first("all_spans").alias("found")))
 
     # Text between the spans, each cut once; a span inside an earlier one adds nothing.
     def replace(done, span):
@@ -197,7 +201,8 @@ def mask(documents: DataFrame) -> DataFrame:
     masked = F.aggregate("found", start, replace, lambda done: F.concat(
         done["out"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
     text = F.when(F.col("found").isNull() | F.col("text").isNull(), F.col("text")).otherwise(masked)
-    joined = documents.join(spans, "doc_id", "left").withColumn("text", text)
+    joined = (documents.alias("d").join(spans.alias("s"), tables.same_row("d", "s"), "left")
+              .select("d.*", "s.found").withColumn("text", text))
     return joined.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickscope.llm import tables
 from clickscope.llm.batches import text_blocks
@@ -53,15 +54,17 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * set_bits > shingles).tobytes(), "big")
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``bits`` of its whole text's fingerprint."""
+def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                 keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns to ``keep`` and the signed 64-bit ``bits`` of its whole text's fingerprint."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches):
             found = np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(found)], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*map(rows.column, keep), pa.array(found)], names=[*keep, "bits"])
 
-    return documents.select("doc_id", "text").mapInArrow(compute, "doc_id long, bits long")
+    rows = documents.select(*keep, "text")
+    return rows.mapInArrow(compute, StructType([*rows.drop("text").schema, *StructType.fromDDL("bits long")]))
 
 
 def segment_masks(max_bits: int) -> list[int]:
@@ -103,28 +106,37 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     return left.join(right, ["segment", "blank", "key"]).where(near).select("a", "b")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: ``doc_id``, hexadecimal ``fingerprint`` and ``component_id``.
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                    keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per document: the columns to ``keep``, hexadecimal ``fingerprint`` and ``component_id``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links between
     fingerprints. Documents with equal fingerprints are always linked, so only
     distinct fingerprints are compared. Null and empty texts share fingerprint
     zero. Repeated rows give repeated results; other columns are ignored.
     """
-    marked = settled(fingerprints(documents, shingle_words))
+    marked = settled(fingerprints(documents, shingle_words, keep))
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("node"))
     roots = smallest_reachable(linked_fingerprints(distinct, max_bits))
     classes = (distinct.join(roots, "node", "left")
                .select("bits", F.coalesce("root", "node").alias("component_id")))
     return marked.join(classes, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        *keep, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with only the smallest ``doc_id`` of each component."""
-    dropped = near_duplicates(documents, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    """``documents`` with only one text of each component, that of the smallest ``doc_id``.
+
+    An id may stand for several texts, each with a component of its own. Rows that repeat an id with its text
+    stay or go together.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+    found = settled(near_duplicates(tables.with_digest(documents), shingle_words, max_bits, ("doc_id", "digest"))
+                    .select("component_id", row.alias("row")))
+    first = found.groupBy(F.col("component_id").alias("component")).agg(F.min("row").alias("first"))
+    dropped = found.join(first, F.col("component_id").eqNullSafe(F.col("component"))).where("row <> first")
+    return tables.without(documents, dropped.select("row.doc_id", "row.digest"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

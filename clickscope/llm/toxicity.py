@@ -31,8 +31,6 @@ INPUTS, HIDDEN = 16, 8
 #: Passes over all windows, and then over the suspicious ones.
 EPOCHS = (2, 3)
 BATCH = 512
-#: Windows taken of one training document.
-WINDOWS_PER_DOCUMENT = 24
 TOXIC_FROM = 0.7
 
 
@@ -165,7 +163,9 @@ class ToxicityModel:
             text, first, sizes = windows(lengths[filled])
             for start in range(0, len(text), 4 * BATCH):
                 part = slice(start, start + 4 * BATCH)
-                logits = self.network.forward(embedded, *_batch(first[part], sizes[part]))
+                # The network reads just the words of these windows, which follow each other.
+                words = slice(first[part][0], (first[part] + sizes[part]).max())
+                logits = self.network.forward(embedded[words], *_batch(first[part] - words.start, sizes[part]))
                 np.maximum.at(highest, filled[text[part]], logits)
         return highest
 
@@ -208,11 +208,7 @@ def train(sample: list[tuple[str, int]], seed: int = 3) -> ToxicityModel:
     filled = np.flatnonzero(lengths)
     text, first, sizes = windows(lengths[filled])
     text = filled[text]
-    order = random.permutation(len(text))
-    order = order[np.argsort(text[order], kind="stable")]
-    starts = np.searchsorted(text[order], text[order])
-    order = order[(np.arange(len(order)) - starts) < WINDOWS_PER_DOCUMENT]
-    chosen = order[text[order] % 5 != 0]              # every fifth document is left for the score's line
+    chosen = np.flatnonzero(text % 5 != 0)            # every fifth document is left for the score's line
     truth = labels[text]
 
     table_seen = np.full(BUCKETS, 1e-4, np.float32)
