@@ -31,6 +31,8 @@ INPUTS, HIDDEN = 16, 8
 #: Passes over all windows, and then over the suspicious ones.
 EPOCHS = (2, 3)
 BATCH = 512
+#: Windows taken of one training document.
+WINDOWS_PER_DOCUMENT = 24
 TOXIC_FROM = 0.7
 
 
@@ -208,7 +210,12 @@ def train(sample: list[tuple[str, int]], seed: int = 3) -> ToxicityModel:
     filled = np.flatnonzero(lengths)
     text, first, sizes = windows(lengths[filled])
     text = filled[text]
-    chosen = np.flatnonzero(text % 5 != 0)            # every fifth document is left for the score's line
+    # A long toxic text is mostly clean, so with all its windows it would teach that clean ones are toxic.
+    order = random.permutation(len(text))
+    order = order[np.argsort(text[order], kind="stable")]
+    starts = np.searchsorted(text[order], text[order])
+    order = order[(np.arange(len(order)) - starts) < WINDOWS_PER_DOCUMENT]
+    chosen = order[text[order] % 5 != 0]              # every fifth document is left for the score's line
     truth = labels[text]
 
     table_seen = np.full(BUCKETS, 1e-4, np.float32)
