@@ -49,15 +49,16 @@ def line_classes(documents: DataFrame, similarity: float) -> DataFrame:
     lines = documents.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
     low = (1 << BUCKET_BITS) - 1
 
-    # A word's number is its hash with the bucket's bits replaced by the bucket's rank, in front.
-    def number(word: Column) -> Column:
-        code = F.xxhash64(word)
-        rank = F.get(F.col("ranks"), code.bitwiseAND(low).cast("int"))
+    # A word's number is its hash with the bucket's bits replaced by the bucket's rank, in front. Every bucket has a
+    # rank; saying so lets Spark sort plain longs.
+    def number(code: Column) -> Column:
+        rank = F.coalesce(F.get(F.col("ranks"), code.bitwiseAND(low).cast("int")), F.lit(0).cast("long"))
         return F.shiftleft(rank, 63 - BUCKET_BITS).bitwiseOR(F.shiftrightunsigned(code, BUCKET_BITS + 1))
 
+    codes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
     numbered = (lines.where(F.col("line").rlike(r"\S")).withColumn("ranks", ranks)
                 .select("doc_id", "line_no", F.unhex(F.sha2("line", 256)).alias("digest"),
-                        F.sort_array(F.array_distinct(F.transform(words_of(F.col("line")), number))).alias("words")))
+                        F.sort_array(F.transform(codes, number)).alias("words")))
     size = F.size("words")
     first_words = F.slice("words", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
     sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
@@ -86,18 +87,20 @@ def similar_lines(documents: DataFrame, classes: DataFrame, similarity: float) -
     ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     wanted = (classes.select("line", "digest", "place").join(ends, "line").groupBy("place.doc_id")
               .agg(F.collect_list(F.struct("line", "digest", "place")).alias("wanted")))
-    # Rows may repeat a doc_id with another text, so a line is known by its digest.
-    texts = settled(documents.select("doc_id", "text").join(wanted, "doc_id")
-                    .select(lines_of(F.col("text")).alias("lines"), F.explode("wanted").alias("w"))
-                    .select("w.*", F.get("lines", F.col("w.place.line_no")).alias("text"))
-                    .where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
-                    .select("line", "place", "text").dropDuplicates(["line"]))
-    words = F.array_distinct(words_of(F.col("text")))
-    left = texts.select(F.col("line").alias("a"), F.col("place").alias("p"), words.alias("u"))
-    right = texts.select(F.col("line").alias("b"), F.col("place").alias("q"), words.alias("v"))
-    common = F.size(F.array_intersect("u", "v"))
+    # Rows may repeat a doc_id with another text, so a line is known by its digest. Words are compared as 64-bit
+    # hashes; two different words of a pair of lines agree once in 10^19 comparisons.
+    hashes = F.transform(F.array_distinct(words_of(F.col("text"))), lambda word: F.xxhash64(word))
+    sets = settled(documents.select("doc_id", "text").join(wanted, "doc_id")
+                   .select(lines_of(F.col("text")).alias("lines"), F.explode("wanted").alias("w"))
+                   .select("w.*", F.get("lines", F.col("w.place.line_no")).alias("text"))
+                   .where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
+                   .select("line", "place", hashes.alias("words")).dropDuplicates(["line"]))
+    left = sets.select(F.col("line").alias("a"), F.col("place").alias("p"), F.col("words").alias("u"))
+    right = sets.select(F.col("line").alias("b"), F.col("place").alias("q"), F.col("words").alias("v"))
+    # The common words are at least this share of both lines' words together.
+    share = similarity / (1 + similarity)
     return (pairs.join(left, "a").join(right, "b")
-            .where(common >= similarity * (F.size("u") + F.size("v") - common) - 1e-9)
+            .where(F.size(F.array_intersect("u", "v")) >= share * (F.size("u") + F.size("v")) - 1e-9)
             .select(F.least("p", "q").alias("earlier"), F.greatest("p", "q").alias("later")))
 
 

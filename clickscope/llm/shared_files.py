@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.session import checkpoint_root, new_work_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def publish_file(spark: SparkSession, content: bytes, purpose: str) -> str:
     """Store ``content`` in the shared folder and have Spark fetch it to each executor.
@@ -28,6 +30,16 @@ def publish_file(spark: SparkSession, content: bytes, purpose: str) -> str:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder once and go on from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the shared checkpoint folder once and go on from there.
+
+    The shuffle files it took are deleted at once: nothing reads them again, and
+    jobs of many steps would otherwise keep those of every step on disk.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
