@@ -9,6 +9,8 @@ from batches after the one in which the user offended.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -219,3 +221,16 @@ def ad_conversions(clicks: DataFrame, payments: DataFrame) -> DataFrame:
             .select("date", "ad_id", "click_count",
                     F.coalesce("converted_clicks", F.lit(0)).alias("converted_clicks"),
                     F.coalesce("payment_count", F.lit(0)).alias("payment_count")))
+
+
+def reach(clicks: DataFrame) -> DataFrame:
+    """Different users, users with several clicks, and clicks per day, province and ad, and over all of any of them.
+
+    Null in a key column means all its values together. Clicks shrink to one row per key and user before
+    the eight groupings copy them.
+    """
+    own = clicks.groupBy(*PROVINCE_KEY, "user_id").agg(F.count(F.lit(1)).alias("n"))
+    groupings = [[*keys, "user_id"] for size in range(len(PROVINCE_KEY) + 1) for keys in combinations(PROVINCE_KEY, size)]
+    users = own.groupingSets(groupings, *PROVINCE_KEY, "user_id").agg(F.sum("n").alias("n"))
+    return users.groupBy(*PROVINCE_KEY).agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("n") > 1).alias("repeat_users"),
+                                            F.sum("n").alias("click_count"))

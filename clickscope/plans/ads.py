@@ -280,3 +280,16 @@ SELECT date, ad_id, count(DISTINCT s.log_offset) AS click_count, count(DISTINCT
        count(c.payment) AS payment_count
 FROM screened s LEFT JOIN credited c ON c.log_offset = s.log_offset GROUP BY date, ad_id
 """
+
+
+def ad_reach(spark: SparkSession, source: str) -> DataFrame:
+    """How many different users each ad reaches, by day, by province and over the whole campaign."""
+    return ads.reach(_screened(spark, source))
+
+
+AD_REACH_SQL = "WITH" + AD_CLICKS_CTE + """,
+per_user AS (SELECT date, province, ad_id, user_id, count(*) AS n FROM screened
+             GROUP BY CUBE (date, province, ad_id), user_id)
+SELECT date, province, ad_id, count(*) AS users, count(*) FILTER (n > 1) AS repeat_users, sum(n)::BIGINT AS click_count
+FROM per_user GROUP BY date, province, ad_id
+"""
