@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickscope.functions.timekeys import parse_utc
 from clickscope.operators import categories, journeys
-from clickscope.sources import read_actions
+from clickscope.operators.recommend import recommend_products
+from clickscope.sources import read_actions, read_products
 
 
 def user_retention(spark: SparkSession, source: str) -> DataFrame:
@@ -28,6 +31,20 @@ def products_clicked_together(spark: SparkSession, source: str) -> DataFrame:
     return journeys.products_clicked_together(read_actions(spark, source))
 
 
+def product_clicks_before(spark: SparkSession, source: str, moment: str) -> DataFrame:
+    """Product clicks of users before ``moment`` (UTC text)."""
+    return (read_actions(spark, source)
+            .where(F.col("user_id").isNotNull() & F.col("click_product_id").isNotNull()
+                   & (F.col("action_time") < parse_utc(F.lit(moment))))
+            .select("user_id", F.col("click_product_id").alias("product_id"),
+                    F.col("click_category_id").alias("category_id")))
+
+
+def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    """Ten products for every user active before 24 March 2024, learned from the clicks before that day."""
+    return recommend_products(product_clicks_before(spark, source, "2024-03-24 00:00:00"), read_products(spark, source))
+
+
 # Expected-result SQL (DuckDB, tables as views under their names) stating what each report returns.
 
 USER_RETENTION_SQL = """
