@@ -103,7 +103,9 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
             here = here & (earlier > 1)
         first = first | here
     near = (F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits) & first
-    return left.join(right, ["segment", "blank", "key"]).where(near).select("a", "b")
+    # The index has 64 rows per fingerprint, of which Spark's size estimate knows nothing: left to choose, it would
+    # take a few megabytes of fingerprints for a small table and gather the whole index on the driver.
+    return left.join(right.hint("merge"), ["segment", "blank", "key"]).where(near).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,

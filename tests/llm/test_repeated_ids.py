@@ -63,3 +63,11 @@ def test_unknown_texts_go_without_others_of_their_id(spark):
     kept = language.keep_recognised(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert kept.count() == 80
     assert language.words_of("abcdefghijklmnop short") == ["abcdefghijkl", "klmnop", "short"]
+
+
+def test_fingerprint_index_is_never_gathered_on_the_driver(spark):
+    # Made-up fingerprints: few enough that Spark would take their index, 64 times as long, for a small table.
+    distinct = spark.createDataFrame([(1, 0), (2, 15), (3, 31), (4, -1)], "node long, bits long")
+    links = simhash.linked_fingerprints(distinct)
+    assert {tuple(r) for r in links.collect()} == {(1, 2), (2, 3)}
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
