@@ -8,7 +8,7 @@ probability over its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,18 +137,12 @@ def train(sample: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
     return model
 
 
-def predict(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns to ``keep``, ``lang_pred``, ``score``, the share of the text's words (0 to 1) in that language, and ``certainty``.
-
-    ``certainty`` is the mean over the words of each one's highest probability,
-    whichever language has it. A text that is null or has no letter is ``und``
-    with score and certainty 0, as is every text if the model knows no language.
-    Repeated rows give repeated results; other columns are ignored.
-    """
+def _judged(documents: DataFrame, model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]:
+    """A function for tasks: slices of ``documents`` with the language, score and certainty of each row's text."""
     count = len(model.languages)
     shared = documents.sparkSession.sparkContext.broadcast(model)     # a few bytes per bucket and language
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[str, float, float]]]]:
         field = shared.value
 
         def compute(words: list[str]) -> list[bytes]:
@@ -181,6 +175,23 @@ def predict(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] =
                 highest = np.bincount(document, votes.max(axis=1), len(texts))
                 found = [(field.languages[b], min(1.0, float(t[b] / s)), min(1.0, float(h / s))) if s > 0
                          else (UNDETERMINED, 0.0, 0.0) for b, t, s, h in zip(best, totals, sums, highest)]
+            yield rows, found
+
+    return judge
+
+
+def predict(documents: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns to ``keep``, ``lang_pred``, ``score``, the share of the text's words (0 to 1) in that language, and ``certainty``.
+
+    ``certainty`` is the mean over the words of each one's highest probability,
+    whichever language has it. A text that is null or has no letter is ``und``
+    with score and certainty 0, as is every text if the model knows no language.
+    Repeated rows give repeated results; other columns are ignored.
+    """
+    judge = _judged(documents, model)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in judge(batches):
             yield pa.RecordBatch.from_pydict({
                 **{name: rows.column(name) for name in keep}, "lang_pred": pa.array([f[0] for f in found], pa.string()),
                 "score": pa.array([f[1] for f in found], pa.float64()),
@@ -205,10 +216,15 @@ def keep_recognised(documents: DataFrame, min_score: float = 0.4, min_certainty:
     surely in known languages stays, however they are shared among these.
     Rows may repeat a ``doc_id``, or have none: each text is judged by itself.
     """
-    unsure = (F.col("score") < min_score) & (F.col("certainty") < min_certainty)
-    rejected = predict(tables.with_digest(documents), train_on(documents), ("doc_id", "digest")).where(
-        (F.col("lang_pred") == UNDETERMINED) | unsure)
-    return tables.without(documents, rejected.select("doc_id", "digest"))
+    judge = _judged(documents, train_on(documents))
+
+    def recognised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in judge(batches):
+            yield rows.filter(pa.array([language != UNDETERMINED and (score >= min_score or certainty >= min_certainty)
+                                        for language, score, certainty in found], pa.bool_()))
+
+    # Rows are dropped where they are read, so the texts are neither shuffled nor sorted.
+    return documents.mapInArrow(recognised, documents.schema)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

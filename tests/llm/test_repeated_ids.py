@@ -71,3 +71,12 @@ def test_fingerprint_index_is_never_gathered_on_the_driver(spark):
     links = simhash.linked_fingerprints(distinct)
     assert {tuple(r) for r in links.collect()} == {(1, 2), (2, 3)}
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_are_not_shuffled_to_drop_unknown_languages(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "!", None), (3, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.keep_recognised(documents, min_score=0.0)
+    assert kept.schema == documents.schema
+    assert {tuple(r) for r in kept.collect()} == set(rows[:2])
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
