@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from clickscope.functions.timekeys import utc_date
 
+#: Pairs of products that one task counts; a few hundred megabytes if all differ.
+PAIRS_PER_TASK = 2_000_000
+#: Products of one session that are paired with as many others at once.
+SESSION_BLOCK = 2_000
+
 
 def user_retention(actions: DataFrame) -> DataFrame:
     """Per day of first action and whole days after it: active users and their share of that day's newcomers.
@@ -55,13 +60,25 @@ def page_transitions(actions: DataFrame) -> DataFrame:
 def products_clicked_together(actions: DataFrame, n: int = 10) -> DataFrame:
     """Per product, the ``n`` others clicked in most of the same sessions, ties by id, with ``rank``.
 
-    Each session's distinct products are paired once, smaller id first, and the pairs are counted where
-    they are made; only the counts are then turned round for the other product.
+    Each session's distinct products are paired once, smaller id first; only the counts are then turned
+    round for the other product. The pairs are counted in as many tasks as their number asks for, and a
+    session of very many products is paired block by block, so no task's memory grows with the log.
     """
     clicked = (actions.where(F.col("session_id").isNotNull() & F.col("click_product_id").isNotNull())
                .select("session_id", F.col("click_product_id").alias("product_id")).distinct())
-    others = clicked.withColumnRenamed("product_id", "other_product_id")
-    pairs = (clicked.join(others, "session_id").where(F.col("product_id") < F.col("other_product_id"))
+    sizes = clicked.groupBy("session_id").agg(F.count(F.lit(1)).alias("size"))
+    total = sizes.agg(F.sum(F.col("size").cast("double") * (F.col("size") - 1) / 2)).first()[0] or 0
+    tasks = 1 + int(total // PAIRS_PER_TASK)
+
+    blocks = F.floor((F.count(F.lit(1)).over(Window.partitionBy("session_id")) - 1) / SESSION_BLOCK) + 1
+    dealt = clicked.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    first = dealt.select("session_id", F.col("own").alias("block"), every.alias("other_block"), "product_id")
+    second = dealt.select("session_id", every.alias("block"), F.col("own").alias("other_block"),
+                          F.col("product_id").alias("other_product_id"))
+    pairs = (first.join(second, ["session_id", "block", "other_block"])
+             .where(F.col("product_id") < F.col("other_product_id")).select("product_id", "other_product_id")
+             .repartition(tasks, "product_id", "other_product_id")
              .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("session_count")))
     both = pairs.select("session_count", F.inline(F.array(
         F.struct(F.col("product_id"), F.col("other_product_id")),
