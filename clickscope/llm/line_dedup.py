@@ -8,6 +8,8 @@ room for enough common words. What passes these filters is compared in full.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,9 +101,16 @@ def similar_lines(documents: DataFrame, classes: DataFrame, similarity: float) -
     right = sets.select(F.col("line").alias("b"), F.col("place").alias("q"), F.col("words").alias("v"))
     # The common words are at least this share of both lines' words together.
     share = similarity / (1 + similarity)
-    return (pairs.join(left, "a").join(right, "b")
-            .where(F.size(F.array_intersect("u", "v")) >= share * (F.size("u") + F.size("v")) - 1e-9)
-            .select(F.least("p", "q").alias("earlier"), F.greatest("p", "q").alias("later")))
+    # The pairs may far outnumber the lines. About half as many pairs as there are lines travel with words at a time.
+    steps = 1 + 2 * pairs.count() // max(1, classes.count())
+
+    def compared(step: int) -> DataFrame:
+        own = F.pmod(F.xxhash64("a"), F.lit(steps)) == step
+        return settled(pairs.where(own).join(left.where(own), "a").join(right, "b")
+                       .where(F.size(F.array_intersect("u", "v")) >= share * (F.size("u") + F.size("v")) - 1e-9)
+                       .select(F.least("p", "q").alias("earlier"), F.greatest("p", "q").alias("later")))
+
+    return reduce(DataFrame.unionByName, map(compared, range(steps)))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -114,7 +123,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     text counts as empty. Rows that repeat a ``doc_id`` share one result.
     """
     classes = settled(line_classes(documents, similarity).withColumn("line", F.monotonically_increasing_id()))
-    pairs = settled(similar_lines(documents, classes, similarity))
+    pairs = similar_lines(documents, classes, similarity)
     ends = pairs.select(F.explode(F.array("earlier", "later")).alias("place"))
     links = ends.groupBy("place.doc_id").agg(F.count("*").alias("links"))
     first = classes.select("place").join(pairs.select(F.col("later").alias("place")).distinct(), "place", "left_anti")

@@ -3,6 +3,7 @@
 import random
 
 from clickscope.llm import line_dedup
+from clickscope.llm.shared_files import settled
 
 
 def word_set(line):
@@ -64,3 +65,19 @@ def test_columns_named_like_the_join_s_own_stay(spark):
     documents = documents.selectExpr("*", "length(text) as n_chars")
     rows = line_dedup.drop_repeated_lines(documents).select("doc_id", "text", "line", "words").collect()
     assert {tuple(r) for r in rows} == {(1, "a b c", 3, "x"), (2, "d", 5, "y")}
+
+
+def test_pairs_that_outnumber_the_lines_are_compared_in_steps(spark, monkeypatch):
+    lines = [" ".join(f"w{i}" for i in range(20)) + f" own{n}" for n in range(12)]     # each is like all others
+    steps = []
+
+    def recorded(df):
+        done = settled(df)
+        if done.columns == ["earlier", "later"]:
+            steps.append(done.count())
+        return done
+
+    monkeypatch.setattr(line_dedup, "settled", recorded)
+    found = line_dedup.repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_removed, r.links) for r in found} == {(n, int(n > 0), 11) for n in range(12)}
+    assert sum(steps) == 66 and max(steps) < 40
