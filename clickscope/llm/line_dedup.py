@@ -3,23 +3,35 @@
 Lines are compared as sets of words by an exact similarity join. Each line's
 words are ordered from rare to common; two lines of Jaccard similarity ``t``
 must share a word among the first few, at places and with lengths that leave
-room for enough common words. What passes these filters is compared in full.
+room for enough common words. Lines that pass these filters, directly or through
+others, form a family; the lines of a family are compared in full and counted.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm import tables
+from clickscope.llm.components import smallest_reachable
 from clickscope.llm.shared_files import settled
 
 SIMILARITY = 0.8
 #: Words are counted in this many hash buckets (a power of two), so the order of rarity has a fixed
 #: size. Any order that all lines share gives the same result; a good one gives fewer candidates.
 BUCKET_BITS = 16
+#: A part of a family of similar lines has about this many lines, and this many words in all of them, at most.
+LINES_AT_ONCE = 1024
+LINE_WORDS_AT_ONCE = 1_000_000
+#: Size of the sketch (a power of two) by which lines are put in families.
+SKETCH_BYTES = 64
+#: Up to this many lines of one word are compared pair by pair to find families.
+SMALL_GROUP = 16
 
 
 def lines_of(text: Column) -> Column:
@@ -72,8 +84,118 @@ def line_classes(documents: DataFrame, similarity: float) -> DataFrame:
             .select("digest", "place", "line.*"))
 
 
-def similar_lines(documents: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of different lines, by first place (``earlier``, ``later``), whose word sets are similar enough."""
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Cut rows sorted by ``keys`` into tables of whole groups, each with the places where its groups start and end."""
+    held: list[pa.RecordBatch] = []
+
+    def with_bounds(rows: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(rows)
+        changes = np.zeros(max(0, len(table) - 1), bool)
+        for key in keys:
+            values = table[key].to_numpy()
+            changes |= values[1:] != values[:-1]
+        return table, np.concatenate([[0], np.flatnonzero(changes) + 1, [len(table)]])
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        ends = [held[-1].slice(len(held[-1]) - 1), batch] if held else [batch]
+        last = with_bounds(ends)[1][-2] - (len(ends) - 1)
+        if last >= 0 and (held or last):
+            yield with_bounds([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(max(0, last)))
+    if held:
+        yield with_bounds(held)
+
+
+def wide_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketches of ``SKETCH_BYTES``, which tell long lines apart too."""
+    for batch in batches:
+        words = batch.column("words")
+        rows, values = np.repeat(np.arange(len(words)), pc.list_value_length(words)), words.flatten().to_numpy()
+        bits = np.zeros(len(words) * SKETCH_BYTES, np.uint8)
+        places = values & (8 * SKETCH_BYTES - 1)
+        np.bitwise_xor.at(bits, rows * SKETCH_BYTES + (places >> 3), np.left_shift(1, places & 7).astype(np.uint8))
+        sketches = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH_BYTES), len(words), [None, pa.py_buffer(bits)])
+        yield pa.RecordBatch.from_arrays([batch.column("line"), sketches.cast(pa.binary())], ["line", "wide"])
+
+
+def linked_candidates(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Link the lines of each word that can be similar, directly or through others of the word."""
+    for table, bounds in whole_groups(batches, ["word"]):
+        lines, n, at = (table[name].to_numpy() for name in ("line", "n", "at"))
+        wide = np.frombuffer(b"".join(table["wide"].to_pylist()), np.uint64).reshape(len(table), -1)
+
+        def near(x, y, n=n, at=at, wide=wide):
+            total = n[x] + n[y]
+            needed = similarity / (1 + similarity) * total - 1e-9
+            return ((np.minimum(n[x], n[y]) >= similarity * np.maximum(n[x], n[y]) - 1e-9)
+                    & (np.minimum(n[x] - at[x], n[y] - at[y]) >= needed)
+                    & (np.bitwise_count(wide[x] ^ wide[y]).sum(axis=1, dtype=np.int32) <= total - 2 * needed))
+
+        sizes = np.diff(bounds)
+        ends = np.repeat(np.where(sizes <= SMALL_GROUP, bounds[1:], 0), sizes)
+        links = []
+        for step in range(1, SMALL_GROUP):
+            x = np.flatnonzero(np.arange(len(table)) + step < ends)
+            x = x[near(x, x + step)]
+            links.append(np.stack([x, x + step]))
+        # In a large group each line reached is compared with those not reached yet, so copies take few steps.
+        for group in np.flatnonzero(sizes > SMALL_GROUP):
+            left = np.arange(bounds[group], bounds[group + 1])
+            while len(left):
+                reached, left = [left[0]], left[1:]
+                while reached and len(left):
+                    one = reached.pop()
+                    found = near(np.array([one]), left)
+                    if found.any():
+                        links.append(np.stack([np.full(found.sum(), one), left[found]]))
+                        reached += [*left[found]]
+                        left = left[~found]
+        a, b = np.concatenate(links, axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(lines[a]), pa.array(lines[b])], ["a", "b"])
+
+
+def common_words(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many words each two lines have in common; ``words`` holds the lines' word sets one after another."""
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    codes, counts = np.unique(words, return_inverse=True, return_counts=True)[1:]
+    shared = counts > 1
+    kept = shared[codes]
+    rows, codes = rows[kept], (np.cumsum(shared) - 1)[codes[kept]]
+    # One bit for each shared word, in rows of whole 64-bit numbers.
+    width = 8 * (int(shared.sum()) // 64 + 1)
+    bits = np.zeros(len(sizes) * width, np.uint8)
+    np.bitwise_or.at(bits, rows * width + (codes >> 3), np.left_shift(1, codes & 7).astype(np.uint8))
+    bits = bits.view(np.uint64).reshape(len(sizes), -1)
+    return np.stack([np.bitwise_count(bits & line).sum(axis=1, dtype=np.int32) for line in bits])
+
+
+def counted_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """For each line of a group, in order of place: how many others are similar, and whether an earlier one is."""
+    share = similarity / (1 + similarity)
+    for table, bounds in whole_groups(batches, ["family", "low", "high"]):
+        lists = table["words"].combine_chunks()
+        lists = lists if isinstance(lists, pa.ListArray) else pa.concat_arrays(lists.chunks)
+        offsets, words = lists.offsets.to_numpy(), lists.values.to_numpy()
+        part, across = table["part"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
+        links, later = np.zeros(len(table), np.int64), np.zeros(len(table), bool)
+        for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            sizes = np.diff(offsets[start:stop + 1])
+            common = common_words(words[offsets[start]:offsets[stop]], sizes)
+            similar = common >= share * (sizes[:, None] + sizes) - 1e-9
+            np.fill_diagonal(similar, False)
+            if across[start]:
+                similar &= part[start:stop, None] != part[start:stop]
+            links[start:stop] = similar.sum(axis=1)
+            later[start:stop] = np.tril(similar).any(axis=1)
+        yield pa.RecordBatch.from_arrays(
+            [table["line"].combine_chunks(), pa.array(links), pa.array(later)], ["line", "links", "later"])
+
+
+def partnered_words(classes: DataFrame, similarity: float) -> DataFrame:
+    """The rare words under which a line has a partner that may be similar, once however many partners there are."""
     index = classes.select("line", "n", "sketch", F.posexplode("rare").alias("at", "word"))
     x, y = index.alias("x"), index.alias("y")
     total = F.col("x.n") + F.col("y.n")
@@ -82,13 +204,19 @@ def similar_lines(documents: DataFrame, classes: DataFrame, similarity: float) -
     long_enough = F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n") - 1e-9
     # Each bit in which two sketches differ stands for a word that only one of the lines has.
     unshared = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
-    pairs = settled(x.join(y, F.col("x.word") == F.col("y.word"))
-                    .where((F.col("x.line") < F.col("y.line")) & long_enough & (shared >= needed)
-                           & (unshared <= total - 2 * needed))
-                    .select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct())
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    wanted = (classes.select("line", "digest", "place").join(ends, "line").groupBy("place.doc_id")
-              .agg(F.collect_list(F.struct("line", "digest", "place")).alias("wanted")))
+    near = long_enough & (shared >= needed) & (unshared <= total - 2 * needed)
+    return (x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.line") != F.col("y.line")) & near, "left_semi")
+            .select("line", "n", "at", "word"))
+
+
+def similar_lines(documents: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """``place``, number of ``links`` and whether it comes ``later`` than a similar one, of each line with similar ones.
+
+    Lines are compared family by family, and only their counts leave a task.
+    """
+    partnered = settled(partnered_words(classes, similarity))
+    wanted = (classes.select("line", "digest", "place").join(partnered.select("line").distinct(), "line")
+              .groupBy("place.doc_id").agg(F.collect_list(F.struct("line", "digest", "place")).alias("wanted")))
     # Rows may repeat a doc_id with another text, so a line is known by its digest. Words are compared as 64-bit
     # hashes; two different words of a pair of lines agree once in 10^19 comparisons.
     hashes = F.transform(F.array_distinct(words_of(F.col("text"))), lambda word: F.xxhash64(word))
@@ -97,20 +225,26 @@ def similar_lines(documents: DataFrame, classes: DataFrame, similarity: float) -
                    .select("w.*", F.get("lines", F.col("w.place.line_no")).alias("text"))
                    .where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
                    .select("line", "place", hashes.alias("words")).dropDuplicates(["line"]))
-    left = sets.select(F.col("line").alias("a"), F.col("place").alias("p"), F.col("words").alias("u"))
-    right = sets.select(F.col("line").alias("b"), F.col("place").alias("q"), F.col("words").alias("v"))
-    # The common words are at least this share of both lines' words together.
-    share = similarity / (1 + similarity)
-    # The pairs may far outnumber the lines. About half as many pairs as there are lines travel with words at a time.
-    steps = 1 + 2 * pairs.count() // max(1, classes.count())
-
-    def compared(step: int) -> DataFrame:
-        own = F.pmod(F.xxhash64("a"), F.lit(steps)) == step
-        return settled(pairs.where(own).join(left.where(own), "a").join(right, "b")
-                       .where(F.size(F.array_intersect("u", "v")) >= share * (F.size("u") + F.size("v")) - 1e-9)
-                       .select(F.least("p", "q").alias("earlier"), F.greatest("p", "q").alias("later")))
-
-    return reduce(DataFrame.unionByName, map(compared, range(steps)))
+    sketches = sets.select("line", "words").mapInArrow(wide_sketches, "line long, wide binary")
+    links = (partnered.join(sketches, "line").repartition("word").sortWithinPartitions("word")
+             .mapInArrow(lambda batches: linked_candidates(batches, similarity), "a long, b long"))
+    stars = smallest_reachable(links)
+    families = stars.select(F.col("node").alias("line"), F.col("root").alias("family")).unionByName(
+        stars.select(F.col("root").alias("line"), F.col("root").alias("family")).distinct())
+    sets = settled(sets.join(families, "line"))
+    # A large family is cut into parts, and every two parts are compared in a group of their own.
+    parts = sets.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / LINES_AT_ONCE), F.ceil(F.sum(F.size("words")) / LINE_WORDS_AT_ONCE)).cast("int").alias("parts"))
+    part, other = F.col("part"), F.col("other")
+    groups = (sets.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("family", F.least(part, other).alias("low"), F.greatest(part, other).alias("high"), "part", "line",
+                      "place", "words"))
+    counts = (groups.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "place")
+              .drop("place").mapInArrow(lambda batches: counted_links(batches, similarity),
+                                        "line long, links long, later boolean"))
+    found = counts.groupBy("line").agg(F.sum("links").alias("links"), F.max("later").alias("later")).where("links > 0")
+    return settled(found.join(sets.select("line", "place"), "line").select("place", "links", "later"))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -123,10 +257,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     text counts as empty. Rows that repeat a ``doc_id`` share one result.
     """
     classes = settled(line_classes(documents, similarity).withColumn("line", F.monotonically_increasing_id()))
-    pairs = similar_lines(documents, classes, similarity)
-    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("place"))
-    links = ends.groupBy("place.doc_id").agg(F.count("*").alias("links"))
-    first = classes.select("place").join(pairs.select(F.col("later").alias("place")).distinct(), "place", "left_anti")
+    similar = similar_lines(documents, classes, similarity)
+    links = similar.groupBy("place.doc_id").agg(F.sum("links").alias("links"))
+    first = classes.select("place").join(similar.where("later").select("place"), "place", "left_anti")
     kept = first.groupBy("place.doc_id").agg(F.array_sort(F.collect_list("place.line_no")).alias("kept"))
     # Lines without words always stay.
     blank = F.filter(F.transform(lines_of(F.col("text")), lambda line, i: F.when(

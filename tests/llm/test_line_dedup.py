@@ -67,17 +67,36 @@ def test_columns_named_like_the_join_s_own_stay(spark):
     assert {tuple(r) for r in rows} == {(1, "a b c", 3, "x"), (2, "d", 5, "y")}
 
 
-def test_pairs_that_outnumber_the_lines_are_compared_in_steps(spark, monkeypatch):
-    lines = [" ".join(f"w{i}" for i in range(20)) + f" own{n}" for n in range(12)]     # each is like all others
-    steps = []
+def rows_kept_on_the_way(monkeypatch):
+    """The sizes of all tables that the join stores, and the links it counts, filled while it runs."""
+    sizes, links = [], []
 
     def recorded(df):
         done = settled(df)
-        if done.columns == ["earlier", "later"]:
-            steps.append(done.count())
+        sizes.append(done.count())
+        if "links" in done.columns:
+            links.extend(r.links for r in done.select("links").collect())
         return done
 
     monkeypatch.setattr(line_dedup, "settled", recorded)
-    found = line_dedup.repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")).collect()
+    return sizes, links
+
+
+def alike(n_lines):
+    return [(n, " ".join(f"w{i}" for i in range(20)) + f" own{n}") for n in range(n_lines)]
+
+
+def test_pairs_that_outnumber_the_lines_are_compared_in_steps(spark, monkeypatch):
+    sizes, links = rows_kept_on_the_way(monkeypatch)
+    monkeypatch.setattr(line_dedup, "LINES_AT_ONCE", 5)
+    found = line_dedup.repeated_lines(spark.createDataFrame(alike(12), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.n_removed, r.links) for r in found} == {(n, int(n > 0), 11) for n in range(12)}
-    assert sum(steps) == 66 and max(steps) < 40
+    assert sum(links) == 2 * 66 and max(sizes) < 66
+
+
+def test_links_of_many_similar_lines_are_counted_without_a_row_for_each(spark, monkeypatch):
+    sizes, links = rows_kept_on_the_way(monkeypatch)
+    found = line_dedup.repeated_lines(spark.createDataFrame(alike(100), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_removed, r.links) for r in found} == {(n, int(n > 0), 99) for n in range(100)}
+    # At most one row for each of a line's five rarest words, where there are 4950 pairs.
+    assert sum(links) == 2 * 4950 and max(sizes) <= 500
