@@ -30,6 +30,10 @@ CHAIN = 64
 WORD_CHARS = 12
 BUCKETS = 1 << 16
 EPOCHS = 4
+#: Text bytes labelled at once in a Python worker, which needs about 30 times as much memory for them.
+LABELLED_BYTES = 1 << 20
+#: Words whose scores a worker remembers before it lets go of the older half.
+KNOWN_WORDS = 200_000
 
 
 def words_of(text: str) -> list[str]:
@@ -150,8 +154,8 @@ def _judged(documents: DataFrame, model: LanguageModel) -> Callable[[Iterator[pa
             table = np.concatenate([field.emissions(words), lettered], axis=1).astype(np.float32)
             return [row.tobytes() for row in table]
 
-        memo = ChunkMemo(compute)
-        for rows, texts in text_blocks(batches):
+        memo = ChunkMemo(compute, KNOWN_WORDS)
+        for rows, texts in text_blocks(batches, block_bytes=LABELLED_BYTES):
             split = [words_of(text) for text in texts]
             lengths = np.array([len(words) for words in split])
             found = [(UNDETERMINED, 0.0, 0.0)] * len(texts)

@@ -1,9 +1,11 @@
 """Text operators against brute force, exact round trips and held-out labels, on small made-up rows."""
 
 import random
+import tracemalloc
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -112,6 +114,21 @@ def test_languages_of_known_and_unknown_texts(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
 
 
+def test_many_texts_are_labelled_in_little_memory(nothing):
+    # Made-up words, in 3.5 MB of texts that arrive in one batch.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(rng.choices(words, k=1000)) for _ in range(500)]})
+    weights = np.ones((language.BUCKETS, 3), np.float32)
+    judge = language._judged(nothing, language.LanguageModel(["de", "en", "fr"], weights, np.zeros((3, 3))))
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for _, found in judge(iter([batch]))) == 500
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_text_in_several_languages_is_recognised(spark):
     # Made-up notices: each language has words of its own, and the last text has a third of each.
     words = {lang: [f"{lang}{a}{b}" for a in "aeiou" for b in "klmnr"] for lang in ("xa", "yo", "zu")}
