@@ -3,49 +3,51 @@
 Lines are compared as sets of words by an exact similarity join. Each line's
 words are ordered from rare to common; two lines of Jaccard similarity ``t``
 must share a word among the first few, at places and with lengths that leave
-room for enough common words. Lines that pass these filters, directly or through
-others, form a family; the lines of a family are compared in full and counted.
+room for enough common words. Lines that pass these filters are compared in
+full under the rarest word they share, and their links are counted at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm import tables
-from clickscope.llm.components import smallest_reachable
 from clickscope.llm.shared_files import settled
 
 SIMILARITY = 0.8
 #: Words are counted in this many hash buckets (a power of two), so the order of rarity has a fixed
 #: size. Any order that all lines share gives the same result; a good one gives fewer candidates.
 BUCKET_BITS = 16
-#: A part of a family of similar lines has about this many lines, and this many words in all of them, at most.
+#: The lines that share a rare word are compared in parts of about this many.
 LINES_AT_ONCE = 1024
+#: A part has about this many words in all its lines, at most.
 LINE_WORDS_AT_ONCE = 1_000_000
-#: Size of the sketch (a power of two) by which lines are put in families.
-SKETCH_BYTES = 64
-#: Up to this many lines of one word are compared pair by pair to find families.
-SMALL_GROUP = 16
+
+#: White space besides the blank.
+OTHER_SPACES = "\t\n\v\f\r"
 
 
 def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def words_of(line: Column) -> Column:
-    """The words of a line, repeats included, without regard to the case of letters."""
-    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+def words_of(text: Column) -> Column:
+    """The words of a text, repeats included, without regard to the case of letters. Some may be empty."""
+    spaced = reduce(lambda done, space: F.replace(done, F.lit(space), F.lit(" ")), OTHER_SPACES, text)
+    return F.split(F.lower(spaced), " ")
+
+
+def is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" " + OTHER_SPACES)) == ""
 
 
 def rarity_ranks(documents: DataFrame) -> DataFrame:
     """One row: an array that gives each hash bucket of words its rank, the rarest first."""
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+    words = documents.select(F.explode(words_of(F.col("text"))).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND((1 << BUCKET_BITS) - 1).alias("bucket")).count()
     every = documents.sparkSession.range(1 << BUCKET_BITS).withColumnRenamed("id", "bucket")
     filled = every.join(counts, "bucket", "left").select(F.coalesce("count", F.lit(0)).alias("n"), "bucket")
@@ -54,197 +56,117 @@ def rarity_ranks(documents: DataFrame) -> DataFrame:
     return ranked.select(F.transform(F.array_sort("ranks"), lambda r: r["rank"].cast("long")).alias("ranks"))
 
 
-def line_classes(documents: DataFrame, similarity: float) -> DataFrame:
-    """One row per different line with words: first place, word count, rarest words as numbers, and a sketch.
+def numbered_words(line: Column) -> Column:
+    """The different words of a line as numbers, the rarest first, by the column ``ranks``.
 
-    The sketch has one bit for each of 64 groups of words, set if the line has an odd number of the group's.
+    A word's number is its hash with the bucket's bits replaced by the bucket's rank, in front. Two different words of a
+    pair of lines get the same number once in 10^18 comparisons.
     """
-    ranks = settled(rarity_ranks(documents)).scalar()
-    lines = documents.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
     low = (1 << BUCKET_BITS) - 1
 
-    # A word's number is its hash with the bucket's bits replaced by the bucket's rank, in front. Every bucket has a
-    # rank; saying so lets Spark sort plain longs.
+    # Every bucket has a rank; saying so lets Spark sort plain longs.
     def number(code: Column) -> Column:
         rank = F.coalesce(F.get(F.col("ranks"), code.bitwiseAND(low).cast("int")), F.lit(0).cast("long"))
         return F.shiftleft(rank, 63 - BUCKET_BITS).bitwiseOR(F.shiftrightunsigned(code, BUCKET_BITS + 1))
 
-    codes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
-    numbered = (lines.where(F.col("line").rlike(r"\S")).withColumn("ranks", ranks)
-                .select("doc_id", "line_no", F.unhex(F.sha2("line", 256)).alias("digest"),
-                        F.sort_array(F.transform(codes, number)).alias("words")))
+    codes = F.array_distinct(F.transform(words_of(line), lambda word: F.xxhash64(word)))
+    return F.sort_array(F.transform(F.array_remove(codes, F.xxhash64(F.lit(""))), number))
+
+
+def line_classes(documents: DataFrame, ranks: Column, similarity: float) -> DataFrame:
+    """One row per different line with words: first place, word count, rarest words as numbers, and two sketches.
+
+    A sketch has one bit for each of 64 groups of words, set if the line has an odd number of the group's. The first counts
+    all words and the second half of them, so both together tell longer lines apart.
+    """
+    lines = documents.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
+    numbered = lines.where(~is_blank(F.col("line"))).withColumn("ranks", ranks).select(
+        "doc_id", "line_no", F.unhex(F.sha2("line", 256)).alias("digest"), numbered_words(F.col("line")).alias("words"))
     size = F.size("words")
     first_words = F.slice("words", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
-    sketch = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
+
+    def sketch(bit: Callable[[Column], Column]) -> Column:
+        return F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+            F.call_function("shiftleft", bit(word), word.bitwiseAND(63).cast("int"))))
+
+    one = F.lit(1).cast("long")
+    every, half = sketch(lambda word: one), sketch(lambda word: F.shiftright(word, 6).bitwiseAND(one))
     return (numbered
             .select("digest", F.struct("doc_id", "line_no").alias("place"),
-                    F.struct(size.alias("n"), sketch.alias("sketch"), first_words.alias("rare")).alias("line"))
+                    F.struct(size.alias("n"), every.alias("every"), half.alias("half"),
+                             first_words.alias("rare")).alias("line"))
             .groupBy("digest").agg(F.min("place").alias("place"), F.first("line").alias("line"))
             .select("digest", "place", "line.*"))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Cut rows sorted by ``keys`` into tables of whole groups, each with the places where its groups start and end."""
-    held: list[pa.RecordBatch] = []
-
-    def with_bounds(rows: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
-        table = pa.Table.from_batches(rows)
-        changes = np.zeros(max(0, len(table) - 1), bool)
-        for key in keys:
-            values = table[key].to_numpy()
-            changes |= values[1:] != values[:-1]
-        return table, np.concatenate([[0], np.flatnonzero(changes) + 1, [len(table)]])
-
-    for batch in batches:
-        if not len(batch):
-            continue
-        ends = [held[-1].slice(len(held[-1]) - 1), batch] if held else [batch]
-        last = with_bounds(ends)[1][-2] - (len(ends) - 1)
-        if last >= 0 and (held or last):
-            yield with_bounds([*held, batch.slice(0, last)])
-            held = []
-        held.append(batch.slice(max(0, last)))
-    if held:
-        yield with_bounds(held)
-
-
-def wide_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sketches of ``SKETCH_BYTES``, which tell long lines apart too."""
-    for batch in batches:
-        words = batch.column("words")
-        rows, values = np.repeat(np.arange(len(words)), pc.list_value_length(words)), words.flatten().to_numpy()
-        bits = np.zeros(len(words) * SKETCH_BYTES, np.uint8)
-        places = values & (8 * SKETCH_BYTES - 1)
-        np.bitwise_xor.at(bits, rows * SKETCH_BYTES + (places >> 3), np.left_shift(1, places & 7).astype(np.uint8))
-        sketches = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH_BYTES), len(words), [None, pa.py_buffer(bits)])
-        yield pa.RecordBatch.from_arrays([batch.column("line"), sketches.cast(pa.binary())], ["line", "wide"])
-
-
-def linked_candidates(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Link the lines of each word that can be similar, directly or through others of the word."""
-    for table, bounds in whole_groups(batches, ["word"]):
-        lines, n, at = (table[name].to_numpy() for name in ("line", "n", "at"))
-        wide = np.frombuffer(b"".join(table["wide"].to_pylist()), np.uint64).reshape(len(table), -1)
-
-        def near(x, y, n=n, at=at, wide=wide):
-            total = n[x] + n[y]
-            needed = similarity / (1 + similarity) * total - 1e-9
-            return ((np.minimum(n[x], n[y]) >= similarity * np.maximum(n[x], n[y]) - 1e-9)
-                    & (np.minimum(n[x] - at[x], n[y] - at[y]) >= needed)
-                    & (np.bitwise_count(wide[x] ^ wide[y]).sum(axis=1, dtype=np.int32) <= total - 2 * needed))
-
-        sizes = np.diff(bounds)
-        ends = np.repeat(np.where(sizes <= SMALL_GROUP, bounds[1:], 0), sizes)
-        links = []
-        for step in range(1, SMALL_GROUP):
-            x = np.flatnonzero(np.arange(len(table)) + step < ends)
-            x = x[near(x, x + step)]
-            links.append(np.stack([x, x + step]))
-        # In a large group each line reached is compared with those not reached yet, so copies take few steps.
-        for group in np.flatnonzero(sizes > SMALL_GROUP):
-            left = np.arange(bounds[group], bounds[group + 1])
-            while len(left):
-                reached, left = [left[0]], left[1:]
-                while reached and len(left):
-                    one = reached.pop()
-                    found = near(np.array([one]), left)
-                    if found.any():
-                        links.append(np.stack([np.full(found.sum(), one), left[found]]))
-                        reached += [*left[found]]
-                        left = left[~found]
-        a, b = np.concatenate(links, axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(lines[a]), pa.array(lines[b])], ["a", "b"])
-
-
-def common_words(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many words each two lines have in common; ``words`` holds the lines' word sets one after another."""
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    codes, counts = np.unique(words, return_inverse=True, return_counts=True)[1:]
-    shared = counts > 1
-    kept = shared[codes]
-    rows, codes = rows[kept], (np.cumsum(shared) - 1)[codes[kept]]
-    # One bit for each shared word, in rows of whole 64-bit numbers.
-    width = 8 * (int(shared.sum()) // 64 + 1)
-    bits = np.zeros(len(sizes) * width, np.uint8)
-    np.bitwise_or.at(bits, rows * width + (codes >> 3), np.left_shift(1, codes & 7).astype(np.uint8))
-    bits = bits.view(np.uint64).reshape(len(sizes), -1)
-    return np.stack([np.bitwise_count(bits & line).sum(axis=1, dtype=np.int32) for line in bits])
-
-
-def counted_links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """For each line of a group, in order of place: how many others are similar, and whether an earlier one is."""
-    share = similarity / (1 + similarity)
-    for table, bounds in whole_groups(batches, ["family", "low", "high"]):
-        lists = table["words"].combine_chunks()
-        lists = lists if isinstance(lists, pa.ListArray) else pa.concat_arrays(lists.chunks)
-        offsets, words = lists.offsets.to_numpy(), lists.values.to_numpy()
-        part, across = table["part"].to_numpy(), table["low"].to_numpy() != table["high"].to_numpy()
-        links, later = np.zeros(len(table), np.int64), np.zeros(len(table), bool)
-        for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-            sizes = np.diff(offsets[start:stop + 1])
-            common = common_words(words[offsets[start]:offsets[stop]], sizes)
-            similar = common >= share * (sizes[:, None] + sizes) - 1e-9
-            np.fill_diagonal(similar, False)
-            if across[start]:
-                similar &= part[start:stop, None] != part[start:stop]
-            links[start:stop] = similar.sum(axis=1)
-            later[start:stop] = np.tril(similar).any(axis=1)
-        yield pa.RecordBatch.from_arrays(
-            [table["line"].combine_chunks(), pa.array(links), pa.array(later)], ["line", "links", "later"])
+def may_be_similar(x: Callable[[str], Column], y: Callable[[str], Column], similarity: float) -> Column:
+    """Whether two lines that share a word have lengths, places of the word and sketches that fit; ``x`` gives a field."""
+    total = x("n") + y("n")
+    shared = F.least(x("n") - x("at"), y("n") - y("at"))
+    needed = similarity / (1 + similarity) * total - 1e-9
+    long_enough = F.least(x("n"), y("n")) >= similarity * F.greatest(x("n"), y("n")) - 1e-9
+    # Each bit in which two sketches differ stands for a word that only one of the lines has.
+    every, half = (x(name).bitwiseXOR(y(name)) for name in ("every", "half"))
+    unshared = F.bit_count(half) + F.bit_count(every.bitwiseXOR(half))
+    return long_enough & (shared >= needed) & (unshared <= total - 2 * needed)
+
+
+def are_similar(x: Column, y: Column, similarity: float) -> Column:
+    """Whether two lines of one rare word are similar and share no rarer word, under which they would meet again."""
+    # Equal words just before this one are rarer and shared, which settles most cases cheaply.
+    before = [F.get(line["words"], line["at"] - 1) for line in (x, y)]
+    common = F.array_intersect(x["words"], y["words"])
+    enough = F.size(common) >= similarity / (1 + similarity) * (x["n"] + y["n"]) - 1e-9
+    return (F.coalesce(before[0] != before[1], F.lit(True)) & may_be_similar(x.getField, y.getField, similarity)
+            & enough & (F.get(common, F.lit(0)) == x["word"]))
 
 
 def partnered_words(classes: DataFrame, similarity: float) -> DataFrame:
     """The rare words under which a line has a partner that may be similar, once however many partners there are."""
-    index = classes.select("line", "n", "sketch", F.posexplode("rare").alias("at", "word"))
-    x, y = index.alias("x"), index.alias("y")
-    total = F.col("x.n") + F.col("y.n")
-    shared = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
-    needed = similarity / (1 + similarity) * total - 1e-9
-    long_enough = F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n") - 1e-9
-    # Each bit in which two sketches differ stands for a word that only one of the lines has.
-    unshared = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
-    near = long_enough & (shared >= needed) & (unshared <= total - 2 * needed)
-    return (x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.line") != F.col("y.line")) & near, "left_semi")
-            .select("line", "n", "at", "word"))
+    # Both sides of the join have the same columns in the same order, so Spark deals the rows by word once for both.
+    index = classes.select("n", "every", "half", "line", F.posexplode("rare").alias("at", "word"))
+    x, y = (lambda name: F.col(f"x.{name}")), (lambda name: F.col(f"y.{name}"))
+    partner = (x("word") == y("word")) & (x("line") != y("line")) & may_be_similar(x, y, similarity)
+    return index.alias("x").join(index.alias("y"), partner, "left_semi")
 
 
-def similar_lines(documents: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+def word_sets(documents: DataFrame, wanted: DataFrame, ranks: Column) -> DataFrame:
+    """``line``, ``place`` and all ``words`` of the ``wanted`` lines, read again where they first stand."""
+    lines = documents.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
+    # Rows may repeat a doc_id with another text, so a line is known by its digest.
+    found = (lines.join(wanted.select("line", "digest", "place", "place.*"), ["doc_id", "line_no"])
+             .where(F.unhex(F.sha2("text", 256)) == F.col("digest")).dropDuplicates(["line"]))
+    return found.withColumn("ranks", ranks).select("line", "place", numbered_words(F.col("text")).alias("words"))
+
+
+def similar_lines(documents: DataFrame, classes: DataFrame, ranks: Column, similarity: float) -> DataFrame:
     """``place``, number of ``links`` and whether it comes ``later`` than a similar one, of each line with similar ones.
 
-    Lines are compared family by family, and only their counts leave a task.
+    Lines that share a rare word are compared within one row of bounded size, so no row is made for a pair.
     """
     partnered = settled(partnered_words(classes, similarity))
-    wanted = (classes.select("line", "digest", "place").join(partnered.select("line").distinct(), "line")
-              .groupBy("place.doc_id").agg(F.collect_list(F.struct("line", "digest", "place")).alias("wanted")))
-    # Rows may repeat a doc_id with another text, so a line is known by its digest. Words are compared as 64-bit
-    # hashes; two different words of a pair of lines agree once in 10^19 comparisons.
-    hashes = F.transform(F.array_distinct(words_of(F.col("text"))), lambda word: F.xxhash64(word))
-    sets = settled(documents.select("doc_id", "text").join(wanted, "doc_id")
-                   .select(lines_of(F.col("text")).alias("lines"), F.explode("wanted").alias("w"))
-                   .select("w.*", F.get("lines", F.col("w.place.line_no")).alias("text"))
-                   .where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
-                   .select("line", "place", hashes.alias("words")).dropDuplicates(["line"]))
-    sketches = sets.select("line", "words").mapInArrow(wide_sketches, "line long, wide binary")
-    links = (partnered.join(sketches, "line").repartition("word").sortWithinPartitions("word")
-             .mapInArrow(lambda batches: linked_candidates(batches, similarity), "a long, b long"))
-    stars = smallest_reachable(links)
-    families = stars.select(F.col("node").alias("line"), F.col("root").alias("family")).unionByName(
-        stars.select(F.col("root").alias("line"), F.col("root").alias("family")).distinct())
-    sets = settled(sets.join(families, "line"))
-    # A large family is cut into parts, and every two parts are compared in a group of their own.
-    parts = sets.groupBy("family").agg(F.greatest(
-        F.ceil(F.count("*") / LINES_AT_ONCE), F.ceil(F.sum(F.size("words")) / LINE_WORDS_AT_ONCE)).cast("int").alias("parts"))
+    wanted = classes.select("line", "digest", "place").join(partnered.select("line").distinct(), "line")
+    sets = settled(word_sets(documents, wanted, ranks))
+    # The lines of a frequent word are cut into parts, and every two parts are compared in a group of their own.
+    parts = partnered.groupBy("word").agg(F.greatest(
+        F.ceil(F.count("*") / LINES_AT_ONCE), F.ceil(F.sum("n") / LINE_WORDS_AT_ONCE)).cast("int").alias("parts"))
     part, other = F.col("part"), F.col("other")
-    groups = (sets.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("family", F.least(part, other).alias("low"), F.greatest(part, other).alias("high"), "part", "line",
-                      "place", "words"))
-    counts = (groups.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "place")
-              .drop("place").mapInArrow(lambda batches: counted_links(batches, similarity),
-                                        "line long, links long, later boolean"))
-    found = counts.groupBy("line").agg(F.sum("links").alias("links"), F.max("later").alias("later")).where("links > 0")
-    return settled(found.join(sets.select("line", "place"), "line").select("place", "links", "later"))
+    members = (partnered.join(parts, "word").withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).join(sets, "line"))
+    groups = members.groupBy("word", F.least(part, other).alias("low"), F.greatest(part, other).alias("high")).agg(
+        F.collect_list(F.struct("word", "part", "line", "place", "n", "at", "every", "half", "words")).alias("lines"))
+    across = F.col("low") != F.col("high")
+
+    def compared(x: Column) -> Column:
+        others = F.filter("lines", lambda y: (x["line"] != y["line"]) & ((x["part"] != y["part"]) == across)
+                          & are_similar(x, y, similarity))
+        return F.struct(x["line"].alias("line"), x["place"].alias("place"),
+                        F.transform(others, lambda y: y["place"] < x["place"]).alias("earlier"))
+
+    found = groups.where(F.size("lines") > 1).select(F.explode(F.transform("lines", compared)).alias("found")).select("found.*")
+    return settled(found.groupBy("line", "place").agg(
+        F.sum(F.size("earlier")).alias("links"), F.max(F.array_contains("earlier", True)).alias("later"))
+        .where("links > 0").select("place", "links", "later"))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -256,14 +178,14 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     this document. Lines without words are neither compared nor removed; a null
     text counts as empty. Rows that repeat a ``doc_id`` share one result.
     """
-    classes = settled(line_classes(documents, similarity).withColumn("line", F.monotonically_increasing_id()))
-    similar = similar_lines(documents, classes, similarity)
+    ranks = settled(rarity_ranks(documents)).scalar()
+    classes = settled(line_classes(documents, ranks, similarity).withColumn("line", F.monotonically_increasing_id()))
+    similar = similar_lines(documents, classes, ranks, similarity)
     links = similar.groupBy("place.doc_id").agg(F.sum("links").alias("links"))
     first = classes.select("place").join(similar.where("later").select("place"), "place", "left_anti")
     kept = first.groupBy("place.doc_id").agg(F.array_sort(F.collect_list("place.line_no")).alias("kept"))
     # Lines without words always stay.
-    blank = F.filter(F.transform(lines_of(F.col("text")), lambda line, i: F.when(
-        ~line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    blank = F.filter(F.transform(lines_of(F.col("text")), lambda line, i: F.when(is_blank(line), i)), lambda i: i.isNotNull())
     own = documents.select("doc_id", F.size(lines_of(F.col("text"))).alias("n_lines"), blank.alias("blank"))
     both = F.array_sort(F.concat("blank", F.coalesce("kept", F.array().cast("array<int>"))))
     return (own.join(kept, "doc_id", "left").join(links, "doc_id", "left")

@@ -100,3 +100,17 @@ def test_links_of_many_similar_lines_are_counted_without_a_row_for_each(spark, m
     assert {(r.doc_id, r.n_removed, r.links) for r in found} == {(n, int(n > 0), 99) for n in range(100)}
     # At most one row for each of a line's five rarest words, where there are 4950 pairs.
     assert sum(links) == 2 * 4950 and max(sizes) <= 500
+
+
+def test_lines_are_compared_without_python_workers(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return settled(df)
+
+    monkeypatch.setattr(line_dedup, "settled", recorded)
+    found = line_dedup.repeated_lines(spark.createDataFrame(alike(3), "doc_id long, text string"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert {(r.doc_id, r.links) for r in found.collect()} == {(n, 2) for n in range(3)}
+    assert not [plan for plan in plans if "InArrow" in plan or "Python" in plan or "Pandas" in plan]
