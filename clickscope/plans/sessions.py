session_report_all_tasks: compute session statistics and the sample's draws once

Symptom: the report read the action log eight times for five tables, and over 0.11 GB it was stopped for taking more than 0.72 GB of disk.
Evidence: the statistics were computed again to find tasks without sessions. The counts per second were computed twice, because only one use of them got a not-null condition on the hour, and the draws three times. Fetching the drawn rows shuffled the whole log before filtering it.
Fix: join the tasks to their statistics once, state the condition for every use, keep the located draws (at most 1,000 per task) in the checkpoint folder, and filter by the drawn seconds before the users are joined.
Effect: at 1 GB of input CPU 919 -> 780 s, shuffle 2.55 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 4.60 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 414 -> 414 MB; at 6 GB of input CPU 4483 -> 2584 s, shuffle 39.91 -> 18.93 GB, spill 1.16 -> 0.20 GB, read 36.42 -> 27.49 GB, longest task 59 -> 41 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 1 GB of input CPU 973 -> 731 s, shuffle 2.59 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 4.55 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 414 -> 414 MB.

@@ -130,10 +130,10 @@ def write_session_tables(cohort: DataFrame, task_ids: DataFrame, out: str,
         write_task_result(df if mapping is None else fan_out(df, mapping), f"{out}/{table}", ran)
 
     stats = ses.session_stats(ses.session_metrics(cohort, by), by)
-    empty = (task_ids.join(stats.select("task_id"), "task_id", "left_anti")
-             .select("task_id", F.lit(0).cast("bigint").alias("session_count"),
-                     *[F.lit(None).cast("double").alias(c) for c in ses.STAT_COLUMNS[1:]]))
-    store(stats.unionByName(empty), "session_aggr_stat")
+    # A task without sessions has a row too.
+    store(task_ids.join(stats, "task_id", "left")
+          .select("task_id", F.coalesce("session_count", F.lit(0)).alias("session_count"), *ses.STAT_COLUMNS[1:]),
+          "session_aggr_stat")
 
     drawn = smp.sample_actions(smp.sample_frame(cohort), SAMPLE_SIZE, SAMPLE_SEED, by)
     summary = smp.summarize_sessions(drawn, by)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from clickscope.plans import dispatch, pages, products
+from clickscope.plans import dispatch, pages, products, sessions
 from clickscope.plans.common import valid_tasks
 from tests.compare import normalise
 
@@ -54,3 +54,17 @@ def test_page_job_rerun_keeps_one_report_row_per_task(spark, sf001, tmp_path):
     assert sorted(r["task_id"] for r in rows) == [5, 6]
     six = pages.page_conversion_report(spark, sf001, 6).collect()[0]["convert_rate"]
     assert {r["task_id"]: r["convert_rate"] for r in rows}[6] == six
+
+
+def test_session_statistics_and_sample_read_the_log_once_each(spark, sf001, tmp_path, monkeypatch):
+    scans = {}
+
+    def write(df, path, task_ids, then=sessions.write_task_result):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        scans[path.rsplit("/", 1)[1]] = plan.count("Relation [date#")
+        then(df, path, task_ids)
+
+    monkeypatch.setattr(sessions, "write_task_result", write)
+    dispatch.run_session_tasks(spark, sf001, str(tmp_path / "results"))
+    # The sample's draws are located before its table is written.
+    assert scans["session_aggr_stat"] == scans["session_random_extract"] == 1
