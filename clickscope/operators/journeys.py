products_clicked_together: pair products from one list per session

Symptom: the query shuffled several times its input before counting any pair, and read the action log twice.
Evidence: rows of (session, product) were shuffled to drop repeats, to size the sessions, to number their blocks and twice more to join them with themselves, each time with the long session id; sizing them read the log again.
Fix: collect each session's distinct products into one sorted list in a single shuffle, drop the session id, and make the pairs from the lists. Long sessions are still paired in blocks, and the pairs are still counted in as many tasks as their number asks for.
Effect: at 1 GB of input CPU 1116 -> 942 s, shuffle 6.02 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.57 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4882 -> 3440 s, shuffle 38.93 -> 24.99 GB, spill 21.38 -> 0.00 GB, read 6.89 -> 3.45 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 3322 -> 336 MB; with hot keys, at 1 GB of input CPU 949 -> 878 s, shuffle 5.27 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.57 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.timekeys import utc_date
+from clickscope.session import checkpoint_root
 
 #: Pairs of products that one task counts; a few hundred megabytes if all differ.
 PAIRS_PER_TASK = 2_000_000
@@ -60,24 +61,34 @@ def page_transitions(actions: DataFrame) -> DataFrame:
 def products_clicked_together(actions: DataFrame, n: int = 10) -> DataFrame:
     """Per product, the ``n`` others clicked in most of the same sessions, ties by id, with ``rank``.
 
-    Each session's distinct products are paired once, smaller id first; only the counts are then turned
-    round for the other product. The pairs are counted in as many tasks as their number asks for, and a
-    session of very many products is paired block by block, so no task's memory grows with the log.
+    Each session's distinct products are gathered into one sorted list, kept in the checkpoint folder, and
+    paired once, smaller id first; only the counts are then turned round for the other product. The pairs are
+    counted in as many tasks as their number asks for, and a session of very many products is paired block by
+    block, so no task's memory grows with the log. The longest list has each product of the catalogue once.
     """
-    clicked = (actions.where(F.col("session_id").isNotNull() & F.col("click_product_id").isNotNull())
-               .select("session_id", F.col("click_product_id").alias("product_id")).distinct())
-    sizes = clicked.groupBy("session_id").agg(F.count(F.lit(1)).alias("size"))
-    total = sizes.agg(F.sum(F.col("size").cast("double") * (F.col("size") - 1) / 2)).first()[0] or 0
+    checkpoint_root(actions.sparkSession)
+    clicked = F.array_sort(F.collect_set("click_product_id")).alias("products")
+    sessions = (actions.where(F.col("session_id").isNotNull() & F.col("click_product_id").isNotNull())
+                .groupBy("session_id").agg(clicked).where(F.size("products") > 1)
+                .select("products").checkpoint(eager=True))
+    size = F.size("products").cast("double")
+    total = sessions.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
     tasks = 1 + int(total // PAIRS_PER_TASK)
 
-    blocks = F.floor((F.count(F.lit(1)).over(Window.partitionBy("session_id")) - 1) / SESSION_BLOCK) + 1
-    dealt = clicked.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    first = dealt.select("session_id", F.col("own").alias("block"), every.alias("other_block"), "product_id")
-    second = dealt.select("session_id", every.alias("block"), F.col("own").alias("other_block"),
-                          F.col("product_id").alias("other_product_id"))
-    pairs = (first.join(second, ["session_id", "block", "other_block"])
-             .where(F.col("product_id") < F.col("other_product_id")).select("product_id", "other_product_id")
+    def block(start: str) -> Column:
+        return F.slice("products", F.col(start), SESSION_BLOCK)
+
+    # Each block of a session's list meets itself and every later one.
+    starts = F.sequence(F.lit(1), F.size("products"), F.lit(SESSION_BLOCK))
+    later = F.sequence(F.col("start"), F.size("products"), F.lit(SESSION_BLOCK))
+    blocks = (sessions.select("products", F.explode(starts).alias("start"))
+              .select("products", "start", F.explode(later).alias("other_start"))
+              .select((F.col("start") == F.col("other_start")).alias("same"), block("start").alias("products"),
+                      block("other_start").alias("others"))
+              .repartition(tasks))
+    following = F.when(F.col("same"), F.slice("others", F.col("place") + 2, SESSION_BLOCK)).otherwise(F.col("others"))
+    pairs = (blocks.select("same", "others", F.posexplode("products").alias("place", "product_id"))
+             .select("product_id", F.explode(following).alias("other_product_id"))
              .repartition(tasks, "product_id", "other_product_id")
              .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("session_count")))
     both = pairs.select("session_count", F.inline(F.array(

@@ -23,6 +23,7 @@ def test_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "other_product_id" in plan and ", 9), REPARTITION_BY_NUM" in plan
+    assert "session_id" not in plan and "Join" not in plan      # pairs come from lists, made in one pass over the log
 
 
 def test_no_clicks_give_no_pairs(spark):
