@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ EPOCHS = 4
 LABELLED_BYTES = 1 << 20
 #: Words whose scores a worker remembers before it lets go of the older half.
 KNOWN_WORDS = 200_000
+#: Trigrams, starts and ends of words whose feature rows are remembered, of each so many; a few megabytes.
+KNOWN_PARTS = 1 << 14
 
 
 def words_of(text: str) -> list[str]:
@@ -43,17 +46,38 @@ def words_of(text: str) -> list[str]:
              [word[i:i + WORD_CHARS] for i in range(0, len(word) - 2, WORD_CHARS - 2)])]
 
 
+def feature_row(name: str) -> int:
+    return 1 + hashed(name, BUCKETS - 1)
+
+
+@lru_cache(KNOWN_PARTS)
+def trigram_row(letters: str) -> int:
+    return feature_row(f"g{letters}")
+
+
+@lru_cache(KNOWN_PARTS)
+def prefix_rows(start: str) -> list[int]:
+    """Rows for the three prefixes of a word that starts with these letters, at most three."""
+    return [feature_row(f"p{start[:n]}") if len(start) >= n else 0 for n in (1, 2, 3)]
+
+
+@lru_cache(KNOWN_PARTS)
+def suffix_rows(end: str) -> list[int]:
+    """Rows for the three suffixes of a word that ends with these letters, at most three."""
+    return [feature_row(f"s{end[-n:]}") if len(end) >= n else 0 for n in (1, 2, 3)]
+
+
 def word_features(word: str) -> list[int]:
     """Rows of the weight table for a word: itself, three prefixes, three suffixes and all its trigrams.
 
-    A feature that a short word lacks points to row 0, whose weight stays zero.
+    A feature that a short word lacks points to row 0, whose weight stays zero. New words are mostly made
+    of known parts, so the rows of these are remembered.
     """
     word = word.lower()
     marked = f"^{word}$"
-    named = [f"w{word}", *(f"p{word[:n]}" if len(word) >= n else "" for n in (1, 2, 3)),
-             *(f"s{word[-n:]}" if len(word) >= n else "" for n in (1, 2, 3)),
-             *(f"g{marked[i:i + 3]}" if len(marked) >= i + 3 else "" for i in range(WORD_CHARS))]
-    return [1 + hashed(name, BUCKETS - 1) if name else 0 for name in named]
+    trigrams = [trigram_row(marked[i:i + 3]) for i in range(min(len(marked) - 2, WORD_CHARS))]
+    return [feature_row(f"w{word}"), *prefix_rows(word[:3]), *suffix_rows(word[-3:]), *trigrams,
+            *[0] * (WORD_CHARS - len(trigrams))]
 
 
 @dataclass
